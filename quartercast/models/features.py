@@ -106,4 +106,4 @@ def snapshot_features(feed: DataFrame) -> DataFrame:
         )
     )
     past_miss = F.when(F.col("is_scored"), F.abs(F.col("outcome") - F.col("by_level_yearly")))
-    return features.withColumn("past_error", F.median(past_miss).over(earlier))
+    return features.withColumn("past_error", array_median(F.collect_list(past_miss).over(earlier)))
