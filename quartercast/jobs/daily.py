@@ -19,35 +19,29 @@ class DailyOutput:
 
 
 def run_daily(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    *,
-    chart_output: str | None = None,
-    single_file: bool = False,
+    spark: SparkSession, source: str, output: str, *, chart_output: str | None = None, multiline: bool = True
 ) -> DailyOutput:
     """Convert the feed at ``source`` and write its day rows to ``output``, replacing earlier ones.
 
     With ``chart_output``, the cumulative line of every series is written there too, ready to draw.
+    ``multiline`` is passed on to ``read_feed``.
     """
     check_apart(spark, source, output, chart_output)
-    return publish_days(read_feed(spark, source), output, chart_output=chart_output, single_file=single_file)
+    return publish_days(read_feed(spark, source, multiline=multiline), output, chart_output=chart_output)
 
 
-def publish_days(
-    feed: DataFrame, output: str, *, chart_output: str | None = None, single_file: bool = False
-) -> DailyOutput:
+def publish_days(feed: DataFrame, output: str, *, chart_output: str | None = None) -> DailyOutput:
     """``run_daily`` for a feed that is already a DataFrame."""
     standard = standard_feed(feed)
     days = expand_to_days(standard)
-    written = write_feed(as_feed_rows(days, feed.schema), output, single_file=single_file)
+    written = write_feed(as_feed_rows(days, feed.schema), output)
     if not chart_output:
         return DailyOutput(written)
     # Spreading the periods again costs less than parsing the far larger day files.
     points = chart_points(with_day_rows(standard, days))
-    return DailyOutput(written, write_feed(points, chart_output, single_file=single_file))
+    return DailyOutput(written, write_feed(points, chart_output))
 
 
-def dry_run(spark: SparkSession, source: str) -> DataFrame:
+def dry_run(spark: SparkSession, source: str, *, multiline: bool = True) -> DataFrame:
     """Check the feed's columns and tell, per ticker, what both jobs would read and write. Writes nothing."""
-    return planned_row_counts(standard_feed(read_feed(spark, source)))
+    return planned_row_counts(standard_feed(read_feed(spark, source, multiline=multiline)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quartercast.models import blend_weights, quarter_model, remaining_days, shapes
 from quartercast.models.features import snapshot_features
 from quartercast.operators.shaped_expansion import learn_weekday_weights, spread_by_weekday
+from quartercast.schemas import SERIES_QUARTER
 from quartercast.sources.filesystem import write_text
 from quartercast.sources.scratch import materialize, save_table
 
@@ -18,6 +19,16 @@ log = logging.getLogger(__name__)
 MODEL_FILE = "quarter_model.json"
 QUALITY_FILE = "quality.json"
 
+_PREDICTIONS = (
+    *SERIES_QUARTER,
+    "as_of_date",
+    "simple_forecast",
+    "predicted_total",
+    "lower_bound",
+    "upper_bound",
+    "miss_probability",
+)
+
 
 def _report_quality(spark: SparkSession, location: str, figures: dict) -> None:
     log.info("held-out quality: %s", figures)
@@ -32,13 +43,13 @@ def train_quarter_model(feed: DataFrame, location: str, holdout_from: date) -> D
     model.save(spark, f"{location}/{MODEL_FILE}")
     scores = model.score(features)
     _report_quality(spark, location, quarter_model.quality(scores, holdout_from))
-    return scores.where(F.col("quarter_start") >= F.lit(holdout_from))
+    return scores.where(F.col("quarter_start") >= F.lit(holdout_from)).select(*_PREDICTIONS)
 
 
 def score_with_stored_model(feed: DataFrame, location: str) -> DataFrame:
     """Score every snapshot of ``feed`` with the model that ``train_quarter_model`` stored, without training."""
     model = quarter_model.QuarterModel.load(feed.sparkSession, f"{location}/{MODEL_FILE}")
-    return model.score(snapshot_features(feed))
+    return model.score(snapshot_features(feed)).select(*_PREDICTIONS)
 
 
 def learn_series_weights(feed: DataFrame, location: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, check_weight
 from quartercast.jobs.daily import run_daily
 from quartercast.jobs.quarterly import publish_report
-from quartercast.sources.feeds import files_signature, read_feed
+from quartercast.sources.feeds import files_signature, is_single_file, read_feed
 from quartercast.sources.filesystem import check_apart, read_text, write_text
 
 STAGES = ("daily", "quarterly", "both")
@@ -28,6 +28,7 @@ def run_stages(
     *,
     stage: str = "both",
     weight: float = DEFAULT_WEIGHT,
+    multiline: bool = True,
 ) -> DataFrame:
     """Run one stage or both, and return the output of the last.
 
@@ -35,6 +36,8 @@ def run_stages(
     """
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {', '.join(STAGES)}, got {stage!r}")
+    if is_single_file(days_output):
+        raise ValueError(f"the stages hand over through a folder, but {days_output} names a single file")
     check_weight(weight)
     check_apart(spark, source, days_output, report_output)
     marker = f"{days_output}/{FINISHED_MARKER}"
@@ -46,7 +49,7 @@ def run_stages(
     else:
         signature = files_signature(spark, source)
         if stage == "daily" or converted_from != signature:
-            run_daily(spark, source, days_output)
+            run_daily(spark, source, days_output, multiline=multiline)
             write_text(spark, marker, signature)
 
     days = read_feed(spark, days_output)
