@@ -1,18 +1,22 @@
 """Building small inputs, and comparing results with expected rows or with DuckDB."""
 
+import itertools
 import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quartercast.schemas import FEED, TABLES
+from quartercast.sources.store import Store
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
@@ -31,6 +35,16 @@ def days(first: str, last: str, value=1.0, **others) -> list[dict]:
     return [period("Day", day, value(day) if callable(value) else value, **others) for day in each]
 
 
+# One series whose days are worth 1 in January, 2 in February and 1 in March.
+FIRST_QUARTER = [
+    period("Month", "2024-01-01", 0.0, 100.0),
+    period("Month", "2024-02-01", 31.0, 131.0),
+    period("Month", "2024-03-01", 58.0, 189.0),
+    period("Month", "2024-04-01", 31.0, 220.0),
+    period("Quarter", "2024-04-01", 120.0, 220.0),
+]
+
+
 def arrow_table(rows: list[dict], schema=FEED) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
@@ -63,6 +77,20 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_commit(number: int):
+    """Expect the block to be stopped at its ``number``-th commit, after that commit's data has been written."""
+    commits, commit = itertools.count(1), Store.commit
+
+    def commit_or_stop(store: Store, *arguments) -> None:
+        if next(commits) == number:
+            raise InterruptedError("stopped by the test")
+        commit(store, *arguments)
+
+    with mock.patch.object(Store, "commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each standard table."""
     connection = duckdb.connect()
