@@ -2,9 +2,9 @@
 
 The eight weeks before the third month are each reduced to their median day, which removes weekday patterns
 and single bad days, and divided by that week's usual height in the series' earlier quarters. A week far from
-the normal level is a shock. If the last three weeks all are, in one direction, the level has shifted and the
-rest of the quarter is forecast from them. Otherwise it is forecast from the calm weeks. Days that have already
-happened always count as they were. Nothing after the snapshot is used.
+the normal level is a shock. If the last three weeks or more all are, in one direction, the level has shifted
+and the rest of the quarter is forecast from them. Otherwise it is forecast from the calm weeks. Days that have
+already happened always count as they were. Nothing after the snapshot is used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,10 +53,12 @@ def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) ->
     def direction(week: Column) -> Column:
         return F.when(F.abs(week - normal) > shock_size * F.abs(normal), F.signum(week - normal)).otherwise(0.0)
 
-    latest, older = F.slice(weeks, 1, LASTING_WEEKS), F.slice(weeks, LASTING_WEEKS + 1, WEEKS)
-    has_shifted = F.forall(latest, lambda week: direction(week) * direction(weeks[0]) > 0)
+    like_latest = F.transform(weeks, lambda week: direction(week) * direction(weeks[0]) > 0)
+    streak = F.array_position(F.array_append(like_latest, False), False).cast("int") - 1
+    shifted_weeks = F.col("shifted_weeks")
+    has_shifted = shifted_weeks > 0
     calm = F.filter(weeks, lambda week: direction(week) == 0)
-    passing = F.filter(F.when(F.col("has_shifted"), older).otherwise(weeks), lambda week: direction(week) != 0)
+    passing = F.filter(F.slice(weeks, shifted_weeks + 1, WEEKS), lambda week: direction(week) != 0)
 
     flat_rest = level * F.datediff("quarter_end", "as_of_date")
     rest_ratio = F.when(F.col("is_complete"), F.try_divide(F.col("feed_total") - F.col("to_date"), flat_rest))
@@ -66,14 +68,14 @@ def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) ->
         _weekly_levels(feed)
         .withColumn("typical_week", array_median(weeks))
         .withColumn("weeks", F.array(*map(adjusted, range(WEEKS))))
-        .withColumn("normal", array_median(older))
-        .withColumn("has_shifted", has_shifted)
-        .withColumn("level", array_median(F.when(F.col("has_shifted"), latest).otherwise(calm)))
+        .withColumn("normal", array_median(F.slice(weeks, LASTING_WEEKS + 1, WEEKS)))
+        .withColumn("shifted_weeks", F.when(streak >= LASTING_WEEKS, streak).otherwise(0))
+        .withColumn("level", array_median(F.when(has_shifted, F.slice(weeks, 1, shifted_weeks)).otherwise(calm)))
         .select(
             *SERIES_QUARTER,
             "as_of_date",
             F.size(passing).alias("passing_shock_weeks"),
-            F.when(F.col("has_shifted"), F.try_divide(level - normal, F.abs(normal))).alias("level_shift"),
+            F.when(has_shifted, F.try_divide(level - normal, F.abs(normal))).alias("level_shift"),
             "simple_forecast",
             F.coalesce(forecast, "simple_forecast").alias("adjusted_forecast"),
             F.col("feed_total").alias("quarter_total"),

@@ -118,7 +118,9 @@ def sliced_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
         for name, column in columns.items():
             added[name] = F.when(at_border, outside[name]).otherwise(shift(column).over(ordered))
 
-    return sliced.join(_seen_from_slices(sliced, wanted), ["_slice", "_group"]).select(
+    # Copies compress so well that Spark would otherwise take the hot rows for small and broadcast them.
+    summaries = _seen_from_slices(sliced, wanted).hint("shuffle_hash")
+    return sliced.join(summaries, ["_slice", "_group"]).select(
         *map(quoted, rows.columns), *(column.alias(name) for name, column in added.items())
     )
 
