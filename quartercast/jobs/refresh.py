@@ -11,8 +11,9 @@ from quartercast.functions.columns import filled
 from quartercast.functions.forecasts import DEFAULT_WEIGHT
 from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.expansion import changed_days, spans_of, spread_evenly
+from quartercast.operators.partitioning import by_series
 from quartercast.operators.progress import History, quarter_progress, with_forecasts
-from quartercast.operators.versions import VALUE_VERSION, VERSION, by_series, day_rows, newer_versions
+from quartercast.operators.versions import VALUE_VERSION, VERSION, day_rows, newer_versions
 from quartercast.schemas import DATE, DOUBLE, PERIOD, SERIES, SERIES_DAY, SERIES_QUARTER, feed_fields, schema_of
 from quartercast.sources.scratch import cached
 from quartercast.sources.store import REMOVED, Store, Table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
-from quartercast.operators.versions import VERSION, latest_versions, newer_versions
+from quartercast.operators.versions import VERSION, latest_by_series, newer_versions
 from quartercast.schemas import FEED, PERIOD, STRING, schema_of
 from quartercast.sources.store import Store, Table
 
@@ -17,6 +17,8 @@ _WHOLE_VERSION = (*VERSION, "yoychange", "indexhealth", "remark")
 
 def merge_latest(store: Store, table: Table, arrivals: DataFrame, version: Sequence[str]) -> DataFrame:
     """Store the arrivals that are newer than what the table holds, and return them."""
+    if not store.has(table):
+        return store.upsert(table, latest_by_series(arrivals, table.key, version))
     stored = store.lookup(table, arrivals.select(*table.key))
     return store.upsert(table, newer_versions(arrivals, stored, table.key, version))
 
@@ -29,7 +31,7 @@ def upsert_feed(feed: DataFrame, updates: DataFrame, location: str) -> DataFrame
     """
     store = Store(feed.sparkSession, location)
     if not store.has(STORED_FEED):
-        first = latest_versions(feed.where(filled(*PERIOD)), PERIOD, _WHOLE_VERSION)
+        first = latest_by_series(feed.where(filled(*PERIOD)), PERIOD, _WHOLE_VERSION)
         store.upsert(STORED_FEED, first.withColumn("outcome", F.lit("kept")))
         store.commit()
 

@@ -9,7 +9,7 @@ from quartercast.functions.forecasts import DEFAULT_WEIGHT, ERROR_DECIMALS, blen
 from quartercast.operators.progress import History, daily_forecasts, snapshots, summarise_quarters
 from quartercast.operators.report import forecast_error
 from quartercast.operators.versions import latest_days
-from quartercast.schemas import SERIES
+from quartercast.schemas import SERIES, SERIES_QUARTER
 
 SPREAD_DURATIONS = ("Week", "Month", "Quarter")
 
@@ -57,6 +57,25 @@ def accuracy_by_day_of_quarter(feed: DataFrame, weight: float = DEFAULT_WEIGHT)
     )
 
 
+def settling_days(feed: DataFrame, tolerance: float = 0.05, weight: float = DEFAULT_WEIGHT) -> DataFrame:
+    """Per scored quarter, the day from which the blend, without look-ahead, stayed within ``tolerance`` of its total.
+
+    ``settled_days`` counts that day and the rest of the quarter. It is 0, and the day null, if the last one missed.
+    """
+    is_miss = F.isnull("hybrid_forecast") | (F.abs(forecast_error()) > tolerance)
+    after_last_miss = F.date_add(F.max(F.when(is_miss, F.col("periodend"))), 1)
+    settled = F.coalesce(after_last_miss, "quarter_start")
+    end = dates.quarter_end("quarter_start")
+    return (
+        scored(daily_forecasts(feed, History.EARLIER, weight))
+        .groupBy(*SERIES_QUARTER)
+        .agg(
+            F.when(settled <= end, settled).alias("settled_from"),
+            (F.datediff(end, settled) + 1).alias("settled_days"),
+        )
+    )
+
+
 def blend_weight_sweep(feed: DataFrame, step_pct: int = 10) -> DataFrame:
     """The mid-quarter MAPE of each index name at blend weights from 0 to 100 percent."""
     forecast = blend(F.col("simple_forecast"), F.col("seasonal_forecast"), F.col("weight_pct") / 100)

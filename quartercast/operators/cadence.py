@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.functions.columns import filled
-from quartercast.operators.skew import broadcast_if_small
+from quartercast.functions.columns import filled, quoted
+from quartercast.operators.skew import broadcast_if_small, join_lookup
 from quartercast.schemas import SERIES
 
 # The known cadences, most preferred first. A cadence's rank is its place here, from 0; all others share one.
@@ -37,11 +37,10 @@ def finest_cadence(feed: DataFrame, ranking: DataFrame | None = None) -> DataFra
 
 
 def finest_rows(feed: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
-    """All rows at their series' finest cadence, unchanged. Null keys and a null choice match nothing.
-
-    Nothing downstream needs the join's partitioning, so adaptive execution is free to split a hot series.
-    """
-    return feed.join(finest_cadence(feed, ranking), [*SERIES, "duration"], "left_semi")
+    """All rows at their series' finest cadence, unchanged. Null keys and a null choice match nothing."""
+    cadence = (*SERIES, "duration")
+    chosen = finest_cadence(feed, ranking).select(*cadence)
+    return join_lookup(feed.where(filled(*cadence)), chosen, cadence).select(*map(quoted, feed.columns))
 
 
 def duration_census(feed: DataFrame) -> DataFrame:

@@ -121,11 +121,8 @@ def audit_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.count_if(is_record).alias("received_rows"), F.array(*map(F.sum, words)).alias("content"))
     )
     described = materialize(files.join(contents, "file_id", "left").fillna({"received_rows": 0}))
-    copies = WindowColumns(
-        ["sender", "header_line", "content"],
-        ["file_id"],
-        overall={"earliest": F.min_by("file_id", F.struct("arrived_at", "file_id"))},
-    )
+    earliest = F.min_by("file_id", F.struct("arrived_at", "file_id"))
+    copies = WindowColumns(["sender", "header_line", "content"], overall={"earliest": earliest})
     is_copy = F.isnotnull("content") & (F.col("earliest") != F.col("file_id"))
     return with_window_columns(described, copies).select(
         "file_id",

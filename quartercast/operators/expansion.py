@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
-from quartercast.operators.cadence import cadence_preference
-from quartercast.operators.versions import VERSION, by_series, latest_by_series, latest_versions
-from quartercast.schemas import PERIOD, SERIES, SERIES_DAY
+from quartercast.operators.cadence import cadence_preference, finest_rows
+from quartercast.operators.partitioning import by_series
+from quartercast.operators.versions import VERSION, last_of_each_date, latest_by_series
+from quartercast.schemas import PERIOD, SERIES
 
 
 def spans_of(periods: DataFrame) -> DataFrame:
@@ -38,9 +39,13 @@ def spans_of(periods: DataFrame) -> DataFrame:
     return spans.where(filled("span_start"))
 
 
-def period_spans(feed: DataFrame) -> DataFrame:
-    """A compact form of the day rows: one row per kept period but the earliest."""
-    return spans_of(latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION))
+def period_spans(feed: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
+    """A compact form of the day rows: one row per kept period but the earliest.
+
+    ``ranking`` is a table of ``duration`` and ``duration_rank`` to use in place of the built-in order.
+    """
+    candidates = feed.where(filled(*SERIES)) if ranking is None else finest_rows(feed, ranking)
+    return spans_of(latest_by_series(candidates, PERIOD, VERSION))
 
 
 def each_day(first: Column | str = "span_start", last: Column | str = "span_end") -> Column:
@@ -71,9 +76,9 @@ def spread_evenly(spans: DataFrame, *carried: str, between: tuple[date, date] |
     )
 
 
-def expand_to_days(feed: DataFrame) -> DataFrame:
+def expand_to_days(feed: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     """Convert a feed to days. A period's days add up to its value, and a series' days have no gaps."""
-    return spread_evenly(period_spans(feed))
+    return spread_evenly(period_spans(feed, ranking))
 
 
 def changed_days(known: DataFrame, newer: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def changed_days(known: DataFrame, newer: DataFrame) -> DataFrame:
     Spans are compared before any day is generated, so one more week yields seven rows, not a whole history.
     """
     before = spans_of(by_series(known))
-    after = spans_of(latest_versions(by_series(known.unionByName(newer)), PERIOD, VERSION))
+    after = spans_of(last_of_each_date(by_series(known.unionByName(newer)), (*SERIES, "duration"), VERSION))
     differing = (
         before.withColumn("change", F.lit(-1))
         .unionByName(after.withColumn("change", F.lit(1)))
@@ -91,7 +96,7 @@ def changed_days(known: DataFrame, newer: DataFrame) -> DataFrame:
         .where(F.col("change") != 0)
     )
     days = spread_evenly(by_series(differing), "change")
-    new_over_old = latest_versions(days, SERIES_DAY, ("change", "value", "cumulativevalue"))
+    new_over_old = last_of_each_date(days, SERIES, ["change"])
     return new_over_old.withColumn("is_gone", F.col("change") < 0).drop("change")
 
 

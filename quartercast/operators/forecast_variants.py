@@ -9,6 +9,7 @@ from quartercast.functions import dates
 from quartercast.functions.columns import filled
 from quartercast.functions.forecasts import DEFAULT_WEIGHT
 from quartercast.operators.day_series import through_each_day
+from quartercast.operators.partitioning import copy_to_series, in_date_runs
 from quartercast.operators.progress import (
     History,
     daily_forecasts,
@@ -20,6 +21,7 @@ from quartercast.operators.progress import (
     with_forecasts,
     with_quarter_to_date,
 )
+from quartercast.operators.skew import AddColumns, per_group
 from quartercast.operators.versions import VALUE_VERSION, day_rows, latest_by_series, latest_days
 from quartercast.schemas import SERIES, SERIES_DAY, SERIES_QUARTER
 
@@ -106,22 +108,21 @@ def fiscal_quarter_forecast(feed: DataFrame, period_feed: DataFrame, weight: flo
         .agg(F.sort_array(F.collect_set("periodend")).alias("borders"))
     )
     days = series_days(feed)
-    series_calendars = days.select(*SERIES).distinct().join(calendars, "ticker")
 
-    def with_fiscal_quarter(rows: DataFrame) -> DataFrame:
+    def fiscal_progress(rows: DataFrame, add_columns: AddColumns) -> DataFrame:
         day, passed = F.col("periodend"), F.col("passed")
-        return (
-            rows.join(series_calendars, list(SERIES))
-            .where((day >= F.element_at("borders", 1)) & (day < F.element_at("borders", -1)))
+        in_quarters = (
+            rows.where((day >= F.element_at("borders", 1)) & (day < F.element_at("borders", -1)))
             .withColumn("passed", F.size(F.filter("borders", lambda border: border <= day)))
             .select(
-                *rows.columns,
+                *days.columns,
                 F.get("borders", passed - 1).alias("quarter_start"),
                 F.date_sub(F.get("borders", passed), 1).alias("quarter_end"),
             )
         )
+        return with_curve(with_quarter_to_date(in_date_runs(in_quarters), add_columns=add_columns), History.ALL)
 
-    progress = quarter_progress(days, History.ALL, with_quarter=with_fiscal_quarter)
+    progress = per_group(days, SERIES, fiscal_progress, copy_to_series(calendars, "ticker", days))
     return with_forecasts(progress.where("is_snapshot"), weight).select(
         *SERIES_QUARTER, "quarter_end", F.col("periodend").alias("as_of_date"), "hybrid_forecast", "quarter_total"
     )

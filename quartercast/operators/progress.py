@@ -5,7 +5,7 @@ count and missing days don't. The seasonal curve ``avg_cum_prop`` is the mean sh
 that the series has reached at that position.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quartercast.functions import dates
 from quartercast.functions.columns import filled
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, blend, run_rate, seasonal
+from quartercast.operators.partitioning import in_date_runs
 from quartercast.operators.skew import AddColumns, WindowColumns, per_group, plain_window
 from quartercast.operators.versions import day_rows
 from quartercast.schemas import DAY, SERIES, SERIES_DAY, SERIES_QUARTER
@@ -103,12 +104,7 @@ def with_forecasts(progress: DataFrame, weight: float | Column = DEFAULT_WEIGHT)
 
 
 def quarter_progress(
-    days: DataFrame,
-    history: History,
-    *,
-    order: Sequence[str] = BY_DAY_AND_VALUE,
-    with_quarter: Callable[[DataFrame], DataFrame] = with_calendar_quarter,
-    unique_days: bool = False,
+    days: DataFrame, history: History, *, order: Sequence[str] = BY_DAY_AND_VALUE, unique_days: bool = False
 ) -> DataFrame:
     """Quarter-to-date figures and the seasonal curve for every row, from one shuffle by series and no join.
 
@@ -117,11 +113,11 @@ def quarter_progress(
     """
 
     def compute(rows: DataFrame, add_columns: AddColumns) -> DataFrame:
-        return with_curve(with_quarter_to_date(with_quarter(rows), order, add_columns), history)
+        return with_curve(with_quarter_to_date(with_calendar_quarter(rows), order, add_columns), history)
 
     if unique_days:
         return compute(days.repartition(*SERIES), plain_window)
-    return per_group(days, SERIES, compute)
+    return per_group(days, SERIES, lambda rows, add_columns: compute(in_date_runs(rows), add_columns))
 
 
 def series_days(feed: DataFrame) -> DataFrame:
@@ -129,6 +125,21 @@ def series_days(feed: DataFrame) -> DataFrame:
     return day_rows(feed).select(*SERIES_DAY, "value")
 
 
+def quarter_to_date(feed: DataFrame) -> DataFrame:
+    """Every Day row that has a series and a date, with its quarter's calendar, running sum, total and share."""
+    return quarter_progress(series_days(feed), History.ALL).select(
+        *SERIES_DAY,
+        "quarter_start",
+        "quarter_end",
+        "days_in_quarter",
+        F.col("day_of_quarter").cast("int"),
+        "quarter_to_date_value",
+        "quarter_total",
+        "quarter_proportion",
+        "is_snapshot",
+    )
+
+
 def daily_forecasts(feed: DataFrame, history: History, weight: float = DEFAULT_WEIGHT) -> DataFrame:
     """Progress and all three forecasts for every Day row that has a series and a date."""
     return with_forecasts(quarter_progress(series_days(feed), history), weight)
@@ -143,7 +154,7 @@ def seasonal_curve(feed: DataFrame) -> DataFrame:
     """Each series' mean share of the quarter at every position, as a table for reuse."""
 
     def compute(rows: DataFrame, add_columns: AddColumns) -> DataFrame:
-        progress = with_quarter_to_date(with_calendar_quarter(rows), add_columns=add_columns)
+        progress = with_quarter_to_date(with_calendar_quarter(in_date_runs(rows)), add_columns=add_columns)
         return progress.groupBy(*SERIES, F.col("day_of_quarter").cast("int").alias("day_of_quarter")).agg(
             F.avg("quarter_proportion").alias("avg_cum_prop"), F.count("*").alias("num_quarters")
         )

@@ -29,7 +29,7 @@ def row_rules() -> dict[str, Column]:
 
 def with_problems(feed: DataFrame) -> DataFrame:
     """Add ``problems``: the rules that the row breaks, joined by commas, or empty text."""
-    counted = with_window_columns(feed, WindowColumns(PERIOD, ["periodend"], overall={"_copies": F.count("*")}))
+    counted = with_window_columns(feed, WindowColumns(PERIOD, overall={"_copies": F.count("*")}))
     broken = (F.when(condition, name) for name, condition in row_rules().items())
     return counted.withColumn("problems", F.concat_ws(",", *broken)).drop("_copies")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.routines import solve_tridiagonal
 from quartercast.operators.expansion import day_of_span, each_day, period_spans
+from quartercast.operators.partitioning import copy_to_series
 from quartercast.operators.series_arrays import with_series_column
 from quartercast.operators.versions import day_rows
 from quartercast.schemas import SERIES, SERIES_DAY
@@ -69,7 +70,7 @@ def learn_weekday_weights(day_feed: DataFrame) -> DataFrame:
 def spread_by_weekday(feed: DataFrame, weights: DataFrame) -> DataFrame:
     """Spread each period in proportion to the ``weights`` of its index name; unknown weekdays weigh 1.
 
-    Weights are joined to periods, not days, and adaptive execution splits a common index name. A period's sum
+    Weights are joined to periods, not days, and by series, so a common index name is no burden. A period's sum
     of weights follows from how often it holds each weekday, so its days need not be brought together again.
     """
     per_weekday = [F.max(F.when(F.col("weekday") == weekday, F.col("weight"))) for weekday in range(7)]
@@ -81,7 +82,7 @@ def spread_by_weekday(feed: DataFrame, weights: DataFrame) -> DataFrame:
     weight = F.get("pattern", F.weekday("periodend"))
     return (
         period_spans(feed)
-        .join(patterns, "indexname", "left")
+        .join(copy_to_series(patterns, "indexname", feed), list(SERIES), "left")
         .withColumns(
             {"pattern": F.array(*pattern), "unit": F.col("daily_value") * F.col("days_in_period") / weight_sum}
         )

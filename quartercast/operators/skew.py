@@ -1,10 +1,11 @@
-"""Window functions for groups of any size.
+"""Window functions and joins for groups of any size.
 
 Spark evaluates each window partition in one task. That suits an ordinary series, but replayed rows, rows
 without a key or one busy sender can put a large part of a table into a single group. ``per_group`` finds such
 hot groups first. Ordinary groups then take one shuffle and Spark's own windows. Hot groups are cut into
 ordered slices that many tasks work on, and only a one-row summary per slice is combined across the group.
-Both ways give the same rows; the split only decides where the work is done.
+``join_lookup`` makes the same split for joins. Both ways give the same rows; the split only decides where
+the work is done.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -31,11 +32,11 @@ class WindowColumns:
 
     Each mapping goes from the new column's name to an expression: ``running`` is summed through the current
     row, ``overall`` is an aggregate of the whole group, and ``previous`` and ``following`` are taken from the
-    neighbouring row.
+    neighbouring row. Without an ``order``, only ``overall`` columns can be added.
     """
 
     keys: Sequence[str]
-    order: Sequence[str]
+    order: Sequence[str] = ()
     running: Mapping[str, Column] = field(default_factory=dict)
     overall: Mapping[str, Column] = field(default_factory=dict)
     previous: Mapping[str, Column] = field(default_factory=dict)
@@ -62,27 +63,50 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
 
     This runs one job over the key columns. If there are too many hot groups to list, all rows count as hot.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    fraction = min(1.0, _HITS_AT_LIMIT / limit)
-    group = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(group.alias("group")).count()
-    found = sizes.where(F.col("count") > limit * fraction).take(MAX_LISTED_GROUPS + 1)
+    found = _hottest_groups(rows, keys, MAX_LISTED_GROUPS + 1)
     if not found:
         return rows, None
-    is_hot = group.isin([row.group for row in found]) if len(found) <= MAX_LISTED_GROUPS else F.lit(True)
+    is_hot = F.xxhash64(*keys).isin(found) if len(found) <= MAX_LISTED_GROUPS else F.lit(True)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a table of any size that has at most one row per key.
+
+    Rows of hot keys stay where they are, and their at most ``MAX_LISTED_GROUPS`` lookup rows are broadcast.
+    Adaptive execution alone is not enough here: it cannot split a join whose other side is an aggregate, and it
+    measures skew in compressed bytes, of which copies take next to none.
+    """
+    on = list(keys)
+    found = _hottest_groups(rows, keys, MAX_LISTED_GROUPS)
+    if not found:
+        return rows.join(lookup, on, how)
+    is_hot = F.xxhash64(*keys).isin(found)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
+    return rows.where(~is_hot).join(lookup, on, how).unionByName(hot)
+
+
 def per_group(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, AddColumns], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, AddColumns], DataFrame],
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to the ordinary and the hot groups, giving it the kind of window that fits each.
 
-    For ordinary groups, all windows and aggregates whose keys include ``keys`` share one shuffle.
+    For ordinary groups, all windows and aggregates whose keys include ``keys`` share one shuffle. So does
+    the inner join with ``lookup``, a table of at most one row per group whose columns ``compute`` needs.
     """
     ordinary, hot = split_hot_groups(rows, keys)
-    result = compute(ordinary.repartition(*keys), plain_window)
-    return result if hot is None else result.unionByName(compute(hot, sliced_window))
+    ordinary = ordinary.repartition(*keys)
+    if lookup is not None:
+        ordinary = ordinary.join(lookup.hint("shuffle_hash"), list(keys))
+    result = compute(ordinary, plain_window)
+    if hot is None:
+        return result
+    if lookup is not None:
+        hot = join_lookup(hot, lookup, keys)
+    return result.unionByName(compute(hot, sliced_window))
 
 
 def with_window_columns(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
@@ -92,7 +116,7 @@ def with_window_columns(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
 
 def plain_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     """Add the wanted columns with each group in one task."""
-    ordered = Window.partitionBy(*wanted.keys).orderBy(*wanted.order)
+    ordered = Window.partitionBy(*wanted.keys).orderBy(list(wanted.order))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
@@ -105,6 +129,9 @@ def plain_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
 
 def sliced_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     """Add the wanted columns with each group spread over many tasks."""
+    if not wanted.order:
+        grouped = rows.withColumn("_group", F.struct(*wanted.keys))
+        return join_lookup(grouped, _overall(grouped, wanted), ["_group"]).drop("_group")
     sliced = _cut_into_slices(rows, wanted)
     ordered = Window.partitionBy("_slice", "_group").orderBy(*wanted.order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -125,6 +152,19 @@ def sliced_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     )
 
 
+def _hottest_groups(rows: DataFrame, keys: Sequence[str], most: int) -> list[int]:
+    """The key hashes of the ``most`` largest groups among those over the limit."""
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    fraction = min(1.0, _HITS_AT_LIMIT / limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
+    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    return [row.group for row in largest.take(most)]
+
+
+def _overall(grouped: DataFrame, wanted: WindowColumns) -> DataFrame:
+    return grouped.groupBy("_group").agg(*(aggregate.alias(name) for name, aggregate in wanted.overall.items()))
+
+
 def _cut_into_slices(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     """Number ranges of about equal size in sort order.
 
@@ -133,7 +173,7 @@ def _cut_into_slices(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     """
     sort_order = [*wanted.keys, *wanted.order]
     sliced = (
-        rows.sortWithinPartitions(*sort_order)
+        rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)), *sort_order)
         .withColumn("_row", F.monotonically_increasing_id())
         .repartitionByRange(task_count(rows.sparkSession), *sort_order, "_row")
         .withColumn("_slice", F.spark_partition_id())
@@ -154,6 +194,5 @@ def _seen_from_slices(sliced: DataFrame, wanted: WindowColumns) -> DataFrame:
     )
     slices = sliced.groupBy("_group", "_slice").agg(F.count("*"), *(c.alias(n) for n, c in across.items()))
     if wanted.overall:
-        groups = sliced.groupBy("_group").agg(*(c.alias(n) for n, c in wanted.overall.items()))
-        slices = slices.join(groups, "_group")
+        slices = slices.join(_overall(sliced, wanted), "_group")
     return slices.select("_slice", "_group", F.struct(*across, *wanted.overall).alias("_outside"))

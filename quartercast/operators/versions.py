@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
-from quartercast.operators.skew import AddColumns, WindowColumns, per_group, split_hot_groups, task_count
+from quartercast.operators.partitioning import by_series, in_date_runs
+from quartercast.operators.skew import AddColumns, WindowColumns, per_group, split_hot_groups
 from quartercast.schemas import DAY, PERIOD, SERIES, SERIES_DAY
 
 # Versions are compared column by column, nulls lowest: the later release wins, and the figures break ties.
@@ -30,20 +31,23 @@ def newer_versions(
     return compared.where(F.isnull("_known") | (F.struct(*version) > F.col("_known"))).drop("_known")
 
 
-def by_series(rows: DataFrame) -> DataFrame:
-    """Partition rows by series. The count is fixed because adaptive coalescing can't foresee a fan-out to days."""
-    return rows.repartition(task_count(rows.sparkSession), *SERIES)
-
-
 def latest_by_series(rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """``latest_versions`` for keys within a series, with the result partitioned by series.
+    """``latest_versions`` for keys that include series and periodend, with the result partitioned by series.
 
     Once the copies are gone the calendar bounds the size of a series, so windows and aggregates per series
     can follow without another shuffle. Hot series shed their copies before they are brought together.
     """
     ordinary, hot = split_hot_groups(rows.select(*keys, *version), SERIES)
     bounded = ordinary if hot is None else ordinary.unionByName(latest_versions(hot, keys, version))
-    return latest_versions(by_series(bounded), keys, version)
+    return last_of_each_date(by_series(bounded), [name for name in keys if name != "periodend"], version)
+
+
+def last_of_each_date(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``version`` per key and periodend, of rows that are partitioned by series."""
+    in_order = Window.partitionBy(*keys).orderBy("periodend", *version)
+    next_date = F.lead("periodend").over(in_order)
+    is_last = F.lead(F.lit(True)).over(in_order).isNull() | ~next_date.eqNullSafe(F.col("periodend"))
+    return in_date_runs(rows, keys).withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
 
 
 def day_rows(feed: DataFrame, *figures: str) -> DataFrame:

@@ -16,6 +16,11 @@ def accuracy_by_day_of_quarter(spark: SparkSession, tables: str) -> DataFrame:
     return backtest.accuracy_by_day_of_quarter(read_table(spark, tables, "day_feed"))
 
 
+def forecast_settling_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The day from which each quarter's forecast stayed within 5% of its total."""
+    return backtest.settling_days(read_table(spark, tables, "day_feed"))
+
+
 def blend_weight_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """The error at blend weights from 0 to 1 for each index name."""
     return backtest.blend_weight_sweep(read_table(spark, tables, "day_feed"))

@@ -17,6 +17,18 @@ SELECT n::INT AS day_of_quarter, count(*) AS forecasts, avg(abs(simple / total -
 FROM {forecasts(peers=EARLIER_QUARTERS)} WHERE {SCORED} AND qtd IS NOT NULL AND curve > 0 GROUP BY ALL
 """
 
+SETTLING_DAYS = f"""
+WITH quarters AS (
+    SELECT ticker, indexname, quarter_start, quarter_end,
+           max(periodend) FILTER (coalesce(abs((hybrid - total) / total) > 0.05, true)) AS last_miss
+    FROM {forecasts(peers=EARLIER_QUARTERS)} WHERE {SCORED} GROUP BY ALL
+)
+SELECT ticker, indexname, quarter_start,
+       nullif(coalesce(last_miss + 1, quarter_start), quarter_end + 1) AS settled_from,
+       coalesce(quarter_end - settled_from + 1, 0)::INT AS settled_days
+FROM quarters
+"""
+
 BLEND_WEIGHT_SWEEP = f"""
 SELECT indexname, weight_pct, count(*) AS forecasts,
        avg(abs((weight_pct / 100 * simple + (1 - weight_pct / 100) * seasonal) / total - 1)) AS mape

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.jobs import daily
-from quartercast.operators import cadence, expansion, layout, multi_cadence, shaped_expansion
+from quartercast.operators import cadence, expansion, layout, multi_cadence, repairs, shaped_expansion
 from quartercast.sources.feeds import write_feed
 from quartercast.sources.scratch import scratch_folder
 from quartercast.sources.tables import read_table, table_path
@@ -57,6 +57,22 @@ def period_spans(spark: SparkSession, tables: str) -> DataFrame:
     return expansion.period_spans(read_table(spark, tables, "period_feed"))
 
 
+def daily_expansion(spark: SparkSession, tables: str) -> DataFrame:
+    """Every series' value and running total on each day, spread evenly from its finest cadence."""
+    return expansion.expand_to_days(read_table(spark, tables, "period_feed"))
+
+
+def daily_expansion_own_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Day rows spread from the cadence that the user's ranking prefers."""
+    ranking = read_table(spark, tables, "cadence_ranks")
+    return expansion.expand_to_days(read_table(spark, tables, "period_feed"), ranking)
+
+
+def calendar_aligned_expansion(spark: SparkSession, tables: str) -> DataFrame:
+    """Day rows that lie in the right quarter even where a sender dates periods by their last day."""
+    return repairs.calendar_aligned_days(read_table(spark, tables, "period_feed"))
+
+
 def feed_with_day_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The original rows at all cadences together with the derived day rows."""
     feed = read_table(spark, tables, "period_feed")

@@ -73,3 +73,21 @@ SELECT ticker, indexname, day AS periodend, arg_min(duration, rank) AS source_du
        arg_min(share, rank) AS value
 FROM {SHARES_AT_EVERY_CADENCE} WHERE share IS NOT NULL GROUP BY ticker, indexname, day
 """
+
+_DAY_COLUMNS = "ticker, indexname, periodend, value, cumulativevalue"
+
+EVENLY_SPREAD_DAYS = f"SELECT {_DAY_COLUMNS} FROM {derived_days()}"
+
+DAYS_UNDER_OWN_RANKING = f"SELECT {_DAY_COLUMNS} FROM {derived_days(f'({FINEST_ROWS_OWN_RANKING})')}"
+
+PERIOD_END_VOTES = f"""(
+SELECT ticker, indexname, count(*) FILTER (votes AND day(periodend) = 1) AS day_after_ends,
+       count(*) FILTER (votes AND day(periodend + 1) = 1) AS last_day_ends
+FROM (SELECT DISTINCT ticker, indexname, duration, periodend, duration IN ('Month', 'Quarter', 'Year') AS votes
+      FROM period_feed WHERE {KEYED})
+GROUP BY ALL)"""
+
+CALENDAR_ALIGNED_DAYS = f"""
+SELECT ticker, indexname, periodend + (last_day_ends > day_after_ends)::INT AS periodend, value, cumulativevalue
+FROM {derived_days()} JOIN {PERIOD_END_VOTES} USING (ticker, indexname)
+"""

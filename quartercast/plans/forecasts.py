@@ -39,6 +39,11 @@ def quarter_totals(spark: SparkSession, tables: str) -> DataFrame:
     return progress.quarter_totals(read_table(spark, tables, "day_feed"))
 
 
+def quarter_to_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's position, running sum and share within its quarter, with the mid-quarter row marked."""
+    return progress.quarter_to_date(read_table(spark, tables, "day_feed"))
+
+
 def seasonal_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Each series' average share of the quarter reached by each day."""
     return progress.seasonal_curve(read_table(spark, tables, "day_feed"))

@@ -36,6 +36,13 @@ SELECT ticker, indexname, {QUARTER}, count(*) AS day_rows, count(DISTINCT period
 FROM day_feed WHERE duration = 'Day' AND periodend IS NOT NULL GROUP BY ALL
 """
 
+QUARTER_TO_DATE = f"""
+SELECT ticker, indexname, periodend, quarter_start, quarter_end, days_in_quarter, n::INT AS day_of_quarter,
+       qtd AS quarter_to_date_value, total AS quarter_total, qtd / nullif(total, 0) AS quarter_proportion,
+       coalesce(is_snapshot, false) AS is_snapshot
+FROM {forecasts()}
+"""
+
 SEASONAL_CURVE = f"""
 SELECT ticker, indexname, n::INT AS day_of_quarter, avg(qtd / nullif(total, 0)) AS avg_cum_prop,
        count(DISTINCT quarter_start) AS num_quarters

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartercast.jobs import learning
 from quartercast.models import blend_weights, shocks
@@ -39,6 +40,14 @@ def learned_blend_weight(spark: SparkSession, tables: str) -> DataFrame:
     return learning.learn_series_weights(read_table(spark, tables, "day_feed"), scratch_folder(spark, "weights"))
 
 
+def learned_weight_forecast(spark: SparkSession, tables: str, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+    """Mid-quarter forecasts of later quarters, each blended with the weight that its series learned before."""
+    feed = read_table(spark, tables, "day_feed")
+    history = feed.where(F.col("periodend") < holdout_from)
+    weights = learning.learn_series_weights(history, scratch_folder(spark, "weights"))
+    return blend_weights.forecast_with_weights(feed, weights).where(F.col("quarter_start") >= holdout_from)
+
+
 def robust_blend_weight(spark: SparkSession, tables: str) -> DataFrame:
     """The blend weight that gives each company the lowest mid-quarter MAPE."""
     return blend_weights.company_weights(read_table(spark, tables, "day_feed"))

@@ -1,17 +1,31 @@
 """The results of ``plans.learned`` in DuckDB SQL, as far as they have a closed form."""
 
-from quartercast.plans.shared_sql import EARLIER_QUARTERS, KEYED_DAY, forecasts, spans
-
-SERIES_BLEND_WEIGHTS = f"""
-WITH days AS MATERIALIZED {forecasts(peers=EARLIER_QUARTERS)}, fits AS (
-    SELECT ticker, indexname, count(*) AS seen, max(abs(simple - seasonal)) AS disagreement,
-           sum((simple - seasonal) * (total - seasonal)) / sum(pow(simple - seasonal, 2)) AS unbounded
-    FROM days WHERE is_snapshot AND has_first_day AND has_last_day AND qtd IS NOT NULL AND curve > 0
-    GROUP BY ALL
-)
-SELECT ticker, indexname, coalesce(seen, 0) AS examples,
-       if(seen >= 4 AND disagreement > 0.001, least(greatest(unbounded, 0), 1), 0.7) AS weight
-FROM (SELECT DISTINCT ticker, indexname FROM days) LEFT JOIN fits USING (ticker, indexname)
+from quartercast.plans.shared_sql import COUNTED_DAYS, EARLIER_QUARTERS, KEYED_DAY, forecasts, spans
+
+
+def _series_weights(history: str) -> str:
+    return f"""
+    WITH days AS MATERIALIZED {forecasts(history, EARLIER_QUARTERS)}, fits AS (
+        SELECT ticker, indexname, count(*) AS seen, max(abs(simple - seasonal)) AS disagreement,
+               sum((simple - seasonal) * (total - seasonal)) / sum(pow(simple - seasonal, 2)) AS unbounded
+        FROM days WHERE is_snapshot AND has_first_day AND has_last_day AND qtd IS NOT NULL AND curve > 0
+        GROUP BY ALL
+    )
+    SELECT ticker, indexname, coalesce(seen, 0) AS examples,
+           if(seen >= 4 AND disagreement > 0.001, least(greatest(unbounded, 0), 1), 0.7) AS weight
+    FROM (SELECT DISTINCT ticker, indexname FROM days) LEFT JOIN fits USING (ticker, indexname)"""
+
+
+SERIES_BLEND_WEIGHTS = _series_weights(COUNTED_DAYS)
+
+_WEIGHTS_BEFORE_2024 = _series_weights(f"(FROM {COUNTED_DAYS} WHERE year(periodend) < 2024)")
+
+OWN_WEIGHT_FORECASTS = f"""
+SELECT ticker, indexname, quarter_start, periodend AS as_of_date, own AS weight,
+       coalesce(own * simple + (1 - own) * seasonal, simple) AS hybrid_forecast, total AS quarter_total
+FROM (SELECT *, coalesce(weight, 0.7) AS own
+      FROM {forecasts(peers=EARLIER_QUARTERS)} LEFT JOIN ({_WEIGHTS_BEFORE_2024}) USING (ticker, indexname))
+WHERE is_snapshot AND year(quarter_start) >= 2024
 """
 
 WEEKDAY_WEIGHTED_DAYS = f"""

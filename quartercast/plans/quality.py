@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.jobs.intake import validate_feed
-from quartercast.operators import cadence, multi_cadence, quality, sketches
+from quartercast.operators import cadence, multi_cadence, quality, repairs, sketches
 from quartercast.sources.feeds import read_feed
 from quartercast.sources.scratch import scratch_folder
 from quartercast.sources.tables import read_feeds, read_table, table_path
@@ -36,6 +36,21 @@ def cumulative_breaks(spark: SparkSession, tables: str) -> DataFrame:
     return _on_each_feed(spark, tables, quality.cumulative_breaks)
 
 
+def cumulative_reset_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """The period feed with running totals that never restart, as the daily conversion assumes."""
+    return repairs.undo_cumulative_resets(read_table(spark, tables, "period_feed"))
+
+
+def label_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Series of either feed that are only another spelling of a larger one."""
+    return _on_each_feed(spark, tables, repairs.label_variants)
+
+
+def period_end_conventions(spark: SparkSession, tables: str) -> DataFrame:
+    """Which series date a period by its last day, and which by the day after."""
+    return repairs.period_end_conventions(read_table(spark, tables, "period_feed"))
+
+
 def period_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Missing periods, after which one period's value would be spread over too many days."""
     return quality.period_gaps(read_table(spark, tables, "period_feed"), read_table(spark, tables, "cadence_ranks"))

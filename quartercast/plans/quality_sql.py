@@ -1,6 +1,6 @@
 """The results of ``plans.quality`` in DuckDB SQL."""
 
-from quartercast.plans.conversion_sql import SHARES_AT_EVERY_CADENCE
+from quartercast.plans.conversion_sql import PERIOD_END_VOTES, SHARES_AT_EVERY_CADENCE
 from quartercast.plans.shared_sql import (
     DAYS_WITH_UPDATES,
     KEYED,
@@ -45,6 +45,41 @@ FROM kept WINDOW series AS (PARTITION BY feed, ticker, indexname, duration ORDER
 QUALIFY abs(cumulativevalue - (previous_cumulative + value)) > 0.005
 """
 
+TOTALS_WITHOUT_RESETS = f"""
+WITH kept AS (
+    FROM period_feed WHERE {KEYED_PERIOD}
+    {greatest_per("ticker, indexname, duration, periodend", "releaseddate", "value", "cumulativevalue")}
+), restarts AS (
+    SELECT ticker, indexname, duration, periodend AS restarted_on, lag(cumulativevalue) OVER series AS dropped
+    FROM kept WHERE cumulativevalue IS NOT NULL
+    WINDOW series AS (PARTITION BY ticker, indexname, duration ORDER BY periodend)
+    QUALIFY abs(cumulativevalue - value) <= 0.005
+), carried AS (
+    SELECT kept.*, coalesce(sum(dropped) FILTER (restarted_on <= periodend), 0) AS carried_over
+    FROM kept LEFT JOIN restarts USING (ticker, indexname, duration) GROUP BY ALL
+)
+SELECT ticker, indexname, duration, periodend, value, cumulativevalue + carried_over AS cumulativevalue, carried_over
+FROM carried
+"""
+
+LABEL_VARIANTS = f"""
+WITH spellings AS (
+    SELECT 'period_feed' AS feed, ticker, indexname, count(*) AS feed_rows FROM period_feed GROUP BY ALL
+    UNION ALL SELECT 'day_feed', ticker, indexname, count(*) FROM day_feed GROUP BY ALL
+)
+SELECT *, first(ticker) OVER same_name AS usual_ticker, first(indexname) OVER same_name AS usual_indexname
+FROM spellings WHERE {KEYED}
+WINDOW same_name AS (
+    PARTITION BY feed, lower(trim(ticker, ' ')), lower(trim(indexname, ' ')) ORDER BY feed_rows DESC, ticker, indexname)
+QUALIFY row_number() OVER same_name > 1
+"""
+
+PERIOD_END_CONVENTIONS = f"""
+SELECT *, CASE sign(last_day_ends - day_after_ends) WHEN 1 THEN 'last_day' WHEN -1 THEN 'day_after'
+          ELSE 'unknown' END AS convention
+FROM {PERIOD_END_VOTES}
+"""
+
 PERIOD_GAPS = f"""
 SELECT ticker, indexname, duration, lag(periodend) OVER series AS previous_end, periodend,
        (periodend - previous_end)::INT AS span_days, span_days - max_days AS excess_days

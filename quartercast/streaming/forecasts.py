@@ -9,8 +9,10 @@ from quartercast.functions import dates
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, check_weight, run_rate
 from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.progress import with_calendar_quarter, with_forecasts, with_quarter_to_date
+from quartercast.operators.skew import join_lookup
 from quartercast.operators.versions import VALUE_VERSION, day_rows, latest_days, latest_versions
 from quartercast.schemas import BIGINT, DATE, DOUBLE, INT, SERIES, SERIES_QUARTER, TIMESTAMP, feed_fields, schema_of
+from quartercast.sources.scratch import cached
 from quartercast.sources.store import Store, Table
 from quartercast.streaming.sink import into_store
 
@@ -104,6 +106,19 @@ def nowcast_stream(
     return into_store(_in_quarters(day_rows(updates, "value"), *VALUE_VERSION), location, refresh)
 
 
+def _estimates_of(known: DataFrame) -> DataFrame:
+    """The run rate of each series and quarter, from the rows known when its ``trigger`` arrived."""
+    return (
+        latest_versions(known, [*SERIES_QUARTER, "trigger", "periodend"], VALUE_VERSION)
+        .groupBy(*SERIES_QUARTER, F.col("trigger.update_id"), F.col("trigger.periodend").alias("as_of_date"))
+        .agg(
+            F.count("*").alias("known_days"),
+            F.sum("value").alias("quarter_to_date_value"),
+            (F.avg("value") * dates.days_in_quarter("quarter_start")).alias("simple_forecast"),
+        )
+    )
+
+
 def mid_quarter_stream(updates: DataFrame, location: str) -> DataStreamWriter:
     """Add a run-rate estimate to ``ESTIMATES`` when a quarter's third month first shows up, and never change it.
 
@@ -121,19 +136,10 @@ def mid_quarter_stream(updates: DataFrame, location: str) -> DataStreamWriter:
             .agg(F.min(arrival).alias("trigger"))
             .join(store.lookup(ESTIMATES, due), quarter, "left_anti")
         )
-        # Days of earlier batches carry no arrival, and null sorts before every trigger.
-        seen = batch.unionByName(store.lookup(QUARTER_DAYS, triggers.select(*quarter)), allowMissingColumns=True)
-        known = seen.join(triggers, quarter).where(arrival <= F.col("trigger"))
-        estimates = (
-            latest_versions(known, [*quarter, "trigger", "periodend"], VALUE_VERSION)
-            .groupBy(*quarter, F.col("trigger.update_id"), F.col("trigger.periodend").alias("as_of_date"))
-            .agg(
-                F.count("*").alias("known_days"),
-                F.sum("value").alias("quarter_to_date_value"),
-                (F.avg("value") * dates.days_in_quarter("quarter_start")).alias("simple_forecast"),
-            )
-        )
-        store.upsert(ESTIMATES, estimates)
+        with cached(triggers):
+            earlier = store.lookup(QUARTER_DAYS, triggers.select(*quarter)).join(triggers, quarter)
+            in_time = join_lookup(batch, triggers, quarter).where(arrival <= F.col("trigger"))
+            store.upsert(ESTIMATES, _estimates_of(earlier.unionByName(in_time.select(*earlier.columns))))
         merge_latest(store, QUARTER_DAYS, batch, VALUE_VERSION)
 
     days = _in_quarters(day_rows(updates, "value"), *VALUE_VERSION, "arrived_at", "update_id")

@@ -37,6 +37,9 @@ DEFINITIONS = {
     conversion.finest_rows_own_ranking: conversion_sql.FINEST_ROWS_OWN_RANKING,
     conversion.duration_ranking: conversion_sql.DURATION_CENSUS,
     conversion.period_spans: conversion_sql.PERIOD_SPANS,
+    conversion.daily_expansion: conversion_sql.EVENLY_SPREAD_DAYS,
+    conversion.daily_expansion_own_ranking: conversion_sql.DAYS_UNDER_OWN_RANKING,
+    conversion.calendar_aligned_expansion: conversion_sql.CALENDAR_ALIGNED_DAYS,
     conversion.feed_with_day_rows: conversion_sql.FEED_WITH_DAY_ROWS,
     conversion.spliced_cadence_expansion: conversion_sql.SPLICED_DAYS,
     deliveries.csv_feed_ingest: deliveries_sql.TYPED_RECORDS,
@@ -50,6 +53,7 @@ DEFINITIONS = {
     forecasts.feed_to_report_job: forecasts_sql.PERIOD_FEED_REPORT,
     forecasts.mid_quarter_report: forecasts_sql.PERIOD_FEED_REPORT,
     forecasts.quarter_totals: forecasts_sql.QUARTER_TOTALS,
+    forecasts.quarter_to_date: forecasts_sql.QUARTER_TO_DATE,
     forecasts.seasonal_curve: forecasts_sql.SEASONAL_CURVE,
     forecasts.matching_quarter_forecast: forecasts_sql.MATCHING_QUARTER_FORECAST,
     forecasts.calendar_day_forecast: forecasts_sql.CALENDAR_DAY_FORECAST,
@@ -61,6 +65,7 @@ DEFINITIONS = {
     forecasts.forecast_error_bands: forecasts_sql.ERROR_BANDS,
     backtests.backtest_accuracy: backtests_sql.ACCURACY_BY_SERIES,
     backtests.accuracy_by_day_of_quarter: backtests_sql.ACCURACY_BY_DAY_OF_QUARTER,
+    backtests.forecast_settling_day: backtests_sql.SETTLING_DAYS,
     backtests.blend_weight_sweep: backtests_sql.BLEND_WEIGHT_SWEEP,
     backtests.worst_forecast_misses: backtests_sql.WORST_MISSES,
     backtests.index_forecast_rollup: backtests_sql.INDEX_ROLLUP,
@@ -69,6 +74,9 @@ DEFINITIONS = {
     quality.feed_row_validation: quality_sql.QUARANTINED_ROWS,
     quality.duplicate_periods: quality_sql.DUPLICATE_PERIODS,
     quality.cumulative_breaks: quality_sql.CUMULATIVE_BREAKS,
+    quality.cumulative_reset_repair: quality_sql.TOTALS_WITHOUT_RESETS,
+    quality.label_variants: quality_sql.LABEL_VARIANTS,
+    quality.period_end_conventions: quality_sql.PERIOD_END_CONVENTIONS,
     quality.period_gaps: quality_sql.PERIOD_GAPS,
     quality.day_gaps: quality_sql.DAY_GAPS,
     quality.cadence_coverage: quality_sql.CADENCE_COVERAGE,
@@ -88,6 +96,7 @@ DEFINITIONS = {
     upkeep.quarter_backfill: upkeep_sql.BACKFILLED_QUARTERS,
     upkeep.restatement_history: upkeep_sql.RESTATEMENT_HISTORY,
     learned.learned_blend_weight: learned_sql.SERIES_BLEND_WEIGHTS,
+    learned.learned_weight_forecast: learned_sql.OWN_WEIGHT_FORECASTS,
     learned.weekday_weighted_expansion: learned_sql.WEEKDAY_WEIGHTED_DAYS,
     streams.stream_csv_ingest: streams_sql.INGEST_SUMMARY,
     streams.stream_day_upsert: streams_sql.LATEST_DAYS,
