@@ -8,6 +8,8 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from quartercast.functions.forecasts import DEFAULT_WEIGHT
 from quartercast.jobs import backfill, daily, intake, learning, quarterly, refresh, stages, upsert
@@ -15,8 +17,12 @@ from quartercast.operators.layout import standard_feed
 from quartercast.plans.catalog import QUERIES, purpose
 from quartercast.session import session_builder
 from quartercast.sources.deliveries import read_deliveries
-from quartercast.sources.feeds import read_feed, write_feed
+from quartercast.sources.feeds import Reading, read_feed, watch_feed, write_feed
 from quartercast.sources.filesystem import check_apart
+from quartercast.sources.store import Store
+from quartercast.streaming.catalog import STREAM_JOBS
+from quartercast.streaming.feeds import ingest_folder_stream
+from quartercast.streaming.sink import drain, keep_running
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +36,26 @@ def _feed(spark: SparkSession, options: argparse.Namespace, path: str) -> DataFr
     return standard_feed(read_feed(spark, path, multiline=options.multiline))
 
 
+def _reading(options: argparse.Namespace) -> Reading:
+    return Reading(schema=options.schema and StructType.fromDDL(options.schema), multiline=options.multiline)
+
+
+def _run_stream(writer: DataStreamWriter, options: argparse.Namespace) -> None:
+    if options.every:
+        keep_running(writer, options.every)
+    else:
+        drain(writer)
+
+
 def _show_dry_run(spark: SparkSession, options: argparse.Namespace) -> None:
-    counts = daily.dry_run(spark, options.input, multiline=options.multiline)
+    counts = daily.dry_run(spark, options.input, **_reading(options))
     totals = counts.rollup("ticker").sum().toDF(*counts.columns).fillna({"ticker": "(all)"})
     totals.orderBy("feed_rows", "ticker", ascending=[False, True]).show(_SHOWN_ROWS, truncate=False)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert a feed of mixed cadences into day rows that keep every period's total."""
-    daily.run_daily(
-        spark, options.input, options.output, chart_output=options.chart_output, multiline=options.multiline
-    )
+    daily.run_daily(spark, options.input, options.output, chart_output=options.chart_output, **_reading(options))
 
 
 def _quarterly(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,7 +66,7 @@ def _quarterly(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         timeline_output=options.full_output,
         weight=options.weight,
-        multiline=options.multiline,
+        **_reading(options),
     )
 
 
@@ -64,7 +79,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         stage=options.stage,
         weight=options.weight,
-        multiline=options.multiline,
+        **_reading(options),
     )
 
 
@@ -81,6 +96,23 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     intake.ingest_deliveries(*read_deliveries(spark, options.input), options.output)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Like ingest, but take in only the files that have landed since the last run."""
+    check_apart(spark, options.input, options.output)
+    _run_stream(ingest_folder_stream(spark, options.input, options.output), options)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a stored table current with the files that land in a folder."""
+    check_apart(spark, options.input, options.history, options.store, options.output)
+    job = STREAM_JOBS[options.table]
+    rows = watch_feed(spark, options.input, StructType.fromDDL(options.schema) if options.schema else job.reads)
+    history = _feed(spark, options, options.history) if options.history else None
+    _run_stream(job.writer(standard_feed(rows), options.store, history), options)
+    if options.output:
+        write_feed(Store(spark, options.store).read(job.table), options.output)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge updates into a stored feed, day table or report; a new store is started from the input."""
     check_apart(spark, options.input, options.updates, options.store, options.output)
@@ -148,10 +180,14 @@ def _parser() -> argparse.ArgumentParser:
 
     validating = command(_validate, "the feed", "folder for the accepted and the quarantined rows")
     command(_ingest, "folder of delivered files", "folder for the typed records and the quarantined lines")
+    watching = command(_watch, "the watched folder of delivered files", "folder for the checkpoint and both tables")
 
     refreshing = command(_refresh, "the feed", "where to export the current table", needs_output=False)
     refreshing.add_argument("table", choices=_REFRESHERS)
-    refreshing.add_argument("--store", required=True, help="folder of the stored tables")
+
+    streaming = command(_stream, "the watched folder", "where to export the current table", needs_output=False)
+    streaming.add_argument("table", choices=STREAM_JOBS)
+    streaming.add_argument("--history", help="the day feed so far, which latest_days and nowcasts start from")
 
     rebuilding = command(_backfill, "the period feed", "folder of the day table")
     rebuilding.add_argument("--quarter", required=True, type=date.fromisoformat, help="first day of the quarter")
@@ -180,7 +216,13 @@ def _parser() -> argparse.ArgumentParser:
         )
     for added in (refreshing, rebuilding):
         added.add_argument("--updates", required=True, help="new, late and corrected rows of the feed")
-    for added in (to_days, to_report, both, validating, refreshing, rebuilding, predicting):
+    for added in (refreshing, streaming):
+        added.add_argument("--store", required=True, help="folder of the stored tables")
+    for added in (watching, streaming):
+        added.add_argument("--every", help="keep running and look for new files at this interval, such as '5 minutes'")
+    for added in (to_days, to_report, both, streaming):
+        added.add_argument("--schema", help="all columns of the input in order, such as 'TICKER string, LOT int, ...'")
+    for added in (to_days, to_report, both, validating, refreshing, streaming, rebuilding, predicting):
         added.add_argument(
             "--single-line",
             dest="multiline",

@@ -1,12 +1,13 @@
 """The daily job: a feed of mixed cadences in, day rows in the feed's own layout out."""
 
 from dataclasses import dataclass
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.operators.expansion import expand_to_days, planned_row_counts
 from quartercast.operators.layout import as_feed_rows, chart_points, standard_feed, with_day_rows
-from quartercast.sources.feeds import read_feed, write_feed
+from quartercast.sources.feeds import Reading, read_feed, write_feed
 from quartercast.sources.filesystem import check_apart
 
 
@@ -19,21 +20,22 @@ class DailyOutput:
 
 
 def run_daily(
-    spark: SparkSession, source: str, output: str, *, chart_output: str | None = None, multiline: bool = True
+    spark: SparkSession, source: str, output: str, *, chart_output: str | None = None, **reading: Unpack[Reading]
 ) -> DailyOutput:
     """Convert the feed at ``source`` and write its day rows to ``output``, replacing earlier ones.
 
     With ``chart_output``, the cumulative line of every series is written there too, ready to draw.
-    ``multiline`` is passed on to ``read_feed``.
     """
     check_apart(spark, source, output, chart_output)
-    return publish_days(read_feed(spark, source, multiline=multiline), output, chart_output=chart_output)
+    return publish_days(read_feed(spark, source, **reading), output, chart_output=chart_output)
 
 
-def publish_days(feed: DataFrame, output: str, *, chart_output: str | None = None) -> DailyOutput:
-    """``run_daily`` for a feed that is already a DataFrame."""
+def publish_days(
+    feed: DataFrame, output: str, *, chart_output: str | None = None, ranking: DataFrame | None = None
+) -> DailyOutput:
+    """``run_daily`` for a feed that is already a DataFrame, optionally under the user's ``ranking`` of cadences."""
     standard = standard_feed(feed)
-    days = expand_to_days(standard)
+    days = expand_to_days(standard, ranking)
     written = write_feed(as_feed_rows(days, feed.schema), output)
     if not chart_output:
         return DailyOutput(written)
@@ -42,6 +44,6 @@ def publish_days(feed: DataFrame, output: str, *, chart_output: str | None = Non
     return DailyOutput(written, write_feed(points, chart_output))
 
 
-def dry_run(spark: SparkSession, source: str, *, multiline: bool = True) -> DataFrame:
+def dry_run(spark: SparkSession, source: str, **reading: Unpack[Reading]) -> DataFrame:
     """Check the feed's columns and tell, per ticker, what both jobs would read and write. Writes nothing."""
-    return planned_row_counts(standard_feed(read_feed(spark, source, multiline=multiline)))
+    return planned_row_counts(standard_feed(read_feed(spark, source, **reading)))

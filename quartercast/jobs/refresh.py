@@ -19,12 +19,7 @@ from quartercast.sources.scratch import cached
 from quartercast.sources.store import REMOVED, Store, Table
 
 PERIODS = Table("periods", schema_of(*feed_fields(*PERIOD, *VERSION)), PERIOD, sorted_by="ticker")
-DERIVED_DAYS = Table(
-    "derived_days",
-    schema_of(*feed_fields(*SERIES_DAY, "value", "cumulativevalue")),
-    SERIES_DAY,
-    sorted_by="ticker",
-)
+DERIVED_DAYS = Table("derived_days", schema_of(*feed_fields(*SERIES_DAY, "value", "cumulativevalue")), SERIES_DAY)
 REPORTED_DAYS = Table(
     "reported_days", schema_of(*feed_fields(*SERIES_DAY, *VALUE_VERSION)), SERIES_DAY, sorted_by="ticker"
 )

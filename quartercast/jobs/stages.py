@@ -4,12 +4,14 @@ The daily stage ends by leaving a marker among its day rows that names the input
 rows clears the marker first, so files without one are half-written and are never used.
 """
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, check_weight
 from quartercast.jobs.daily import run_daily
 from quartercast.jobs.quarterly import publish_report
-from quartercast.sources.feeds import files_signature, is_single_file, read_feed
+from quartercast.sources.feeds import Reading, files_signature, is_single_file, read_feed
 from quartercast.sources.filesystem import check_apart, read_text, write_text
 
 STAGES = ("daily", "quarterly", "both")
@@ -28,7 +30,7 @@ def run_stages(
     *,
     stage: str = "both",
     weight: float = DEFAULT_WEIGHT,
-    multiline: bool = True,
+    **reading: Unpack[Reading],
 ) -> DataFrame:
     """Run one stage or both, and return the output of the last.
 
@@ -49,7 +51,7 @@ def run_stages(
     else:
         signature = files_signature(spark, source)
         if stage == "daily" or converted_from != signature:
-            run_daily(spark, source, days_output, multiline=multiline)
+            run_daily(spark, source, days_output, **reading)
             write_text(spark, marker, signature)
 
     days = read_feed(spark, days_output)

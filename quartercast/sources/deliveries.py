@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartercast.schemas import BIGINT
-from quartercast.sources.scratch import materialize
+from quartercast.sources.scratch import save_table, scratch_folder
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_PART = ["path", "part_start"]
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -19,18 +20,20 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     A file's sender is the name of the folder that it lies in, its arrival is its modification time, and its id
     is a hash of its path. Files of zero bytes have no header and are not listed.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    text = _with_origin(spark.read.text(folder, recursiveFileLookup=True))
+    return files_and_lines(text, scratch_folder(spark, "lines"))
+
+
+def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of the files that land under ``folder``, as a stream whose batches suit ``files_and_lines``."""
+    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
+
+
+def files_and_lines(text: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
+    """Number the lines of a scan of whole files and set the headers apart. Both read a copy in ``workspace``."""
     # Row ids run on without gaps inside the part of a file that one task reads.
-    pieces = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("_metadata.file_block_start").alias("part_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    numbered = pieces.join(_line_offsets(pieces), ["path", "part_start"]).withColumns(
+    pieces = save_table(text.withColumn("row_id", F.monotonically_increasing_id()), f"{workspace}/text")
+    numbered = pieces.join(_line_offsets(pieces), _PART).withColumns(
         {"file_id": F.xxhash64("path"), "line_no": F.col("row_id") + F.col("offset")}
     )
     folders = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
@@ -45,11 +48,20 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return files, numbered.where(F.col("line_no") > 1).select("file_id", "line_no", "line_text")
 
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("part_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _line_offsets(pieces: DataFrame) -> DataFrame:
     """What to add to a row id in each part of a file to get the line number."""
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("part_start")) - F.col("lines")
     return (
-        pieces.groupBy("path", "part_start")
+        pieces.groupBy(*_PART)
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .select("path", "part_start", (lines_before + 1 - F.col("first_id")).alias("offset"))
+        .select(*_PART, (lines_before + 1 - F.col("first_id")).alias("offset"))
     )

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    file_system, resolved = resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, resolved = resolve(spark, path)

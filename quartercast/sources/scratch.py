@@ -30,6 +30,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` that is removed after the block, for applications that run on indefinitely."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, folder = resolve(spark, path)
+        file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return them as read from there."""
     rows.write.mode("overwrite").parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartercast.schemas import BOOLEAN, schema_of
-from quartercast.sources.filesystem import last_match, read_text, write_text
+from quartercast.sources.filesystem import last_match, read_text, size_of, write_text
 
 # Rows handed to ``upsert`` with this column set to true delete their key.
 REMOVED = "is_removed"
@@ -28,12 +28,12 @@ MAX_PRUNING_VALUES = 1_000
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Files are sorted by the key column ``sorted_by``, so that lookups skip most pages."""
+    """A stored table. One that is looked up names a key column ``sorted_by``, so that scans skip most pages."""
 
     name: str
     schema: StructType
     key: Sequence[str]
-    sorted_by: str
+    sorted_by: str | None = None
 
 
 def _join_on_equal(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -78,15 +78,13 @@ class Store:
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows``, one per key, in place of the stored ones, and return them as written."""
         if len(self._folders.get(table.name, [])) > MAX_CHANGE_FOLDERS:
-            base, *changes = self._folders[table.name]
-            folded = self._newest(table, [self._scan(table, folder) for folder in changes])
-            self._folders[table.name] = [base, self._write(table, folded)]
+            self._fold_changes(table)
         folder = self._write(table, rows)
         self._folders.setdefault(table.name, []).append(folder)
         return self._scan(table, folder).drop(REMOVED)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder. Worth doing once its changes are a sizeable part of it."""
+        """Rewrite a table as one folder, which reads without a join."""
         self._folders[table.name] = [self._write(table, self.read(table))]
 
     def commit(self, batch: int | None = None) -> None:
@@ -96,11 +94,23 @@ class Store:
         write_text(self.spark, f"{self.location}/commits/{self.commits:012d}.json", json.dumps(state))
         self.commits, self.last_batch = self.commits + 1, last_batch
 
+    def _fold_changes(self, table: Table) -> None:
+        """Make one folder of the changes. The base is rewritten only once they have grown as large as it is."""
+        base, *changes = self._folders[table.name]
+        base_size, *sizes = (size_of(self.spark, f"{self.location}/{folder}") for folder in (base, *changes))
+        if sum(sizes) >= base_size:
+            self.compact(table)
+        else:
+            folded = self._newest(table, [self._scan(table, folder) for folder in changes])
+            self._folders[table.name] = [base, self._write(table, folded)]
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.commits:012d}-{uuid4().hex}"
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema), removed)
-        typed.sortWithinPartitions(table.sorted_by).write.parquet(f"{self.location}/{folder}")
+        if table.sorted_by:
+            typed = typed.sortWithinPartitions(table.sorted_by)
+        typed.write.parquet(f"{self.location}/{folder}")
         return folder
 
     def _scan(self, table: Table, folder: str) -> DataFrame:

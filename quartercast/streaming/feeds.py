@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quartercast.jobs.intake import ingest_deliveries
@@ -10,7 +10,9 @@ from quartercast.jobs.refresh import apply_periods
 from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.versions import VERSION, day_rows
 from quartercast.schemas import PERIOD, SERIES_DAY, feed_fields, schema_of
+from quartercast.sources.deliveries import files_and_lines, watch_deliveries
 from quartercast.sources.filesystem import make_folder
+from quartercast.sources.scratch import passing_folder
 from quartercast.sources.store import Store, Table
 from quartercast.streaming.sink import into_store
 
@@ -29,14 +31,27 @@ def ingest_stream(lines: DataFrame, read_files: Callable[[], DataFrame], locatio
     """Add arriving lines to the typed records or to the quarantine, each exactly once.
 
     ``read_files`` is called for every batch, so that the headers of new deliveries are seen; a file must be
-    listed there before its lines land. Each batch has a folder of its own, which a replay writes anew.
+    listed there before its lines land.
     """
-    make_folder(lines.sparkSession, f"{location}/{INGESTED}")
+    return _ingest_batches(lines, location, lambda batch, output: ingest_deliveries(read_files(), batch, output))
 
-    def ingest(batch: DataFrame, number: int) -> None:
-        ingest_deliveries(read_files(), batch, f"{location}/{INGESTED}/batch={number}")
 
-    return lines.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{location}/checkpoint")
+def ingest_folder_stream(spark: SparkSession, folder: str, location: str) -> DataStreamWriter:
+    """``ingest_stream`` for a watched folder of CSV files. A file must be complete when it appears there."""
+
+    def ingest(batch: DataFrame, output: str) -> None:
+        with passing_folder(batch.sparkSession, "lines") as workspace:
+            ingest_deliveries(*files_and_lines(batch, workspace), output)
+
+    return _ingest_batches(watch_deliveries(spark, folder), location, ingest)
+
+
+def _ingest_batches(stream: DataFrame, location: str, ingest: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+    """Give each batch an output folder of its own, which a replay writes anew."""
+    ingested = f"{location}/{INGESTED}"
+    make_folder(stream.sparkSession, ingested)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: ingest(batch, f"{ingested}/batch={number}"))
+    return writer.option("checkpointLocation", f"{location}/checkpoint")
 
 
 def day_upsert_stream(updates: DataFrame, feed: DataFrame, location: str) -> DataStreamWriter:

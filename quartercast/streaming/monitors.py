@@ -44,7 +44,6 @@ SILENCES = Table(
     "silences",
     schema_of(*feed_fields(*SERIES), silent_from=TIMESTAMP, resumed_at=TIMESTAMP),
     (*SERIES, "silent_from"),
-    sorted_by="ticker",
 )
 
 

@@ -1,8 +1,8 @@
 """Exactly-once delivery of micro-batches into stored tables.
 
-Each streaming job returns a ``DataStreamWriter``, so the caller picks the trigger: ``drain`` it for a
-scheduled run, or start it with a processing-time trigger to keep it running. No row is ever too late, so
-nothing can be expired by a watermark; history is therefore kept in tables that a batch looks up by key.
+Each streaming job returns a ``DataStreamWriter``, so the caller picks the trigger: ``drain`` for a
+scheduled run, or ``keep_running``. No row is ever too late, so nothing can be expired by a watermark; history
+is therefore kept in tables that a batch looks up by key.
 """
 
 from collections.abc import Callable
@@ -37,3 +37,8 @@ def into_store(stream: DataFrame, location: str, apply: Callable[[Store, DataFra
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def keep_running(writer: DataStreamWriter, every: str) -> None:
+    """Look for new input at an interval such as '5 minutes', until the application is stopped."""
+    writer.trigger(processingTime=every).start().awaitTermination()

@@ -1,13 +1,16 @@
 """The command line, from files to files."""
 
 import csv
+from datetime import date
 
 import pytest
 
 from quartercast.cli import main
+from quartercast.jobs.intake import read_ingested
 from quartercast.plans.catalog import QUERIES
 from quartercast.sources.feeds import write_feed
-from tests.support import FIRST_QUARTER, days, frame, period, write_tables
+from quartercast.streaming.feeds import INGESTED
+from tests.support import FIRST_QUARTER, assert_same_rows, days, frame, period, write_tables
 
 
 @pytest.fixture
@@ -48,6 +51,7 @@ def test_a_dry_run_writes_nothing(run, tmp_path, capsys):
         ("quarterly --input @feed.csv --output @report --weight 2", "between 0 and 1"),
         ("run --stage quarterly --input @feed.csv --days @days --output @report", "run the daily stage first"),
         ("run --input @feed.csv --days @days.csv --output @report", "through a folder"),
+        ("stream nowcasts --input @feed.csv --store @store", "needs the day feed"),
         ("backfill --input @feed.csv --updates @updates.csv --output @days --quarter 2024-02-01", "first day"),
     ],
 )
@@ -70,6 +74,34 @@ def test_ingested_deliveries_are_input_for_the_daily_job(run, tmp_path):
     assert len(records(tmp_path / "days.csv")) == 121
 
 
+def test_a_watched_folder_is_ingested_file_by_file(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, text in {"1.csv": 'TICKER,VALUE\nA,1\n"open\n', "2.csv": "value,ticker\n2,B\n3,C\n"}.items():
+        (tmp_path / "inbox" / name).write_text(text)
+        assert run("watch --input @inbox --output @intake") == 0
+    stored = read_ingested(spark, str(tmp_path / "intake" / INGESTED))
+    assert_same_rows(stored.accepted.select("line_no", "ticker", "value"), [(2, "A", 1.0), (2, "B", 2.0), (3, "C", 3.0)])
+    assert_same_rows(stored.quarantine.select("line_no", "reason"), [(3, "broken_quoting")])
+
+
+def test_a_stream_resumes_with_the_files_that_landed_meanwhile(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, day_rows in {"feed.csv": 91, "updates.csv": 121}.items():
+        (tmp_path / "inbox" / name).write_text((tmp_path / name).read_text())
+        assert run("stream derived_days --input @inbox --store @store --output @days.csv") == 0
+        assert len(records(tmp_path / "days.csv")) == day_rows
+
+
+def test_further_columns_keep_their_declared_type(spark, tmp_path):
+    schema = "TICKER string, INDEXNAME string, DURATION string, PERIODEND date, VALUE int, CUMULATIVEVALUE int, LOT int"
+    header = ",".join(column.split()[0] for column in schema.split(","))
+    (tmp_path / "in.csv").write_text(f"{header}\nA,I,Week,2024-01-01,0,0,5\nA,I,Week,2024-01-02,7,7,5\n")
+    output = str(tmp_path / "days.parquet")
+    assert main(["daily", "--input", str(tmp_path / "in.csv"), "--output", output, "--schema", schema]) == 0
+    assert spark.read.parquet(output).dtypes[-1] == ("LOT", "int")
+    assert_same_rows(spark.read.parquet(output), [("A", "I", "Day", date(2024, 1, 1), 7.0, 7.0, None)])
+
+
 def test_refresh_and_backfill(spark, run, tmp_path):
     assert run("refresh days --input @feed.csv --updates @updates.csv --store @store --output @days.csv") == 0
     assert len(records(tmp_path / "days.csv")) == 121

@@ -54,3 +54,29 @@ def test_a_group_of_identical_rows_is_spread_over_tasks(spark, wanted):
         result = numbered.toPandas()
     assert sorted(result.position) == list(range(1, 8001))
     assert result.task.value_counts().max() <= 4000
+
+
+def test_aggregates_of_hot_groups_need_no_order(rows, small_hot_limit):
+    sizes = skew.WindowColumns(["key"], overall={"size": F.count("*")})
+    assert_same_rows(skew.with_window_columns(rows, sizes), skew.plain_window(rows, sizes))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("listed_groups", [10, 1])
+def test_a_lookup_gives_the_rows_of_a_plain_join(rows, small_hot_limit, monkeypatch, how, listed_groups):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed_groups)
+    lookup = rows.where("key != 'cold 1'").groupBy("key").count()
+    assert_same_rows(skew.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+
+
+def test_a_lookup_does_not_bring_a_hot_key_together(spark):
+    rows = spark.range(0, 9000, 1, 9).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    as_on_a_cluster = {
+        skew.HOT_GROUP_SETTING: "500",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_on_a_cluster):
+        joined = skew.join_lookup(rows, rows.groupBy("key").count(), ["key"])
+        tasks = joined.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert len(tasks) == 9000 and tasks.value_counts().max() <= 1000

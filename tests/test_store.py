@@ -28,6 +28,17 @@ def test_the_newest_change_of_each_key_wins_through_folding_and_compaction(spark
     assert_same_rows(Store(spark, str(tmp_path)).read(STOCK), [("a", 4), (None, 3)])
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_CHANGE_FOLDERS", 2)
+    store, stock = Store(spark, str(tmp_path)), {f"item {number}": number for number in range(10_000)}
+    base_files = store.upsert(STOCK, changes(spark, stock)).inputFiles()
+    for amounts in [{"item 0": None}, {"item 1": -1}, {"item 1": -2}, {"new": 3}]:
+        store.upsert(STOCK, changes(spark, amounts))
+    del stock["item 0"]
+    assert_same_rows(store.read(STOCK), (stock | {"item 1": -2, "new": 3}).items())
+    assert set(base_files) < set(store.read(STOCK).inputFiles())
+
+
 @pytest.mark.parametrize("items", [["b", "b", "unknown"], ["b", None]])
 def test_lookup_gives_each_matching_row_once(spark, tmp_path, items):
     store, stock = Store(spark, str(tmp_path)), {"a": 1, "b": 2, None: 3}
