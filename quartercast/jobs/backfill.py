@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from quartercast.functions.dates import quarter_start
 from quartercast.operators.expansion import expand_to_days, period_spans, spread_evenly
 from quartercast.schemas import DATE, SERIES_QUARTER, schema_of
-from quartercast.sources.filesystem import exists
+from quartercast.sources.filesystem import exists, holds_data, replacing
 
 
 def backfill_quarter(feed: DataFrame, updates: DataFrame, location: str, quarter: date) -> DataFrame:
     """Rewrite the quarter that starts on ``quarter`` from feed and updates together; return the whole table.
 
-    The table has one folder per quarter. If none is finished at ``location``, it is first built from ``feed``.
+    The table has one folder per quarter. If ``location`` is still empty, it is first built from ``feed``.
     """
     if quarter.day != 1 or quarter.month % 3 != 1:
         raise ValueError(f"{quarter} is not the first day of a calendar quarter")
     spark = feed.sparkSession
-    if not exists(spark, f"{location}/_SUCCESS"):
+    if not holds_data(spark, location):
         days = expand_to_days(feed).withColumn("quarter_start", quarter_start("periodend"))
-        writer = days.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("quarter_start").parquet(location)
+        replacing(days, location).partitionBy("quarter_start").parquet(location)
+    elif not exists(spark, f"{location}/_SUCCESS"):
+        raise FileExistsError(f"{location} holds files, but no finished day table")
 
     last_day = (quarter + timedelta(days=92)).replace(day=1) - timedelta(days=1)
     corrected = feed.unionByName(updates, allowMissingColumns=True)
     rebuilt = spread_evenly(period_spans(corrected), between=(quarter, last_day))
     # Unlike a dynamic partition overwrite, writing to the folder also empties a quarter that lost all its days.
-    rebuilt.write.mode("overwrite").parquet(f"{location}/quarter_start={quarter}")
+    folder = f"{location}/quarter_start={quarter}"
+    replacing(rebuilt, folder).parquet(folder)
     return spark.read.schema(schema_of(*rebuilt.schema, quarter_start=DATE)).parquet(location)
 
 

@@ -19,6 +19,7 @@ from quartercast.operators.deliveries import parse_lines
 from quartercast.operators.layout import standard_feed
 from quartercast.operators.quality import row_rules, with_problems
 from quartercast.schemas import BIGINT, DAY, FEED, STRING, schema_of
+from quartercast.sources.filesystem import replacing
 from quartercast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,7 @@ class Validation(Intake):
 
 def _write_sorted_out(rows: DataFrame, is_accepted: Column, output: str) -> None:
     table = F.when(is_accepted, "accepted").otherwise("quarantine")
-    writer = rows.withColumn("table", table).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("table").parquet(output)
+    replacing(rows.withColumn("table", table), output).partitionBy("table").parquet(output)
 
 
 def _read_sorted_out(spark: SparkSession, schema: StructType, output: str) -> tuple[DataFrame, DataFrame]:

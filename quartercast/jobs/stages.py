@@ -1,9 +1,10 @@
 """The daily and the quarterly job in a row, handing over through files and resuming after a stop.
 
-The daily stage ends by leaving a marker among its day rows that names the input they came from. Writing day
-rows clears the marker first, so files without one are half-written and are never used.
+The daily stage ends by leaving a marker among its day rows that describes them and the input they came from.
+Files without a marker that fits them are half-written or half-removed, and are never used.
 """
 
+import json
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,7 @@ def run_stages(
         raise ValueError(f"the stages hand over through a folder, but {days_output} names a single file")
     check_weight(weight)
     check_apart(spark, source, days_output, report_output)
-    marker = f"{days_output}/{FINISHED_MARKER}"
-    converted_from = read_text(spark, marker)
+    converted_from = _finished_input(spark, days_output)
 
     if stage == "quarterly":
         if converted_from is None:
@@ -52,7 +52,14 @@ def run_stages(
         signature = files_signature(spark, source)
         if stage == "daily" or converted_from != signature:
             run_daily(spark, source, days_output, **reading)
-            write_text(spark, marker, signature)
+            marker = {"input": signature, "days": files_signature(spark, days_output)}
+            write_text(spark, f"{days_output}/{FINISHED_MARKER}", json.dumps(marker))
 
     days = read_feed(spark, days_output)
     return days if stage == "daily" else publish_report(days, report_output, weight=weight, unique_days=True).report
+
+
+def _finished_input(spark: SparkSession, days: str) -> str | None:
+    """The signature of the input that the day rows were converted from; None unless they are all there."""
+    marker = json.loads(read_text(spark, f"{days}/{FINISHED_MARKER}") or "{}")
+    return marker["input"] if marker and marker["days"] == files_signature(spark, days) else None

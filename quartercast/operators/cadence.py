@@ -18,21 +18,26 @@ def cadence_rank() -> Column:
     return F.coalesce(*ranks, F.lit(UNRANKED))
 
 
-def cadence_preference(rank: Column | None = None) -> Column:
-    """A value that is least for the duration to choose: by rank, then null, then in code-point order."""
-    return F.struct((cadence_rank() if rank is None else rank).alias("duration_rank"), "duration")
+def with_duration_rank(rows: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
+    """Add ``duration_rank``: the built-in one, or that in the user's table of ``duration`` and ``duration_rank``."""
+    if ranking is None:
+        return rows.withColumn("duration_rank", cadence_rank())
+    ranks = broadcast_if_small(ranking.select("duration", "duration_rank"))
+    return rows.join(ranks, "duration", "left").fillna({"duration_rank": UNRANKED})
+
+
+def cadence_preference() -> Column:
+    """A value of ranked rows that is least for the duration to choose: by rank, null, then code-point order."""
+    return F.struct("duration_rank", "duration")
 
 
 def finest_cadence(feed: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     """The duration of lowest rank in each series. One row is enough for a duration to count.
 
-    ``ranking`` is a table of ``duration`` and ``duration_rank`` to use in place of the built-in order.
+    Spark sorts to find the least of structs, so the feed is first reduced to its few distinct labels by hashing.
     """
-    rank = None
-    if ranking is not None:
-        feed = feed.select(*SERIES, "duration").join(broadcast_if_small(ranking), "duration", "left")
-        rank = F.coalesce("duration_rank", F.lit(UNRANKED))
-    chosen = feed.groupBy(*SERIES).agg(F.min(cadence_preference(rank)).alias("finest"))
+    cadences = with_duration_rank(feed.select(*SERIES, "duration").distinct(), ranking)
+    chosen = cadences.groupBy(*SERIES).agg(F.min(cadence_preference()).alias("finest"))
     return chosen.select(*SERIES, "finest.duration", "finest.duration_rank")
 
 
@@ -51,8 +56,9 @@ def duration_census(feed: DataFrame) -> DataFrame:
     per_series = feed.where(filled(*SERIES)).groupBy(*SERIES, "duration").agg(F.count("*").alias("feed_rows"))
     is_chosen = cadence_preference() == F.min(cadence_preference()).over(Window.partitionBy(*SERIES))
     return (
-        per_series.withColumn("is_chosen", is_chosen)
-        .groupBy("duration", cadence_rank().alias("duration_rank"))
+        with_duration_rank(per_series)
+        .withColumn("is_chosen", is_chosen)
+        .groupBy("duration", "duration_rank")
         .agg(
             F.sum("feed_rows").alias("feed_rows"),
             F.count("*").alias("series_count"),

@@ -11,19 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
-from quartercast.operators.cadence import cadence_preference, finest_rows
+from quartercast.operators.cadence import cadence_preference, with_duration_rank
 from quartercast.operators.partitioning import by_series
 from quartercast.operators.versions import VERSION, last_of_each_date, latest_by_series
 from quartercast.schemas import PERIOD, SERIES
 
 
-def spans_of(periods: DataFrame) -> DataFrame:
+def spans_of(periods: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     """The days, daily rate and opening total of each period at its series' finest cadence.
 
     ``periods`` must be free of copies. Undated ones count in choosing the cadence and then drop out.
     """
     finest = F.min(cadence_preference()).over(Window.partitionBy(*SERIES))["duration"]
-    kept = periods.withColumn("finest", finest).where("duration = finest and periodend is not null")
+    ranked = with_duration_rank(periods, ranking)
+    kept = ranked.withColumn("finest", finest).where("duration = finest and periodend is not null")
     in_order = Window.partitionBy(*SERIES, "duration").orderBy("periodend")
     start = F.lag("periodend").over(in_order)
     length = F.datediff("periodend", start)
@@ -44,8 +45,7 @@ def period_spans(feed: DataFrame, ranking: DataFrame | None = None) -> DataFrame
 
     ``ranking`` is a table of ``duration`` and ``duration_rank`` to use in place of the built-in order.
     """
-    candidates = feed.where(filled(*SERIES)) if ranking is None else finest_rows(feed, ranking)
-    return spans_of(latest_by_series(candidates, PERIOD, VERSION))
+    return spans_of(latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION), ranking)
 
 
 def each_day(first: Column | str = "span_start", last: Column | str = "span_end") -> Column:
@@ -115,7 +115,7 @@ def planned_row_counts(feed: DataFrame) -> DataFrame:
         )
     )
     has_days = filled("duration") & (F.col("first_day") <= F.col("last_day"))
-    series = cadences.groupBy(*SERIES).agg(
+    series = with_duration_rank(cadences).groupBy(*SERIES).agg(
         F.sum("feed_rows").alias("feed_rows"),
         F.min_by(F.when(has_days, F.struct("first_day", "last_day")), cadence_preference()).alias("covered"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.columns import filled
 from quartercast.functions.forecasts import MATCH_TOLERANCE, match_status
 from quartercast.functions.routines import rake
-from quartercast.operators.cadence import CADENCES, cadence_preference
+from quartercast.operators.cadence import CADENCES, cadence_preference, with_duration_rank
 from quartercast.operators.expansion import each_day
 from quartercast.operators.series_arrays import with_series_column
 from quartercast.operators.versions import VALUE_VERSION, latest_by_series
@@ -36,7 +36,7 @@ def cadence_segments(feed: DataFrame, cadences: Sequence[str] = CADENCES) -> Dat
         F.lead("value").over(in_cadence).alias("value"),
         F.datediff(next_end, "periodend").alias("days"),
     )
-    borders = latest_by_series(usable, PERIOD, VALUE_VERSION).withColumn("beginning", beginning)
+    borders = with_duration_rank(latest_by_series(usable, PERIOD, VALUE_VERSION)).withColumn("beginning", beginning)
 
     in_time = Window.partitionBy(*SERIES).orderBy("periodend")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
 from quartercast.operators.cadence import CADENCES
-from quartercast.operators.skew import AddColumns, WindowColumns, broadcast_if_small, per_group, with_window_columns
+from quartercast.operators.partitioning import by_series, in_date_runs
+from quartercast.operators.skew import WindowColumns, broadcast_if_small, split_hot_groups, with_window_columns
 from quartercast.operators.versions import VERSION, day_rows, latest_by_series
 from quartercast.schemas import DAY, PERIOD, SERIES, SERIES_DAY
 
@@ -35,22 +36,30 @@ def with_problems(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_periods(feed: DataFrame) -> DataFrame:
-    """Periods reported more than once. ``versions`` is 1 for plain repeats and higher for conflicts."""
+    """Periods reported more than once. ``versions`` is 1 for plain repeats and higher for conflicts.
 
-    def count_copies(rows: DataFrame, _: AddColumns) -> DataFrame:
-        versions = rows.groupBy(*PERIOD, "value", "cumulativevalue").agg(
-            F.count("*").alias("copies"), F.max("releaseddate").alias("last_released")
-        )
-        return versions.groupBy(*PERIOD).agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.max("last_released").alias("last_released"),
-        )
+    Most periods come once, and comparing neighbours drops those more cheaply than grouping does. Hot series
+    consist of repeats and are grouped at once, which shrinks them before they are shuffled.
+    """
+    ordinary, hot = split_hot_groups(feed.where(filled(*PERIOD)).select(*PERIOD, *VERSION), SERIES)
+    cadence, day = (*SERIES, "duration"), F.col("periodend")
+    in_order = Window.partitionBy(*cadence).orderBy(day)
+    has_copy = (F.lag(day).over(in_order) == day) | (F.lead(day).over(in_order) == day)
+    found = _count_copies(in_date_runs(by_series(ordinary), cadence).withColumn("has_copy", has_copy).where("has_copy"))
+    return found if hot is None else found.unionByName(_count_copies(hot).where(F.col("copies") > 1))
 
-    keyed = feed.where(filled(*PERIOD)).select(*PERIOD, *VERSION)
-    return per_group(keyed, PERIOD, count_copies).where(F.col("copies") > 1)
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    versions = rows.groupBy(*PERIOD, "value", "cumulativevalue").agg(
+        F.count("*").alias("copies"), F.max("releaseddate").alias("last_released")
+    )
+    return versions.groupBy(*PERIOD).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.max("last_released").alias("last_released"),
+    )
 
 
 def period_gaps(feed: DataFrame, ranking: DataFrame) -> DataFrame:

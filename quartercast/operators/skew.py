@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from quartercast.functions.columns import add_skipping_nulls, quoted
 from quartercast.sources.scratch import materialize
 
+# A group is hot if it has more rows than the setting. Without one, it is hot if it has more than an average
+# task gets, and enough for the extra steps to pay off.
 HOT_GROUP_SETTING = "spark.quartercast.hotGroupRows"
-HOT_GROUP_ROWS = 100_000
+MIN_HOT_GROUP_ROWS = 100_000
+
 MAX_LISTED_GROUPS = 10_000
 MAX_BROADCAST_ROWS = 10_000
 
@@ -153,12 +156,15 @@ def sliced_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
 
 
 def _hottest_groups(rows: DataFrame, keys: Sequence[str], most: int) -> list[int]:
-    """The key hashes of the ``most`` largest groups among those over the limit."""
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    """The key hashes of the hot groups, or of the ``most`` largest of them."""
+    configured = rows.sparkSession.conf.get(HOT_GROUP_SETTING, None)
+    limit = int(configured or MIN_HOT_GROUP_ROWS)
     fraction = min(1.0, _HITS_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row.group for row in largest.take(most)]
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group"))
+    sizes = sample.rollup("group").count().where(F.col("count") > limit * fraction)
+    largest = dict(sizes.orderBy(F.desc("count"), "group").take(most + 1))
+    mean_load = largest.pop(None, 0) / task_count(rows.sparkSession)
+    return [group for group, size in largest.items() if configured or size > mean_load]
 
 
 def _overall(grouped: DataFrame, wanted: WindowColumns) -> DataFrame:

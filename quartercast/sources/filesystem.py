@@ -5,7 +5,10 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark leaves in a folder that it has written or begun to write, as a glob pattern.
+_OUTPUT_NAMES = "{_SUCCESS,_temporary,part-*}"
 
 
 def resolve(spark: SparkSession, path: str):
@@ -80,6 +83,20 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Fal
         publish(spark, draft, path, replace=replace)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything but markers and hidden files in it."""
+    file_system, resolved = resolve(spark, path)
+    return file_system.isFile(resolved) or last_match(spark, f"{path}/[!_.]*") is not None
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces ``folder`` as a whole, provided that it is new or that Spark has written there."""
+    spark = rows.sparkSession
+    if holds_data(spark, folder) and not last_match(spark, f"{folder}/{_OUTPUT_NAMES}"):
+        raise FileExistsError(f"{folder} is not earlier output and will not be replaced")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def check_apart(spark: SparkSession, *paths: str | None) -> None:
     """Reject locations of which one holds another, since replacing the outer would destroy the inner."""
     folders = sorted(resolve(spark, path)[1].toString().rstrip("/") + "/" for path in paths if path)

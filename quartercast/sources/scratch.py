@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.sources.filesystem import resolve
+from quartercast.sources.filesystem import replacing, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +44,7 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return them as read from there."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -23,7 +23,7 @@ from quartercast.sources.filesystem import last_match, read_text, size_of, write
 REMOVED = "is_removed"
 
 MAX_CHANGE_FOLDERS = 8
-MAX_PRUNING_VALUES = 1_000
+MAX_PRUNING_VALUES = 200
 
 
 @dataclass(frozen=True)

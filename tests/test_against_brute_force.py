@@ -132,7 +132,8 @@ def test_release_lag(spark, tables):
 
 def test_active_series(spark, tables):
     sql = f"""
-    SELECT grain, date_trunc(grain, periodend)::DATE, count(*), count(DISTINCT (ticker, indexname)), count(DISTINCT ticker)
+    SELECT grain, date_trunc(grain, periodend)::DATE, count(*),
+           count(DISTINCT (ticker, indexname)), count(DISTINCT ticker)
     FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM (FROM day_feed UNION ALL FROM period_feed))
     WHERE {KEYED} AND periodend NOTNULL AND value NOTNULL GROUP BY ALL"""
     counts = grouped(tables, sql)
@@ -172,7 +173,9 @@ def k_means_cost(points: np.ndarray, clusters: int, random: np.random.Generator)
 
 
 def test_shape_clusters_are_as_tight_as_repeated_k_means(spark, tables):
-    shares = ", ".join(f"sum(value) FILTER (periodend - quarter_start < {day}) / sum(value)" for day in range(10, 90, 10))
+    shares = ", ".join(
+        f"sum(value) FILTER (periodend - quarter_start < {day}) / sum(value)" for day in range(10, 90, 10)
+    )
     sql = f"""
     SELECT ticker, indexname, {shares} FROM {shared_sql.kept_days()} GROUP BY ticker, indexname, quarter_start
     HAVING min(value) > 0 AND min(periodend) = quarter_start AND max(periodend) = max(quarter_end)"""

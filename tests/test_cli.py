@@ -80,7 +80,8 @@ def test_a_watched_folder_is_ingested_file_by_file(spark, run, tmp_path):
         (tmp_path / "inbox" / name).write_text(text)
         assert run("watch --input @inbox --output @intake") == 0
     stored = read_ingested(spark, str(tmp_path / "intake" / INGESTED))
-    assert_same_rows(stored.accepted.select("line_no", "ticker", "value"), [(2, "A", 1.0), (2, "B", 2.0), (3, "C", 3.0)])
+    expected = [(2, "A", 1.0), (2, "B", 2.0), (3, "C", 3.0)]
+    assert_same_rows(stored.accepted.select("line_no", "ticker", "value"), expected)
     assert_same_rows(stored.quarantine.select("line_no", "reason"), [(3, "broken_quoting")])
 
 

@@ -74,7 +74,11 @@ def test_a_missing_period_lengthens_the_next_span(spark):
 
 
 def test_null_figures(spark):
-    rows = [period("Week", "2024-01-01", 7.0, 7.0), period("Week", "2024-01-03", None), period("Week", "2024-01-05", 4.0)]
+    rows = [
+        period("Week", "2024-01-01", 7.0, 7.0),
+        period("Week", "2024-01-03", None),
+        period("Week", "2024-01-05", 4.0),
+    ]
     assert converted(spark, rows) == {
         date(2024, 1, 1): (None, None),
         date(2024, 1, 2): (None, None),

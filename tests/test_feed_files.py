@@ -49,6 +49,15 @@ def test_a_single_file_never_takes_the_place_of_a_folder(spark, tmp_path):
     assert (tmp_path / "out.csv" / "kept").exists()
 
 
+@pytest.mark.parametrize("output", ["papers", "papers/notes.parquet"])
+def test_only_earlier_output_is_replaced(spark, tmp_path, output):
+    (tmp_path / "papers").mkdir()
+    (tmp_path / "papers" / "notes.parquet").write_text("kept")
+    with pytest.raises(FileExistsError, match="not earlier output"):
+        write_feed(frame(spark, FIRST_QUARTER), str(tmp_path / output))
+    assert (tmp_path / "papers" / "notes.parquet").read_text() == "kept"
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_senders_file_is_typed_by_its_header_and_bad_fields_become_null(spark, tmp_path, multiline):
     lines = [
@@ -70,7 +79,7 @@ def test_a_senders_file_is_typed_by_its_header_and_bad_fields_become_null(spark,
 
 def test_deliveries_are_read_under_their_own_headers(spark, tmp_path):
     for path, text in {
-        "desk a+b/week 1.csv": "﻿TICKER,Value\nA,1\n\nB,2\n",
+        "desk a+b/week 1.csv": "\N{BYTE ORDER MARK}TICKER,Value\nA,1\n\nB,2\n",
         "other/2.csv": 'value,ticker\r\n3,"C, Inc"\r\n"open\r\n',
         "other/3.csv": "ticker\n",
     }.items():

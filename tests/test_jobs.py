@@ -41,7 +41,8 @@ def test_the_two_jobs_hand_over_in_the_senders_layout(spark, tmp_path, source):
     assert "1.0,A,I,Day,2024-01-01,101.0," in rows
 
     output = quarterly.run_quarterly(spark, str(tmp_path / "days.csv"), str(tmp_path / "report.csv"))
-    assert output.report.dtypes[-3:] == [("RELEASEDDATE", "timestamp"), ("YOYCHANGE", "double"), ("INDEXHEALTH", "string")]
+    optional = [("RELEASEDDATE", "timestamp"), ("YOYCHANGE", "double"), ("INDEXHEALTH", "string")]
+    assert output.report.dtypes[-3:] == optional
     header, row = (tmp_path / "report.csv").read_text().splitlines()
     assert header.startswith("TICKER,DURATION,PERIODEND,INDEXNAME,FORECAST_VALUE,ORIGINAL_VALUE,")
     assert row.startswith("A,Est. Quarter,2024-03-31,I,129.98360655737") and row.endswith(",QTD Forecast,0.0832,,,")
@@ -94,6 +95,15 @@ def test_half_written_days_are_never_reported_on(spark, tmp_path, source):
     assert stages.run_stages(spark, *locations).first().ORIGINAL_VALUE == 120
 
 
+def test_finished_days_that_lost_a_file_are_converted_again(spark, tmp_path, source):
+    locations = (source, str(tmp_path / "days"), str(tmp_path / "report"))
+    stages.run_stages(spark, *locations, stage="daily")
+    max((tmp_path / "days").glob("part-*"), key=lambda part: part.stat().st_size).unlink()
+    with pytest.raises(stages.UnfinishedStageError):
+        stages.run_stages(spark, *locations, stage="quarterly")
+    assert stages.run_stages(spark, *locations).first().ORIGINAL_VALUE == 120
+
+
 def test_validation_divides_the_feed_and_counts_each_rule(spark, tmp_path):
     bad = [period("week", None, None, ticker=""), FIRST_QUARTER[0]]
     feed = frame(spark, FIRST_QUARTER + bad)
@@ -143,6 +153,13 @@ def test_backfill_empties_a_quarter_that_lost_its_days(spark, tmp_path):
     assert table.isEmpty()
 
 
+def test_backfill_leaves_a_table_that_it_cannot_vouch_for_alone(spark, tmp_path):
+    (tmp_path / "quarter_start=2023-01-01").mkdir()
+    with pytest.raises(FileExistsError, match="no finished day table"):
+        backfill.backfill_quarter(frame(spark, FIRST_QUARTER), frame(spark, []), str(tmp_path), date(2024, 1, 1))
+    assert [path.name for path in tmp_path.iterdir()] == ["quarter_start=2023-01-01"]
+
+
 def test_day_refresh_survives_a_stop_and_writes_only_the_touched_series(spark, tmp_path):
     feed = frame(spark, FIRST_QUARTER + OTHER_SERIES)
     updates = frame(spark, [period("Week", end, 14.0, 5.0) for end in ("2024-03-25", "2024-04-01", "2024-04-08")])
@@ -173,10 +190,8 @@ def test_report_refresh_survives_a_stop_and_shows_how_forecasts_moved(spark, tmp
 def test_feed_upsert_survives_a_stop_and_ignores_outdated_versions(spark, tmp_path):
     old, new = {"releaseddate": datetime(2024, 1, 1)}, {"releaseddate": datetime(2024, 2, 1)}
     feed = frame(spark, [period("Week", "2024-01-01", 1.0, **old), period("Week", "2024-01-08", 2.0, **new)])
-    updates = frame(
-        spark,
-        [period("Week", "2024-01-01", None, **new), period("Week", "2024-01-08", 9.0, **old), period("Week", "2024-01-15")],
-    )
+    restated = [period("Week", "2024-01-01", None, **new), period("Week", "2024-01-08", 9.0, **old)]
+    updates = frame(spark, [*restated, period("Week", "2024-01-15")])
     with stop_at_commit(2):
         upsert.upsert_feed(feed, updates, str(tmp_path))
     assert_same_rows(Store(spark, str(tmp_path)).read(upsert.STORED_FEED).select(*PERIOD), feed.select(*PERIOD))

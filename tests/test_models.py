@@ -121,10 +121,8 @@ def test_remaining_days_follow_the_weekly_pattern_and_ignore_later_days(spark):
         *days("2024-01-01", "2024-06-30", ticker="Gone"),
     ]
     predicted = remaining_days.predict_remaining_days(frame(spark, rows), date(2024, 9, 1)).collect()
-    expected = {
-        (row["ticker"], row["periodend"]): row["value"]
-        for row in days("2024-09-02", "2024-09-30", weekends_double) + days("2024-09-02", "2024-09-30", 0.0, ticker="New")
-    }
+    rest = days("2024-09-02", "2024-09-30", weekends_double) + days("2024-09-02", "2024-09-30", 0.0, ticker="New")
+    expected = {(row["ticker"], row["periodend"]): row["value"] for row in rest}
     assert {(row.ticker, row.periodend): row.predicted_value for row in predicted} == pytest.approx(expected, rel=0.02)
 
 

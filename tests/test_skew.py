@@ -41,6 +41,13 @@ def test_no_group_is_hot_in_a_small_table(rows):
     assert skew.split_hot_groups(rows, ["key"]) == (rows, None)
 
 
+def test_by_default_a_group_is_hot_only_if_it_outweighs_an_average_task(spark):
+    number = F.col("id")
+    key = F.when(number < 1_000_000, -1).when(number < 1_200_000, -2).otherwise(number)
+    _, hot = skew.split_hot_groups(spark.range(3_000_000).select(key.alias("key")), ["key"])
+    assert_same_rows(hot.groupBy("key").count(), [(-1, 1_000_000)])
+
+
 @pytest.mark.parametrize("listed_groups", [10, 1])
 def test_hot_groups_get_the_same_columns(rows, wanted, small_hot_limit, monkeypatch, listed_groups):
     monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed_groups)
