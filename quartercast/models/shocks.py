@@ -2,9 +2,10 @@
 
 The eight weeks before the third month are each reduced to their median day, which removes weekday patterns
 and single bad days, and divided by that week's usual height in the series' earlier quarters. A week far from
-the normal level is a shock. If the last three weeks or more all are, in one direction, the level has shifted
-and the rest of the quarter is forecast from them. Otherwise it is forecast from the calm weeks. Days that have
-already happened always count as they were. Nothing after the snapshot is used.
+the normal level, also by the standard of the series' own past, is a shock. If the last three weeks or more all
+are, in one direction, the level has shifted and the rest of the quarter is forecast from them. Otherwise it is
+forecast from the calm weeks. Days that have already happened always count as they were. Nothing after the
+snapshot is used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,9 @@ WEEKS = 8
 LASTING_WEEKS = 3
 SHOCK_SIZE = 0.2
 
+# A shock must also be this many times the median deviation of the series' weeks in earlier quarters.
+USUAL_DEVIATIONS = 5
+
 
 def _weekly_levels(feed: DataFrame) -> DataFrame:
     """Per series and quarter: its snapshot, the sums around it, and ``weeks``, the latest week first."""
@@ -38,7 +42,7 @@ def _weekly_levels(feed: DataFrame) -> DataFrame:
 
 
 def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) -> DataFrame:
-    """One forecast per series and quarter. A week is a shock if it is off by more than ``shock_size``.
+    """One forecast per series and quarter. No week is a shock unless it is off by the fraction ``shock_size``.
 
     ``passing_shock_weeks`` counts the discounted weeks, and ``level_shift`` is the lasting change as a
     fraction of the level before it, null if there is none.
@@ -51,7 +55,11 @@ def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) ->
         return weeks[week] / F.when(usual > 0, usual).otherwise(1.0)
 
     def direction(week: Column) -> Column:
-        return F.when(F.abs(week - normal) > shock_size * F.abs(normal), F.signum(week - normal)).otherwise(0.0)
+        return F.when(F.abs(week - normal) > F.col("threshold"), F.signum(week - normal)).otherwise(0.0)
+
+    deviation = array_median(F.transform(weeks, lambda week: F.abs(F.try_divide(week, normal) - 1)))
+    usual_deviation = array_median(F.collect_list(deviation).over(earlier))
+    threshold = F.greatest(F.lit(shock_size), USUAL_DEVIATIONS * usual_deviation) * F.abs(normal)
 
     like_latest = F.transform(weeks, lambda week: direction(week) * direction(weeks[0]) > 0)
     streak = F.array_position(F.array_append(like_latest, False), False).cast("int") - 1
@@ -69,6 +77,7 @@ def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) ->
         .withColumn("typical_week", array_median(weeks))
         .withColumn("weeks", F.array(*map(adjusted, range(WEEKS))))
         .withColumn("normal", array_median(F.slice(weeks, LASTING_WEEKS + 1, WEEKS)))
+        .withColumn("threshold", threshold)
         .withColumn("shifted_weeks", F.when(streak >= LASTING_WEEKS, streak).otherwise(0))
         .withColumn("level", array_median(F.when(has_shifted, F.slice(weeks, 1, shifted_weeks)).otherwise(calm)))
         .select(

@@ -22,7 +22,7 @@ from quartercast.operators.progress import (
     with_quarter_to_date,
 )
 from quartercast.operators.skew import AddColumns, per_group
-from quartercast.operators.versions import VALUE_VERSION, day_rows, latest_by_series, latest_days
+from quartercast.operators.versions import VALUE_VERSION, day_rows, is_last_of_date, latest_by_series, latest_days
 from quartercast.schemas import SERIES, SERIES_DAY, SERIES_QUARTER
 
 FISCAL_DURATION = "Custom Quarter"
@@ -72,13 +72,11 @@ def as_released_forecast(feed: DataFrame) -> DataFrame:
     """The mid-quarter run rate from what had been published by then, beside the one from today's versions."""
     cutoff = dates.midnight_utc(dates.mid_quarter(dates.quarter_start("periodend")))
     releases = day_rows(feed, "value").withColumn("was_known", F.col("releaseddate") < cutoff)
-    days = (
-        latest_by_series(releases, (*SERIES_DAY, "was_known"), VALUE_VERSION)
-        .groupBy(*SERIES_DAY)
-        .agg(
-            F.max(F.when(F.col("was_known"), F.col("value"))).alias("known"),
-            F.max(F.struct(*VALUE_VERSION))["value"].alias("final"),
-        )
+    days = latest_by_series(releases, (*SERIES_DAY, "was_known"), VALUE_VERSION).withColumns(
+        {
+            "known": F.when(F.col("was_known"), F.col("value")),
+            "final": F.when(is_last_of_date(SERIES, VALUE_VERSION), F.col("value")),
+        }
     )
     is_early = ~dates.in_third_month("periodend")
     known, final = F.when(is_early, F.col("known")), F.when(is_early, F.col("final"))
@@ -111,9 +109,11 @@ def fiscal_quarter_forecast(feed: DataFrame, period_feed: DataFrame, weight: flo
 
     def fiscal_progress(rows: DataFrame, add_columns: AddColumns) -> DataFrame:
         day, passed = F.col("periodend"), F.col("passed")
+        next_day = F.date_add(day, 1)
+        borders_passed = F.array_position(F.sort_array(F.array_append("borders", next_day)), next_day) - 1
         in_quarters = (
             rows.where((day >= F.element_at("borders", 1)) & (day < F.element_at("borders", -1)))
-            .withColumn("passed", F.size(F.filter("borders", lambda border: border <= day)))
+            .withColumn("passed", borders_passed.cast("int"))
             .select(
                 *days.columns,
                 F.get("borders", passed - 1).alias("quarter_start"),

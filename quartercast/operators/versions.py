@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
@@ -44,10 +44,15 @@ def latest_by_series(rows: DataFrame, keys: Sequence[str], version: Sequence[str
 
 def last_of_each_date(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` per key and periodend, of rows that are partitioned by series."""
+    marked = in_date_runs(rows, keys).withColumn("_is_last", is_last_of_date(keys, version))
+    return marked.where("_is_last").drop("_is_last")
+
+
+def is_last_of_date(keys: Sequence[str], version: Sequence[str]) -> Column:
+    """True for one row per key and periodend, even a null one: that with the greatest ``version``."""
     in_order = Window.partitionBy(*keys).orderBy("periodend", *version)
-    next_date = F.lead("periodend").over(in_order)
-    is_last = F.lead(F.lit(True)).over(in_order).isNull() | ~next_date.eqNullSafe(F.col("periodend"))
-    return in_date_runs(rows, keys).withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+    has_next = F.lead(F.lit(True), default=False).over(in_order)
+    return ~(has_next & F.lead("periodend").over(in_order).eqNullSafe(F.col("periodend")))
 
 
 def day_rows(feed: DataFrame, *figures: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date
 
 import numpy as np
@@ -147,6 +148,17 @@ def test_a_passing_shock_is_discounted_and_a_lasting_shift_carried_forward(spark
     )
 
 
+def test_swings_that_a_series_always_has_are_no_shocks(spark):
+    def erratic(day: date) -> float:
+        return 100 * random.Random(day.toordinal() // 7).uniform(0.7, 1.3)
+
+    steady_before = days("2022-01-01", "2023-12-31", 100.0) + days("2024-01-01", "2024-03-31", erratic)
+    rows = steady_before + days("2022-01-01", "2024-03-31", erratic, ticker="Erratic")
+    latest = shocks.shock_adjusted_forecast(frame(spark, rows), shock_size=0.1).where("quarter_start = '2024-01-01'")
+    has_shock = F.expr("passing_shock_weeks > 0 or level_shift is not null")
+    assert_same_rows(latest.select("ticker", has_shock), [("A", True), ("Erratic", False)])
+
+
 def test_shock_adjusted_forecasts_beat_the_run_rate(spark, large_tables, outcomes):
     forecasts = learned.shock_adjusted_forecast(spark, large_tables).toPandas()
     scored = forecasts.merge(outcomes, on=["ticker", "indexname", "quarter_start"])
