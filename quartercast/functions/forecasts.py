@@ -1,4 +1,4 @@
-"""The formulas that turn a quarter-to-date value into an estimate of the quarter's total, and judge it."""
+"""The formulas that turn a quarter-to-date value into an estimate of the quarter's total, and score it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

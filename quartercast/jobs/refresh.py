@@ -4,6 +4,9 @@ Only the series that an update touches are read and recomputed. Inputs and resul
 so after a stop a rerun simply does the same work again, and applying updates twice changes nothing.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.expansion import changed_days, spans_of, spread_evenly
 from quartercast.operators.partitioning import by_series
 from quartercast.operators.progress import History, quarter_progress, with_forecasts
-from quartercast.operators.versions import VALUE_VERSION, VERSION, day_rows, newer_versions
+from quartercast.operators.versions import VALUE_VERSION, VERSION, day_rows, merge_versions
 from quartercast.schemas import DATE, DOUBLE, PERIOD, SERIES, SERIES_DAY, SERIES_QUARTER, feed_fields, schema_of
 from quartercast.sources.scratch import cached
 from quartercast.sources.store import REMOVED, Store, Table
@@ -38,6 +41,15 @@ REPORT = Table(
 )
 
 
+@contextmanager
+def _merged_series(store: Store, table: Table, arrivals: DataFrame, version: Sequence[str]) -> Iterator[DataFrame]:
+    """Store the arrivals that are news, and lend out the ``merge_versions`` of the series that they touch."""
+    known = store.lookup(table, arrivals.select(*SERIES))
+    with cached(merge_versions(known, arrivals, table.key, version)) as merged:
+        store.upsert(table, merged.where("is_latest and not is_known"))
+        yield merged
+
+
 def apply_periods(store: Store, arrivals: DataFrame) -> None:
     """Take periods into the store and write just the days that they add, change or remove."""
     arrivals = arrivals.where(filled(*SERIES))
@@ -45,9 +57,8 @@ def apply_periods(store: Store, arrivals: DataFrame) -> None:
         periods = merge_latest(store, PERIODS, arrivals, VERSION)
         store.upsert(DERIVED_DAYS, spread_evenly(spans_of(by_series(periods))))
         return
-    with cached(store.lookup(PERIODS, arrivals.select(*SERIES))) as known:
-        newer = store.upsert(PERIODS, newer_versions(arrivals, known, PERIOD, VERSION))
-        store.upsert(DERIVED_DAYS, changed_days(known, newer).withColumnRenamed("is_gone", REMOVED))
+    with _merged_series(store, PERIODS, arrivals, VERSION) as merged:
+        store.upsert(DERIVED_DAYS, changed_days(merged).withColumnRenamed("is_gone", REMOVED))
 
 
 def refresh_day_table(feed: DataFrame, updates: DataFrame, location: str) -> DataFrame:
@@ -61,19 +72,22 @@ def refresh_day_table(feed: DataFrame, updates: DataFrame, location: str) -> Dat
 
 def apply_days(store: Store, arrivals: DataFrame, weight: float = DEFAULT_WEIGHT) -> None:
     """Take days into the store and report their series anew: new days move the curve, and so old quarters."""
-    is_first = not store.has(REPORT)
-    newer = merge_latest(store, REPORTED_DAYS, day_rows(arrivals, "value"), VALUE_VERSION)
-    touched = newer.select(*SERIES)
-    days = newer if is_first else store.lookup(REPORTED_DAYS, touched)
+    arrivals = day_rows(arrivals, "value")
+    if not store.has(REPORT):
+        report = _report_of(merge_latest(store, REPORTED_DAYS, arrivals, VALUE_VERSION), weight)
+        store.upsert(REPORT, report.withColumn("previous_forecast_value", F.col("forecast_value")))
+        return
+    first_forecasts = store.lookup(REPORT, arrivals.select(*SERIES)).select(*SERIES_QUARTER, "previous_forecast_value")
+    with _merged_series(store, REPORTED_DAYS, arrivals, VALUE_VERSION) as merged:
+        report = _report_of(merged.where("is_latest"), weight)
+        store.upsert(REPORT, report.join(first_forecasts, list(SERIES_QUARTER), "left"))
+
+
+def _report_of(days: DataFrame, weight: float) -> DataFrame:
     snapshots = quarter_progress(days, History.ALL, unique_days=True).where("is_snapshot")
-    report = with_forecasts(snapshots, weight).withColumnsRenamed(
+    return with_forecasts(snapshots, weight).withColumnsRenamed(
         {"periodend": "as_of_date", "hybrid_forecast": "forecast_value", "quarter_total": "original_value"}
     )
-    if is_first:
-        store.upsert(REPORT, report.withColumn("previous_forecast_value", F.col("forecast_value")))
-    else:
-        first_forecasts = store.lookup(REPORT, touched).select(*SERIES_QUARTER, "previous_forecast_value")
-        store.upsert(REPORT, report.join(first_forecasts, list(SERIES_QUARTER), "left"))
 
 
 def refresh_report(feed: DataFrame, updates: DataFrame, location: str, weight: float = DEFAULT_WEIGHT) -> DataFrame:

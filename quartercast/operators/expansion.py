@@ -81,13 +81,12 @@ def expand_to_days(feed: DataFrame, ranking: DataFrame | None = None) -> DataFra
     return spread_evenly(period_spans(feed, ranking))
 
 
-def changed_days(known: DataFrame, newer: DataFrame) -> DataFrame:
-    """The days that ``newer`` periods add or alter among the ``known`` ones, and those that are ``is_gone``.
+def changed_days(merged: DataFrame) -> DataFrame:
+    """The days that arriving periods add or alter, and those that are ``is_gone``, given their ``merge_versions``.
 
     Spans are compared before any day is generated, so one more week yields seven rows, not a whole history.
     """
-    before = spans_of(by_series(known))
-    after = spans_of(last_of_each_date(by_series(known.unionByName(newer)), (*SERIES, "duration"), VERSION))
+    before, after = spans_of(merged.where("is_known")), spans_of(merged.where("is_latest"))
     differing = (
         before.withColumn("change", F.lit(-1))
         .unionByName(after.withColumn("change", F.lit(1)))

@@ -39,7 +39,23 @@ def latest_by_series(rows: DataFrame, keys: Sequence[str], version: Sequence[str
     """
     ordinary, hot = split_hot_groups(rows.select(*keys, *version), SERIES)
     bounded = ordinary if hot is None else ordinary.unionByName(latest_versions(hot, keys, version))
-    return last_of_each_date(by_series(bounded), [name for name in keys if name != "periodend"], version)
+    return last_of_each_date(by_series(bounded), _undated(keys), version)
+
+
+def merge_versions(known: DataFrame, arrivals: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The ``known`` rows, one per key, together with the latest ``arrivals``, partitioned by series.
+
+    The rows with ``is_known`` are the state before the arrivals, and those with ``is_latest`` the state after.
+    So both, and the difference between them, come from one shuffle. A replay loses against the known row.
+    """
+    old = known.select(*keys, *version).withColumn("is_known", F.lit(True))
+    new = latest_versions(arrivals, keys, version).withColumn("is_known", F.lit(False))
+    both = in_date_runs(by_series(old.unionByName(new)), _undated(keys))
+    return both.withColumn("is_latest", is_last_of_date(_undated(keys), (*version, "is_known")))
+
+
+def _undated(keys: Sequence[str]) -> list[str]:
+    return [name for name in keys if name != "periodend"]
 
 
 def last_of_each_date(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -36,7 +36,7 @@ def sample_tables():
 
 @pytest.fixture(scope="session")
 def large_tables():
-    """Enough series to judge the learned models."""
+    """Enough series to score the learned models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

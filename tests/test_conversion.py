@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quartercast.operators.cadence import finest_cadence
 from quartercast.operators.expansion import changed_days, expand_to_days, period_spans, planned_row_counts
 from quartercast.operators.layout import FeedSchemaError, as_feed_rows, chart_points, standard_feed, with_day_rows
+from quartercast.operators.versions import VERSION, merge_versions
 from quartercast.schemas import FEED, INT, PERIOD, STRING, TIMESTAMP, schema_of
 from tests.support import FIRST_QUARTER, assert_same_rows, frame, period
 
@@ -90,8 +91,7 @@ def test_null_figures(spark):
 def test_a_late_period_changes_only_the_days_of_the_span_it_splits(spark):
     known = frame(spark, [row for row in FIRST_QUARTER if row["periodend"] != date(2024, 3, 1)])
     late = frame(spark, [period("Month", "2024-03-01", 58.0, 189.0)])
-    columns = [*PERIOD, "releaseddate", "value", "cumulativevalue"]
-    changes = changed_days(known.select(columns), late.select(columns)).collect()
+    changes = changed_days(merge_versions(known, late, PERIOD, VERSION)).collect()
     assert (min(day.periodend for day in changes), len(changes)) == (date(2024, 2, 1), 60)
     assert not any(day.is_gone for day in changes)
 
