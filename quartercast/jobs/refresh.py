@@ -46,7 +46,8 @@ def _merged_series(store: Store, table: Table, arrivals: DataFrame, version: Seq
     """Store the arrivals that are news, and lend out the ``merge_versions`` of the series that they touch."""
     known = store.lookup(table, arrivals.select(*SERIES))
     with cached(merge_versions(known, arrivals, table.key, version)) as merged:
-        store.upsert(table, merged.where("is_latest and not is_known"))
+        # Cached partitions are never merged, so without the hint a small update would be written as many files.
+        store.upsert(table, merged.where("is_latest and not is_known").hint("rebalance"))
         yield merged
 
 
@@ -55,10 +56,10 @@ def apply_periods(store: Store, arrivals: DataFrame) -> None:
     arrivals = arrivals.where(filled(*SERIES))
     if not store.has(PERIODS):
         periods = merge_latest(store, PERIODS, arrivals, VERSION)
-        store.upsert(DERIVED_DAYS, spread_evenly(spans_of(by_series(periods))))
+        store.upsert(DERIVED_DAYS, spread_evenly(spans_of(by_series(periods, fans_out=True))))
         return
     with _merged_series(store, PERIODS, arrivals, VERSION) as merged:
-        store.upsert(DERIVED_DAYS, changed_days(merged).withColumnRenamed("is_gone", REMOVED))
+        store.upsert(DERIVED_DAYS, changed_days(merged).withColumnRenamed("is_gone", REMOVED).hint("rebalance"))
 
 
 def refresh_day_table(feed: DataFrame, updates: DataFrame, location: str) -> DataFrame:

@@ -45,7 +45,7 @@ def period_spans(feed: DataFrame, ranking: DataFrame | None = None) -> DataFrame
 
     ``ranking`` is a table of ``duration`` and ``duration_rank`` to use in place of the built-in order.
     """
-    return spans_of(latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION), ranking)
+    return spans_of(latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION, fans_out=True), ranking)
 
 
 def each_day(first: Column | str = "span_start", last: Column | str = "span_end") -> Column:

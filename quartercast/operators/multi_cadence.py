@@ -36,7 +36,8 @@ def cadence_segments(feed: DataFrame, cadences: Sequence[str] = CADENCES) -> Dat
         F.lead("value").over(in_cadence).alias("value"),
         F.datediff(next_end, "periodend").alias("days"),
     )
-    borders = with_duration_rank(latest_by_series(usable, PERIOD, VALUE_VERSION)).withColumn("beginning", beginning)
+    periods = latest_by_series(usable, PERIOD, VALUE_VERSION, fans_out=True)
+    borders = with_duration_rank(periods).withColumn("beginning", beginning)
 
     in_time = Window.partitionBy(*SERIES).orderBy("periodend")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)

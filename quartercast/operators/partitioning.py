@@ -12,9 +12,12 @@ from quartercast.schemas import SERIES
 _DAY_BITS = 22
 
 
-def by_series(rows: DataFrame) -> DataFrame:
-    """Partition rows by series. The count is fixed because adaptive coalescing can't foresee a fan-out to days."""
-    return rows.repartition(task_count(rows.sparkSession), *SERIES)
+def by_series(rows: DataFrame, *, fans_out: bool = False) -> DataFrame:
+    """Partition rows by series.
+
+    Adaptive execution merges small partitions. Pass ``fans_out`` to prevent that where the rows will become days.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *SERIES) if fans_out else rows.repartition(*SERIES)
 
 
 def in_date_runs(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quartercast.functions import dates
 from quartercast.functions.columns import filled
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, blend, run_rate, seasonal
-from quartercast.operators.partitioning import in_date_runs
+from quartercast.operators.partitioning import by_series, in_date_runs
 from quartercast.operators.skew import AddColumns, WindowColumns, per_group, plain_window
 from quartercast.operators.versions import day_rows
 from quartercast.schemas import DAY, SERIES, SERIES_DAY, SERIES_QUARTER
@@ -116,7 +116,7 @@ def quarter_progress(
         return with_curve(with_quarter_to_date(with_calendar_quarter(rows), order, add_columns), history)
 
     if unique_days:
-        return compute(days.repartition(*SERIES), plain_window)
+        return compute(by_series(days), plain_window)
     return per_group(days, SERIES, lambda rows, add_columns: compute(in_date_runs(rows), add_columns))
 
 

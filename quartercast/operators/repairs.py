@@ -59,7 +59,7 @@ def calendar_aligned_days(feed: DataFrame) -> DataFrame:
     """The daily conversion with 'last_day' series moved a day later, so that a quarter's days lie within it."""
     series = Window.partitionBy(*SERIES)
     is_early = _last_day_ends().over(series) > _day_after_ends().over(series)
-    periods = latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION)
+    periods = latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION, fans_out=True)
     return spread_evenly(spans_of(periods.withColumn("periodend", F.date_add("periodend", is_early.cast("int")))))
 
 

@@ -31,7 +31,9 @@ def newer_versions(
     return compared.where(F.isnull("_known") | (F.struct(*version) > F.col("_known"))).drop("_known")
 
 
-def latest_by_series(rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def latest_by_series(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str] = (), *, fans_out: bool = False
+) -> DataFrame:
     """``latest_versions`` for keys that include series and periodend, with the result partitioned by series.
 
     Once the copies are gone the calendar bounds the size of a series, so windows and aggregates per series
@@ -39,7 +41,7 @@ def latest_by_series(rows: DataFrame, keys: Sequence[str], version: Sequence[str
     """
     ordinary, hot = split_hot_groups(rows.select(*keys, *version), SERIES)
     bounded = ordinary if hot is None else ordinary.unionByName(latest_versions(hot, keys, version))
-    return last_of_each_date(by_series(bounded), _undated(keys), version)
+    return last_of_each_date(by_series(bounded, fans_out=fans_out), _undated(keys), version)
 
 
 def merge_versions(known: DataFrame, arrivals: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
