@@ -40,6 +40,12 @@ def _reading(options: argparse.Namespace) -> Reading:
     return Reading(schema=options.schema and StructType.fromDDL(options.schema), multiline=options.multiline)
 
 
+def _ranking(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    if not options.ranking:
+        return None
+    return read_feed(spark, options.ranking).selectExpr("duration", "int(duration_rank) as duration_rank")
+
+
 def _run_stream(writer: DataStreamWriter, options: argparse.Namespace) -> None:
     if options.every:
         keep_running(writer, options.every)
@@ -48,14 +54,22 @@ def _run_stream(writer: DataStreamWriter, options: argparse.Namespace) -> None:
 
 
 def _show_dry_run(spark: SparkSession, options: argparse.Namespace) -> None:
-    counts = daily.dry_run(spark, options.input, **_reading(options))
+    counts = daily.dry_run(spark, options.input, ranking=_ranking(spark, options), **_reading(options))
     totals = counts.rollup("ticker").sum().toDF(*counts.columns).fillna({"ticker": "(all)"})
     totals.orderBy("feed_rows", "ticker", ascending=[False, True]).show(_SHOWN_ROWS, truncate=False)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert a feed of mixed cadences into day rows that keep every period's total."""
-    daily.run_daily(spark, options.input, options.output, chart_output=options.chart_output, **_reading(options))
+    check_apart(spark, options.ranking, options.output, options.chart_output)
+    daily.run_daily(
+        spark,
+        options.input,
+        options.output,
+        chart_output=options.chart_output,
+        ranking=_ranking(spark, options),
+        **_reading(options),
+    )
 
 
 def _quarterly(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -170,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     to_days = command(_daily, "the period feed", "where to write the day rows")
     to_days.add_argument("--chart-output", help="where to write the cumulative line of every series")
+    to_days.add_argument("--ranking", help="a table of duration and duration_rank to replace the built-in order")
 
     to_report = command(_quarterly, "the day-level feed", "where to write the report")
     to_report.add_argument("--full-output", help="where to write the forecasts of every day")
@@ -177,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     both = command(_run, "the period feed", "where to write the report")
     both.add_argument("--days", required=True, help="folder in which the stages hand over the day rows")
     both.add_argument("--stage", choices=stages.STAGES, default="both")
+    both.set_defaults(ranking=None)
 
     validating = command(_validate, "the feed", "folder for the accepted and the quarantined rows")
     command(_ingest, "folder of delivered files", "folder for the typed records and the quarantined lines")
@@ -227,7 +243,8 @@ def _parser() -> argparse.ArgumentParser:
             "--single-line",
             dest="multiline",
             action="store_false",
-            help="no CSV field holds a line break, so many tasks can share one large file",
+            default=None,
+            help="no CSV field holds a line break; spares a scan of large files",
         )
     return parser
 

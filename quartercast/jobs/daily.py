@@ -20,20 +20,27 @@ class DailyOutput:
 
 
 def run_daily(
-    spark: SparkSession, source: str, output: str, *, chart_output: str | None = None, **reading: Unpack[Reading]
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    chart_output: str | None = None,
+    ranking: DataFrame | None = None,
+    **reading: Unpack[Reading],
 ) -> DailyOutput:
     """Convert the feed at ``source`` and write its day rows to ``output``, replacing earlier ones.
 
     With ``chart_output``, the cumulative line of every series is written there too, ready to draw.
+    ``ranking`` is a table of ``duration`` and ``duration_rank`` to use in place of the built-in order.
     """
     check_apart(spark, source, output, chart_output)
-    return publish_days(read_feed(spark, source, **reading), output, chart_output=chart_output)
+    return publish_days(read_feed(spark, source, **reading), output, chart_output=chart_output, ranking=ranking)
 
 
 def publish_days(
     feed: DataFrame, output: str, *, chart_output: str | None = None, ranking: DataFrame | None = None
 ) -> DailyOutput:
-    """``run_daily`` for a feed that is already a DataFrame, optionally under the user's ``ranking`` of cadences."""
+    """``run_daily`` for a feed that is already a DataFrame."""
     standard = standard_feed(feed)
     days = expand_to_days(standard, ranking)
     written = write_feed(as_feed_rows(days, feed.schema), output)
@@ -44,6 +51,8 @@ def publish_days(
     return DailyOutput(written, write_feed(points, chart_output))
 
 
-def dry_run(spark: SparkSession, source: str, **reading: Unpack[Reading]) -> DataFrame:
+def dry_run(
+    spark: SparkSession, source: str, *, ranking: DataFrame | None = None, **reading: Unpack[Reading]
+) -> DataFrame:
     """Check the feed's columns and tell, per ticker, what both jobs would read and write. Writes nothing."""
-    return planned_row_counts(standard_feed(read_feed(spark, source, **reading)))
+    return planned_row_counts(standard_feed(read_feed(spark, source, **reading)), ranking)

@@ -55,7 +55,7 @@ def run_stages(
             marker = {"input": signature, "days": files_signature(spark, days_output)}
             write_text(spark, f"{days_output}/{FINISHED_MARKER}", json.dumps(marker))
 
-    days = read_feed(spark, days_output)
+    days = read_feed(spark, days_output, multiline=True)
     return days if stage == "daily" else publish_report(days, report_output, weight=weight, unique_days=True).report
 
 

@@ -45,7 +45,7 @@ def lines_with_headers(files: DataFrame, lines: DataFrame, **per_file: Column) -
         .when(text == F.col("header_line"), "repeated_header")
         .when(~csv_text.is_well_quoted(text), "broken_quoting")
     )
-    return lines.join(blocks, ["file_id", "block"], "left").withColumn("reason", reason)
+    return lines.join(blocks.hint("shuffle_hash"), ["file_id", "block"], "left").withColumn("reason", reason)
 
 
 def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:

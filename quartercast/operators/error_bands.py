@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.forecasts import DEFAULT_WEIGHT
 from quartercast.operators.progress import History, snapshots
-from quartercast.operators.skew import WindowColumns, with_window_columns
+from quartercast.operators.skew import WindowColumns, join_lookup, with_window_columns
 from quartercast.schemas import SERIES_QUARTER
 from quartercast.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def forecast_error_bands(
     )
     has_band = F.col("past_forecasts") >= MIN_PAST_FORECASTS
     percentiles = earlier_percentiles(outcomes, lower=lower, upper=upper)
-    return outcomes.join(percentiles, ["indexname", "quarter_start"], "left").select(
+    return join_lookup(outcomes, percentiles, ["indexname", "quarter_start"], "left").select(
         *SERIES_QUARTER,
         forecast,
         F.coalesce("past_forecasts", F.lit(0)).alias("past_forecasts"),

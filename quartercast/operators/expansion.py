@@ -99,7 +99,7 @@ def changed_days(merged: DataFrame) -> DataFrame:
     return new_over_old.withColumn("is_gone", F.col("change") < 0).drop("change")
 
 
-def planned_row_counts(feed: DataFrame) -> DataFrame:
+def planned_row_counts(feed: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
     """Per ticker, how many rows the daily and the quarterly job would read and write.
 
     A series' days run without gaps from its first period end to its last, so none has to be generated.
@@ -114,7 +114,7 @@ def planned_row_counts(feed: DataFrame) -> DataFrame:
         )
     )
     has_days = filled("duration") & (F.col("first_day") <= F.col("last_day"))
-    series = with_duration_rank(cadences).groupBy(*SERIES).agg(
+    series = with_duration_rank(cadences, ranking).groupBy(*SERIES).agg(
         F.sum("feed_rows").alias("feed_rows"),
         F.min_by(F.when(has_days, F.struct("first_day", "last_day")), cadence_preference()).alias("covered"),
     )

@@ -21,9 +21,10 @@ from quartercast.operators.progress import (
     with_forecasts,
     with_quarter_to_date,
 )
-from quartercast.operators.skew import AddColumns, per_group
+from quartercast.operators.skew import AddColumns, join_lookup, per_group
 from quartercast.operators.versions import VALUE_VERSION, day_rows, is_last_of_date, latest_by_series, latest_days
 from quartercast.schemas import SERIES, SERIES_DAY, SERIES_QUARTER
+from quartercast.sources.scratch import materialize
 
 FISCAL_DURATION = "Custom Quarter"
 
@@ -132,25 +133,26 @@ def pooled_curve_forecast(feed: DataFrame, weight: float = DEFAULT_WEIGHT, min_o
     """Mid-quarter forecast in which a young series borrows the curve of all series with its index name.
 
     Pools are summed per quarter before any ordering, so a common index name is no larger than a rare one.
+    Each snapshot passes through that sum as a group of its own, so the days are gone through only once.
     """
     pool = ["indexname", "day_of_quarter"]
     earlier = Window.partitionBy(*pool).orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, -1)
-    progress = quarter_progress(series_days(feed), History.EARLIER)
-    pooled = (
-        progress.groupBy(*pool, "quarter_start")
+    pool_quarter = [*pool, "quarter_start"]
+    own = ("ticker", "periodend", "days_in_quarter", "quarter_to_date_value", "history_quarters", "avg_cum_prop")
+    sums = materialize(
+        quarter_progress(series_days(feed), History.EARLIER)
+        .groupBy(*pool_quarter, F.when(F.col("is_snapshot"), F.struct(*own)).alias("snapshot"))
         .agg(F.sum("quarter_proportion").alias("shares"), F.count("quarter_proportion").alias("quarters"))
-        .withColumn("pooled", F.try_divide(F.sum("shares").over(earlier), F.sum("quarters").over(earlier)))
     )
+    shares, quarters = (F.sum(F.sum(name)).over(earlier) for name in ("shares", "quarters"))
+    pooled = sums.groupBy(*pool_quarter).agg(F.try_divide(shares, quarters).alias("pooled"))
+    mid_quarter_rows = sums.where(filled("snapshot")).select(*pool_quarter, "snapshot.*")
     is_grown = F.col("history_quarters") >= min_own_quarters
-    chosen = (
-        progress.where("is_snapshot")
-        .join(pooled, [*pool, "quarter_start"], "left")
-        .withColumns(
-            {
-                "curve_source": F.when(is_grown, "own").when(filled("pooled"), "pooled").otherwise("none"),
-                "avg_cum_prop": F.when(is_grown, F.col("avg_cum_prop")).otherwise(F.col("pooled")),
-            }
-        )
+    chosen = join_lookup(mid_quarter_rows, pooled, pool_quarter, "left").withColumns(
+        {
+            "curve_source": F.when(is_grown, "own").when(filled("pooled"), "pooled").otherwise("none"),
+            "avg_cum_prop": F.when(is_grown, F.col("avg_cum_prop")).otherwise(F.col("pooled")),
+        }
     )
     return with_forecasts(chosen, weight).select(
         *SERIES_QUARTER, F.col("periodend").alias("as_of_date"), "curve_source", "avg_cum_prop", "hybrid_forecast"

@@ -32,6 +32,14 @@ def test_daily_then_quarterly_with_all_outputs(run, tmp_path):
     assert [row["forecast_value"] for row in records(tmp_path / "report.csv")] == ["120.0"]
 
 
+def test_daily_under_the_users_own_ranking(run, tmp_path):
+    (tmp_path / "ranks.csv").write_text("duration,duration_rank\nMonth,10\nQuarter,9\n")
+    with (tmp_path / "feed.csv").open("a") as feed:
+        feed.write("A,I,Quarter,2024-01-01,0,100,,,,\n")
+    assert run("daily --input @feed.csv --output @days.csv --ranking @ranks.csv") == 0
+    assert {float(row["value"]) for row in records(tmp_path / "days.csv")} == {120 / 91}
+
+
 def test_both_stages(run, tmp_path):
     assert run("run --input @feed.csv --days @days --output @report.csv") == 0
     assert [row["forecast_error_percentage"] for row in records(tmp_path / "report.csv")] == ["0.0832"]

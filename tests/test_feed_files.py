@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quartercast.operators.deliveries import parse_lines
 from quartercast.schemas import FEED
+from quartercast.sources import feeds
 from quartercast.sources.deliveries import read_deliveries
 from quartercast.sources.feeds import read_feed, write_feed
 from quartercast.sources.scratch import SHARED_FOLDER_SETTING, materialize
@@ -77,6 +78,17 @@ def test_a_senders_file_is_typed_by_its_header_and_bad_fields_become_null(spark,
     assert_same_rows(feed, expected)
 
 
+@pytest.mark.parametrize("remark, is_shared", [('a "b", c', True), ("a\nb", False)])
+def test_tasks_share_a_large_file_unless_a_field_has_a_line_break(spark, tmp_path, monkeypatch, remark, is_shared):
+    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", 1000)
+    feed = frame(spark, [row | {"remark": remark} for row in FIRST_QUARTER * 40])
+    write_feed(feed, str(tmp_path / "large.csv"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_feed(spark, str(tmp_path / "large.csv"))
+        assert (read.rdd.getNumPartitions() > 1) == is_shared
+        assert_same_rows(read, feed)
+
+
 def test_deliveries_are_read_under_their_own_headers(spark, tmp_path):
     for path, text in {
         "desk a+b/week 1.csv": "\N{BYTE ORDER MARK}TICKER,Value\nA,1\n\nB,2\n",
