@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quartercast.llm.arrays import as_lists, from_lists
+from quartercast.llm.arrays import as_lists, from_lists, from_strings, offsets_of
 from quartercast.llm.documents import ids_and_texts
 from quartercast.llm.tasks import in_portions, ship_library
 from quartercast.llm.tokenizer_file import ENCODING_PORTION_BYTES, WordCache, broadcast_tokenizer
@@ -61,12 +61,18 @@ def _encoder(tokenizer_json: str) -> WordCache:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    added = {number: token.content for number, token in tokenizer.get_added_tokens_decoder().items()}
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.encode()) for number, token in added.items()}
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return as_lists(np.array(encoded.ids, np.int32), np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)))
+        # The library is fastest when it tracks no positions, and the sizes of the tokens tell the words apart too.
+        (encoded,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids, word_offsets = np.array(encoded.ids, np.int32), from_strings(pa.array(words))[1]
+        return as_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), word_offsets))
 
-    return WordCache(encode_words, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+    return WordCache(encode_words, list(added.values()))
 
 
 def write_token_files(

@@ -2,25 +2,29 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from quartercast.llm.arrays import as_lists, as_strings, from_lists, from_strings, offsets_of, ranges
-from quartercast.llm.words import WHITE_SPACE
+from quartercast.llm.arrays import as_lists, as_strings, from_strings
+from quartercast.llm.words import WHITE_SPACE, span_hashes
 from quartercast.sources.filesystem import read_text, size_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_FILE_BYTES = 64 << 20
 
-ENCODING_PORTION_BYTES = 8 << 20
+ENCODING_PORTION_BYTES = 3 << 20
 
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_CLOSING_SIGNS = b".,"
+_WORDS_AT_ONCE = 2_000
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -59,46 +63,52 @@ def _unsupported(spec: dict) -> list[str]:
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers the ids of about ``max_words`` words.
+    """Encodes texts word by word, and remembers the ids of the first ``max_words``, which are the frequent ones.
 
     Byte-level BPE never merges across the place before the last white space character ahead of a word, unless that
-    word is an added token. Cutting there changes no id. ``encode_words`` gives a list of ids for each such piece.
+    word is an added token, nor between a letter and a comma or full stop. Cutting there changes no id.
+    ``encode_words`` gives a list of ids for each of the pieces that it is handed.
     """
 
-    def __init__(
-        self, encode_words: Callable[[list[str]], list], added_tokens: list[str], max_words: int = 1_000_000
-    ):
+    def __init__(self, encode_words: Callable[[list[str]], list], added_tokens: list[str], max_words: int = 1 << 20):
+        def among(members: bytes) -> np.ndarray:
+            return np.isin(np.arange(256), list(members))
+
         self._encode_words, self._max_words = encode_words, max_words
-        values, barred = np.arange(256), WHITE_SPACE + _WIDE_SPACE_LEADS
-        self._is_space = np.isin(values, list(WHITE_SPACE))
-        self._opens_word = ~np.isin(values, [*barred, *(token.encode()[0] for token in added_tokens)])
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._is_space, self._is_letter = among(WHITE_SPACE), among(string.ascii_letters.encode())
+        self._opens_word = ~among(WHITE_SPACE + _WIDE_SPACE_LEADS + bytes(token.encode()[0] for token in added_tokens))
+        self._closes_word = among(_CLOSING_SIGNS) & ~among("".join(added_tokens).encode())
+        # A word's hash picks one slot, which holds its row. Row 0 is the empty word, and marks a free slot.
+        self._slots = np.zeros(4 * max_words, np.int32)
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         data, text_offsets = from_strings(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        low = np.flatnonzero(data[:-1] <= ord(" "))
-        is_cut[low] = self._is_space.take(data[low]) & self._opens_word.take(data[low + 1])
+        places = np.flatnonzero(data[:-1] <= max(_CLOSING_SIGNS))
+        before, here, after = (data.take(places + step) for step in (-1, 0, 1))
+        opens = self._is_space.take(here) & self._opens_word.take(after)
+        is_cut[places] = opens | (self._is_letter.take(before) & self._closes_word.take(here))
         is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         words = as_strings(data, cuts, pa.binary()).dictionary_encode()
-        ids, offsets = from_lists(self._look_up(words.dictionary))
-        codes = words.indices.to_numpy()
-        counts = np.diff(offsets).take(codes)
-        text_bounds = offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
-        return as_lists(ids.take(ranges(offsets.take(codes), counts)), text_bounds)
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        parts = [self._ids]
-        for first in range(n_known, len(numbered.dictionary), 10_000):
-            fresh = [word.decode(errors="replace") for word in numbered.dictionary[first : first + 10_000].to_pylist()]
-            parts.append(pa.array(self._encode_words(fresh), self._ids.type))
-        ids = pa.concat_arrays(parts)
-        # Words that came early are mostly the frequent ones, so they are the ones to keep.
-        self._words, self._ids = numbered.dictionary[: self._max_words], ids[: self._max_words]
-        return ids.take(numbered.indices[n_known:])
+        data, bounds = from_strings(words)
+        slots = (span_hashes(data, bounds[:-1], bounds[1:]) % np.uint64(len(self._slots))).view(np.int64)
+        rows = self._slots.take(slots)
+        missing = np.flatnonzero(pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False))
+        is_free, fresh, parts = rows[missing] == 0, words.take(missing), [self._ids]
+        for first in range(0, len(fresh), _WORDS_AT_ONCE):
+            some = [word.decode(errors="replace") for word in fresh[first : first + _WORDS_AT_ONCE].to_numpy(False)]
+            parts.append(pa.array(self._encode_words(some), self._ids.type))
+        ids, rows[missing] = pa.concat_arrays(parts), len(self._ids) + np.arange(len(fresh))
+        if len(self._words) <= self._max_words:
+            self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
+            self._slots[slots[missing[is_free]]] = rows[missing[is_free]]
+        return ids.take(rows)

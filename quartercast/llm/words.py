@@ -26,7 +26,6 @@ class Words:
     def __init__(self, texts: pa.Array, *, lower: bool = False, separators: bytes = WHITE_SPACE):
         ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
         self.data, self.text_offsets = from_strings(pc.ascii_lower(ended) if lower else ended)
-        self._padded = b"".join([self.data, bytes(8)])
         self.in_word = ~self.bytes_among(separators)
         edges = np.flatnonzero(np.diff(self.in_word, prepend=False))
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
@@ -36,7 +35,7 @@ class Words:
     def bytes_among(self, members: bytes) -> np.ndarray:
         """For each byte of ``data``, whether it is one of ``members``."""
         table = bytes(value in members for value in range(256))
-        return np.frombuffer(self._padded.translate(table), bool, len(self.data))
+        return np.frombuffer(self.data.tobytes().translate(table), bool)
 
     def strings(self) -> pa.Array:
         """Every word as text."""
@@ -44,16 +43,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, read eight bytes at a time."""
-        eight_bytes = np.ndarray(len(self.data), "<u8", self._padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = scramble(eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        longer = np.flatnonzero(lengths > 8)
-        further = (lengths[longer] - 1) // 8
-        word, skip = np.repeat(longer, further), ranges(8, further, 8)
-        rest = eight_bytes[self.starts[word] + skip] & _LOW_BYTES[np.minimum(lengths[word] - skip, 8)]
-        hashes[longer] += sums(scramble(rest ^ scramble(skip.view(np.uint64))), offsets_of(further), np.uint64)
-        return scramble(hashes + lengths.view(np.uint64))
+        """A 64-bit hash of every word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def shingles(self, width: int, *, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every ``width`` consecutive words of a text, in order, and their number per text.
@@ -67,6 +58,19 @@ class Words:
         return window_hashes(spaced, width)[ranges(spaced_starts, counts)], counts
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start up to its end, read eight at a time."""
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = ends - starts
+    hashes = scramble(eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    span, skip = np.repeat(longer, further), ranges(8, further, 8)
+    rest = eight_bytes[starts[span] + skip] & _LOW_BYTES[np.minimum(lengths[span] - skip, 8)]
+    hashes[longer] += sums(scramble(rest ^ scramble(skip.view(np.uint64))), offsets_of(further), np.uint64)
+    return scramble(hashes + lengths.view(np.uint64))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every ``width`` consecutive ``hashes``."""
     combined = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
