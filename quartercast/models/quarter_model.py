@@ -1,9 +1,10 @@
 """One model across all series that predicts a quarter's total at mid-quarter, and how sure that is.
 
-It is three regressions fitted with Spark ML. The *centre* predicts log(total / run rate), the *spread* how far
-the centre tends to be off for such a series, and the *risk* whether the run rate misses by more than a tenth.
-Linear models are used because their fit doesn't depend on how rows are partitioned, and because scoring them
-is a plain column expression.
+It is three regressions. The *centre* predicts log(total / run rate), the *spread* how far the centre tends to be
+off for such a series, and the *risk* whether the run rate misses by more than a tenth. Each is a ridge toward the
+starting coefficients below, which matter with a handful of examples and fade as these grow. Spark sums the normal
+equations over all examples, so the fit doesn't depend on how rows are partitioned, and scoring is a plain column
+expression.
 """
 
 import json
@@ -11,8 +12,7 @@ import math
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +23,13 @@ from quartercast.sources.filesystem import read_text, write_text
 MISS_THRESHOLD = 0.1
 INTERVAL_LEVELS = (0.1, 0.9)
 
-# With fewer scored snapshots than this, the starting coefficients below are kept.
-MIN_TRAINING_ROWS = 50
-
 _ROBUST_PASSES = 3
+_NEWTON_STEPS = 6
 _ERROR_FLOOR = 0.003
-_RIDGE = 0.001
+
+# The pull of the starting coefficients, and as how many examples the starting band counts.
+_RIDGE = 1.0
+_BAND_EXAMPLES = 10
 
 # Each regression maps SQL expressions over the feature columns to coefficients.
 Coefficients = dict[str, float]
@@ -57,12 +58,16 @@ _STARTING_BAND = (-2.5, 2.5)
 
 @dataclass(frozen=True)
 class QuarterModel:
-    """The fitted coefficients. ``band`` holds the interval's ends in spreads from the centre."""
+    """The fitted coefficients. ``band`` holds the interval's ends in spreads from the centre.
+
+    With ``training_rows`` at 0, the coefficients are the starting ones.
+    """
 
     centre: Coefficients
     spread: Coefficients
     risk: Coefficients
     band: tuple[float, float]
+    training_rows: int
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file, in place of an earlier one."""
@@ -89,7 +94,7 @@ class QuarterModel:
                 "predicted_total": total_at(0),
                 "lower_bound": F.least(*ends),
                 "upper_bound": F.greatest(*ends),
-                "miss_probability": 1 / (1 + F.exp(-_linear(self.risk))),
+                "miss_probability": _probability(self.risk),
             }
         )
 
@@ -97,8 +102,6 @@ class QuarterModel:
 def train(features: DataFrame, before: date) -> QuarterModel:
     """Fit the model on the scored snapshots of the quarters that ended ``before`` a date."""
     examples = features.where(F.col("is_scored") & (F.add_months("quarter_start", 3) <= F.lit(before)))
-    if examples.limit(MIN_TRAINING_ROWS).count() < MIN_TRAINING_ROWS:
-        return QuarterModel(_STARTING_CENTRE, _STARTING_SPREAD, _STARTING_RISK, _STARTING_BAND)
 
     def error_size(coefficients: Coefficients) -> Column:
         return F.abs(F.col("outcome") - _linear(coefficients)) + _ERROR_FLOOR
@@ -106,15 +109,21 @@ def train(features: DataFrame, before: date) -> QuarterModel:
     # Weighting by the inverse error turns least squares into least absolute error, which shocks don't pull.
     centre = _STARTING_CENTRE
     for _ in range(_ROBUST_PASSES):
-        centre = _fit(examples, centre, F.col("outcome"), weight=1 / error_size(centre))
-    spread = _fit(examples, _STARTING_SPREAD, F.log(error_size(centre)))
+        centre = _fit(examples, _STARTING_CENTRE, F.col("outcome"), 1 / error_size(centre))
+    spread = _fit(examples, _STARTING_SPREAD, F.log(error_size(centre)), F.lit(1.0))
 
     estimated = _with_estimates(examples, centre, spread)
-    risk = _fit(estimated, _STARTING_RISK, _is_miss(), family="binomial")
+    risk = _STARTING_RISK
+    for _ in range(_NEWTON_STEPS):
+        # The floor keeps a step short where an example was confidently misjudged; it doesn't move the optimum.
+        variance = F.greatest(_probability(risk) * (1 - _probability(risk)), F.lit(0.01))
+        risk = _fit(estimated, _STARTING_RISK, _linear(risk) + (_is_miss() - _probability(risk)) / variance, variance)
+
     # Rounded and bounded, the errors take few distinct values, so exact percentiles need little memory.
     in_spreads = F.round(clamp((F.col("outcome") - F.col("centre")) / F.col("spread"), -20.0, 20.0), 2)
-    band = estimated.agg(F.percentile(in_spreads, list(INTERVAL_LEVELS))).first()[0]
-    return QuarterModel(centre, spread, risk, tuple(band))
+    rows, seen = estimated.agg(F.count("*"), F.percentile(in_spreads, list(INTERVAL_LEVELS))).first()
+    band = np.average([seen or _STARTING_BAND, _STARTING_BAND], axis=0, weights=[rows, _BAND_EXAMPLES])
+    return QuarterModel(centre, spread, risk, tuple(band.tolist()), rows)
 
 
 def quality(scores: DataFrame, since: date) -> dict[str, float | None]:
@@ -151,6 +160,10 @@ def _linear(coefficients: Coefficients) -> Column:
     return sum(F.expr(term) * factor for term, factor in coefficients.items())
 
 
+def _probability(coefficients: Coefficients) -> Column:
+    return 1 / (1 + F.exp(-_linear(coefficients)))
+
+
 def _with_estimates(features: DataFrame, centre: Coefficients, spread: Coefficients) -> DataFrame:
     """Add centre and spread, and the ``margin`` in spreads by which the run rate is expected to miss."""
     too_high = -math.log(1 + MISS_THRESHOLD) - F.col("centre")
@@ -159,15 +172,12 @@ def _with_estimates(features: DataFrame, centre: Coefficients, spread: Coefficie
     return features.withColumns(estimates).withColumn("margin", F.greatest(too_high, too_low) / F.col("spread"))
 
 
-def _fit(
-    examples: DataFrame, like: Coefficients, label: Column, *, weight: Column | None = None, family: str = "gaussian"
-) -> Coefficients:
-    """A regression on the same terms as ``like``."""
-    terms = [term for term in like if term != _INTERCEPT]
-    table = examples.select(
-        array_to_vector(F.array(*map(F.expr, terms))).alias("features"),
-        label.alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-    )
-    fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE).fit(table)
-    return dict(zip(terms, map(float, fitted.coefficients))) | {_INTERCEPT: fitted.intercept}
+def _fit(examples: DataFrame, start: Coefficients, label: Column, weight: Column) -> Coefficients:
+    """Weighted least squares on the terms of ``start`` and an intercept, pulled toward ``start``."""
+    start = start | {_INTERCEPT: 0.0}
+    size, columns = len(start), [*map(F.expr, start), label]
+    table = examples.select(weight.alias("w"), *(column.alias(f"x{i}") for i, column in enumerate(columns)))
+    products = (f"double(coalesce(sum(w * x{i} * x{j}), 0))" for i in range(size) for j in range(size + 1))
+    sums = np.reshape(tuple(table.selectExpr(*products).first()), (size, size + 1))
+    pull = _RIDGE * np.array(list(start.values()))
+    return dict(zip(start, np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(size), sums[:, -1] + pull).tolist()))

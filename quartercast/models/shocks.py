@@ -2,10 +2,11 @@
 
 The eight weeks before the third month are each reduced to their median day, which removes weekday patterns
 and single bad days, and divided by that week's usual height in the series' earlier quarters. A week far from
-the normal level, also by the standard of the series' own past, is a shock. If the last three weeks or more all
-are, in one direction, the level has shifted and the rest of the quarter is forecast from them. Otherwise it is
-forecast from the calm weeks. Days that have already happened always count as they were. Nothing after the
-snapshot is used.
+the normal level, also by the standard of the series' own past, is a shock. The level has shifted if, from a
+change point at least three weeks back, all weeks are shocks in one direction against the weeks before it; weeks
+without data are skipped. Of several such points, the one that fits the weeks best counts. The rest of the quarter is
+forecast from the shifted weeks, or else from the calm ones. Days that have already happened always count as they
+were. Nothing after the snapshot is used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +27,10 @@ USUAL_DEVIATIONS = 5
 
 
 def _weekly_levels(feed: DataFrame) -> DataFrame:
-    """Per series and quarter: its snapshot, the sums around it, and ``weeks``, the latest week first."""
+    """Per series and quarter: its snapshot, the sums around it, and ``weeks``, the latest week first.
+
+    The quarter's few days before these weeks come last, as one more.
+    """
     day, value = F.col("periodend"), F.col("value")
     weeks_before = F.floor((F.datediff(dates.mid_quarter(dates.quarter_start(day)), day) - 1) / 7)
     is_early = F.col("week") >= 0
@@ -37,10 +41,46 @@ def _weekly_levels(feed: DataFrame) -> DataFrame:
         snapshot["periodend"].alias("as_of_date"),
         to_date.alias("to_date"),
         (to_date / (F.count_if(is_early) + 1) * dates.days_in_quarter("quarter_start")).alias("simple_forecast"),
-        F.array(*(F.median(F.when(F.col("week") == week, value)) for week in range(WEEKS))).alias("weeks"),
+        F.array(*(F.median(F.when(F.col("week") == week, value)) for week in range(WEEKS + 1))).alias("weeks"),
     ).where(filled("as_of_date"))
 
 
+def _direction(week: Column, normal: Column) -> Column:
+    """1 or -1 for a week that is a shock against ``normal``, else 0."""
+    return F.when(F.abs(week - normal) > F.col("tolerance") * F.abs(normal), F.signum(week - normal)).otherwise(0.0)
+
+
+def _change_point(weeks: Column, lead_in: Column) -> Column:
+    """The ``age`` in weeks of a lasting shift, with the level ``before`` and ``since``; null if there is none.
+
+    Where only one or two earlier weeks differ from the new level, they may have been the shock. ``lead_in``, the level
+    of the quarter's first days, tells: it must not be nearer to the new level than to the old.
+    """
+
+    def split(age: Column) -> Column:
+        recent, older = F.array_compact(F.slice(weeks, 1, age)), F.array_compact(F.slice(weeks, age + 1, WEEKS))
+        since, before = array_median(recent), F.coalesce(array_median(older), lead_in)
+        parts = {"age": age, "recent": recent, "older": older, "since": since, "before": before}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def is_shift(point: Column) -> Column:
+        way = _direction(point.since, point.before)
+        holds = F.forall(point.recent, lambda week: _direction(week, point.before) * way > 0)
+        unlike = F.size(F.filter(point.older, lambda week: _direction(point.since, week) != 0))
+        came_back = (unlike < LASTING_WEEKS) & (F.abs(lead_in - point.since) < F.abs(lead_in - point.before))
+        return holds & (F.size(point.recent) >= LASTING_WEEKS - 1) & ~F.coalesce(came_back, F.lit(False))
+
+    def misfit(some: Column, level: Column) -> Column:
+        return F.aggregate(some, F.lit(0.0), lambda total, week: total + F.abs(week - level))
+
+    def rated(point: Column) -> Column:
+        cost = misfit(point.recent, point.since) + misfit(point.older, point.before)
+        return F.struct(cost, *(point[name].alias(name) for name in ("age", "since", "before")))
+
+    points = F.transform(F.sequence(F.lit(LASTING_WEEKS), F.lit(WEEKS - 1)), split)
+    return F.array_min(F.transform(F.filter(points, is_shift), rated))
+
+
 def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) -> DataFrame:
     """One forecast per series and quarter. No week is a shock unless it is off by the fraction ``shock_size``.
 
@@ -54,19 +94,13 @@ def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) ->
         usual = array_median(F.collect_list(F.try_divide(weeks[week], "typical_week")).over(earlier))
         return weeks[week] / F.when(usual > 0, usual).otherwise(1.0)
 
-    def direction(week: Column) -> Column:
-        return F.when(F.abs(week - normal) > F.col("threshold"), F.signum(week - normal)).otherwise(0.0)
-
     deviation = array_median(F.transform(weeks, lambda week: F.abs(F.try_divide(week, normal) - 1)))
     usual_deviation = array_median(F.collect_list(deviation).over(earlier))
-    threshold = F.greatest(F.lit(shock_size), USUAL_DEVIATIONS * usual_deviation) * F.abs(normal)
 
-    like_latest = F.transform(weeks, lambda week: direction(week) * direction(weeks[0]) > 0)
-    streak = F.array_position(F.array_append(like_latest, False), False).cast("int") - 1
-    shifted_weeks = F.col("shifted_weeks")
-    has_shifted = shifted_weeks > 0
-    calm = F.filter(weeks, lambda week: direction(week) == 0)
-    passing = F.filter(F.slice(weeks, shifted_weeks + 1, WEEKS), lambda week: direction(week) != 0)
+    shift = F.col("shift")
+    calm = F.filter(weeks, lambda week: _direction(week, normal) == 0)
+    unshifted = F.slice(weeks, F.coalesce(shift.age, F.lit(0)) + 1, WEEKS)
+    passing = F.filter(unshifted, lambda week: _direction(week, F.coalesce(shift.before, normal)) != 0)
 
     flat_rest = level * F.datediff("quarter_end", "as_of_date")
     rest_ratio = F.when(F.col("is_complete"), F.try_divide(F.col("feed_total") - F.col("to_date"), flat_rest))
@@ -75,16 +109,16 @@ def shock_adjusted_forecast(feed: DataFrame, shock_size: float = SHOCK_SIZE) ->
     return (
         _weekly_levels(feed)
         .withColumn("typical_week", array_median(weeks))
-        .withColumn("weeks", F.array(*map(adjusted, range(WEEKS))))
-        .withColumn("normal", array_median(F.slice(weeks, LASTING_WEEKS + 1, WEEKS)))
-        .withColumn("threshold", threshold)
-        .withColumn("shifted_weeks", F.when(streak >= LASTING_WEEKS, streak).otherwise(0))
-        .withColumn("level", array_median(F.when(has_shifted, F.slice(weeks, 1, shifted_weeks)).otherwise(calm)))
+        .withColumns({"weeks": F.array(*map(adjusted, range(WEEKS))), "lead_in": adjusted(WEEKS)})
+        .withColumn("normal", array_median(weeks))
+        .withColumn("tolerance", F.greatest(F.lit(shock_size), USUAL_DEVIATIONS * usual_deviation))
+        .withColumn("shift", _change_point(weeks, F.col("lead_in")))
+        .withColumn("level", F.coalesce(shift.since, array_median(calm)))
         .select(
             *SERIES_QUARTER,
             "as_of_date",
             F.size(passing).alias("passing_shock_weeks"),
-            F.when(has_shifted, F.try_divide(level - normal, F.abs(normal))).alias("level_shift"),
+            F.try_divide(shift.since - shift.before, F.abs(shift.before)).alias("level_shift"),
             "simple_forecast",
             F.coalesce(forecast, "simple_forecast").alias("adjusted_forecast"),
             F.col("feed_total").alias("quarter_total"),

@@ -1,21 +1,25 @@
 """Learned forecasts: how they do on days they have not seen, and that they never look ahead."""
 
+import itertools
 import json
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quartercast.jobs import learning
-from quartercast.models import blend_weights, remaining_days, shocks
+from quartercast.models import blend_weights, quarter_model, remaining_days, shocks
+from quartercast.models.features import snapshot_features
 from quartercast.plans import learned, shared_sql
+from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import read_table
-from tests.support import assert_same_rows, days, duck, frame
+from tests.support import assert_same_rows, days, duck, frame, period
 
 HOLDOUT_FROM = date(2024, 1, 1)
+WEEKS_BEFORE_MARCH = {date(2024, 1, 1) + timedelta(day): (59 - day) // 7 for day in range(91)}
 
 SCORED_SNAPSHOTS = f"""
 SELECT ticker, indexname, quarter_start, sum(value) AS total,
@@ -148,6 +152,38 @@ def test_a_passing_shock_is_discounted_and_a_lasting_shift_carried_forward(spark
     )
 
 
+def test_shifts_three_to_seven_weeks_old_are_found_even_with_a_week_missing(spark):
+    rows, expected = [], []
+    for age, missing in itertools.product(range(3, 8), [None, *range(8)]):
+        values = {day: 20.0 if week < age else 10.0 for day, week in WEEKS_BEFORE_MARCH.items() if week != missing}
+        rows += [period("Day", day, value, ticker=f"{age} {missing}") for day, value in values.items()]
+        expected.append((f"{age} {missing}", 0, 1.0, sum(values.values())))
+    forecasts = shocks.shock_adjusted_forecast(frame(spark, rows))
+    assert_same_rows(forecasts.select("ticker", "passing_shock_weeks", "level_shift", "adjusted_forecast"), expected)
+
+
+def test_spikes_of_a_week_or_two_are_discounted_wherever_they_fall(spark):
+    rows, expected = [], []
+    for spike in [range(first, first + length) for length in (1, 2) for first in range(9 - length)]:
+        values = {day: 30.0 if week in spike else 10.0 for day, week in WEEKS_BEFORE_MARCH.items()}
+        rows += [period("Day", day, value, ticker=str(spike)) for day, value in values.items()]
+        expected.append((str(spike), len(spike), None, sum(values.values())))
+    forecasts = shocks.shock_adjusted_forecast(frame(spark, rows))
+    assert_same_rows(forecasts.select("ticker", "passing_shock_weeks", "level_shift", "adjusted_forecast"), expected)
+
+
+def test_even_a_few_examples_are_learned_from(spark, tiny_tables):
+    features = materialize(snapshot_features(read_table(spark, tiny_tables, "day_feed")))
+    model = quarter_model.train(features, HOLDOUT_FROM)
+    raised = quarter_model.train(features.withColumn("outcome", F.col("outcome") + 0.3), HOLDOUT_FROM)
+    assert 0 < model.training_rows == features.where("is_scored and year(quarter_start) < 2024").count() < 50
+    assert raised.centre["1"] - model.centre["1"] == pytest.approx(0.3, abs=0.03)
+
+    untrained = quarter_model.train(features, date(2000, 1, 1))
+    scores = untrained.score(features).where("is_scored").select("lower_bound", "upper_bound", "miss_probability")
+    assert untrained.training_rows == 0 and np.isfinite(scores.collect()).all()
+
+
 def test_swings_that_a_series_always_has_are_no_shocks(spark):
     def erratic(day: date) -> float:
         return 100 * random.Random(day.toordinal() // 7).uniform(0.7, 1.3)
