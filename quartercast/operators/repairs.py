@@ -1,17 +1,22 @@
 """Habits of senders that pass row validation but mislead the jobs, and how to undo them."""
 
+from calendar import MONDAY
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
 from quartercast.operators.expansion import spans_of, spread_evenly
 from quartercast.operators.quality import CUMULATIVE_TOLERANCE
-from quartercast.operators.versions import VERSION, latest_by_series
-from quartercast.schemas import PERIOD, SERIES
+from quartercast.operators.versions import VERSION, WHOLE_VERSION, latest_by_series
+from quartercast.schemas import FEED, PERIOD, SERIES
 
 # The cadences whose periods end with a calendar month, so that their dates show how a sender writes an end.
 _MONTH_BOUND = ("Month", "Quarter", "Year")
 
+# A running total that keeps less than this share of its size over the turn of a year has started again.
+RESTART_SHARE = 0.9
+
 
 def label_variants(feed: DataFrame) -> DataFrame:
     """Series whose key differs from a more frequent one only in case or padding, which splits a history.
@@ -29,53 +34,65 @@ def label_variants(feed: DataFrame) -> DataFrame:
     )
 
 
-def _ends_on(day: Column) -> Column:
-    return F.count_if(F.col("duration").isin(*_MONTH_BOUND) & (F.col("periodend") == day))
-
-
-def _day_after_ends() -> Column:
-    return _ends_on(F.trunc("periodend", "month"))
+def _end_votes(week_starts_on: int) -> dict[str, Column]:
+    """How many periods end on the first and on the last day of a month, and how many weeks on those of a week."""
+    end, is_month_bound = F.col("periodend"), F.col("duration").isin(*_MONTH_BOUND)
+    day_of_week = F.when(F.col("duration") == "Week", F.pmod(F.weekday(end) - int(week_starts_on), F.lit(7)))
+    return {
+        "day_after_ends": F.count_if(is_month_bound & (end == F.trunc(end, "month"))),
+        "last_day_ends": F.count_if(is_month_bound & (end == F.last_day(end))),
+        "day_after_weeks": F.count_if(day_of_week == 0),
+        "last_day_weeks": F.count_if(day_of_week == 6),
+    }
 
 
-def _last_day_ends() -> Column:
-    return _ends_on(F.last_day("periodend"))
+def _convention() -> Column:
+    after, last = (F.array(f"{kind}_ends", f"{kind}_weeks") for kind in ("day_after", "last_day"))
+    return F.when(last > after, "last_day").when(last < after, "day_after").otherwise("unknown")
 
 
-def period_end_conventions(feed: DataFrame) -> DataFrame:
+def period_end_conventions(feed: DataFrame, week_starts_on: int = MONDAY) -> DataFrame:
     """Whether each series dates a period by the 'day_after' it, as the conversion expects, or by its 'last_day'.
 
-    Months, quarters and years vote. The convention is 'unknown' in a tie, as for a series that is only weekly.
+    Months, quarters and years vote. Weeks break a tie, as for a series that is only weekly, by their weekday;
+    ``week_starts_on`` counts from 0 for Monday. If they tie too, the convention is 'unknown'.
     """
-    after, last = F.col("day_after_ends"), F.col("last_day_ends")
-    return (
-        latest_by_series(feed.where(filled(*SERIES)), PERIOD)
-        .groupBy(*SERIES)
-        .agg(_day_after_ends().alias("day_after_ends"), _last_day_ends().alias("last_day_ends"))
-        .withColumn("convention", F.when(last > after, "last_day").when(last < after, "day_after").otherwise("unknown"))
-    )
+    votes = (count.alias(name) for name, count in _end_votes(week_starts_on).items())
+    periods = latest_by_series(feed.where(filled(*SERIES)), PERIOD)
+    return periods.groupBy(*SERIES).agg(*votes).withColumn("convention", _convention())
 
 
-def calendar_aligned_days(feed: DataFrame) -> DataFrame:
+def calendar_aligned_days(feed: DataFrame, week_starts_on: int = MONDAY) -> DataFrame:
     """The daily conversion with 'last_day' series moved a day later, so that a quarter's days lie within it."""
-    series = Window.partitionBy(*SERIES)
-    is_early = _last_day_ends().over(series) > _day_after_ends().over(series)
-    periods = latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION, fans_out=True)
-    return spread_evenly(spans_of(periods.withColumn("periodend", F.date_add("periodend", is_early.cast("int")))))
+    votes = {name: count.over(Window.partitionBy(*SERIES)) for name, count in _end_votes(week_starts_on).items()}
+    periods = latest_by_series(feed.where(filled(*SERIES)), PERIOD, VERSION, fans_out=True).withColumns(votes)
+    moved = F.date_add("periodend", (_convention() == "last_day").cast("int"))
+    return spread_evenly(spans_of(periods.withColumn("periodend", moved)))
 
 
 def undo_cumulative_resets(feed: DataFrame, tolerance: float = CUMULATIVE_TOLERANCE) -> DataFrame:
-    """The latest version of each period, with a running total that goes on where the sender's starts again.
+    """The latest version of each period in all feed columns, with a running total that never starts again.
 
-    A total has restarted if it equals the period's own value. ``carried_over`` is what has been added to it:
-    the last known total before each restart so far.
+    A total has restarted if it equals the period's own value. Where the period of a restart is missing or lacks a
+    figure, the restart shows as a fall over the turn of a year that the value does not explain. ``carried_over`` is
+    what has been added: the last known total before each restart so far. It misses what went unreported before a
+    restart of the second kind, so from such a restart on, rows are marked ``is_doubtful``.
     """
     in_order = Window.partitionBy(*SERIES, "duration").orderBy("periodend")
-    total = F.col("cumulativevalue")
-    closing = F.last(total, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    carried = F.sum("dropped").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, closing = F.col("cumulativevalue"), F.col("closing.cumulativevalue")
+    began = F.coalesce(F.lag("periodend").over(in_order), F.date_sub("periodend", 1))
+    known = F.when(total.isNotNull(), F.struct(total, "began"))
+
+    is_fresh = F.coalesce(F.abs(total - F.col("value")) <= tolerance, F.lit(False))
+    has_fallen = F.greatest(F.abs(total), F.abs(total - F.col("value"))) < RESTART_SHARE * F.abs(closing)
+    is_hidden = F.coalesce(~is_fresh & has_fallen & (F.year("periodend") > F.year("closing.began")), F.lit(False))
+    carried = F.coalesce(F.sum(F.when(is_fresh | is_hidden, closing)).over(so_far), F.lit(0.0))
     return (
-        latest_by_series(feed.where(filled(*PERIOD)), PERIOD, VERSION)
-        .withColumn("dropped", F.when(F.abs(total - F.col("value")) <= tolerance, closing))
-        .withColumn("carried_over", F.coalesce(carried, F.lit(0.0)))
-        .select(*PERIOD, "value", (total + F.col("carried_over")).alias("cumulativevalue"), "carried_over")
+        latest_by_series(feed.where(filled(*PERIOD)), PERIOD, WHOLE_VERSION)
+        .withColumn("began", began)
+        .withColumn("closing", F.last(known, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumns({"carried_over": carried, "is_doubtful": F.max(is_hidden).over(so_far)})
+        .withColumn("cumulativevalue", total + F.col("carried_over"))
+        .select(*FEED.names, "carried_over", "is_doubtful")
     )

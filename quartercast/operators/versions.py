@@ -13,6 +13,7 @@ from quartercast.schemas import DAY, PERIOD, SERIES, SERIES_DAY
 # Versions are compared column by column, nulls lowest: the later release wins, and the figures break ties.
 VERSION = ("releaseddate", "value", "cumulativevalue")
 VALUE_VERSION = ("releaseddate", "value")
+WHOLE_VERSION = (*VERSION, "yoychange", "indexhealth", "remark")
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -82,12 +82,16 @@ DAYS_UNDER_OWN_RANKING = f"SELECT {_DAY_COLUMNS} FROM {derived_days(f'({FINEST_R
 
 PERIOD_END_VOTES = f"""(
 SELECT ticker, indexname, count(*) FILTER (votes AND day(periodend) = 1) AS day_after_ends,
-       count(*) FILTER (votes AND day(periodend + 1) = 1) AS last_day_ends
+       count(*) FILTER (votes AND day(periodend + 1) = 1) AS last_day_ends,
+       count(*) FILTER (duration = 'Week' AND dayname(periodend) = 'Monday') AS day_after_weeks,
+       count(*) FILTER (duration = 'Week' AND dayname(periodend) = 'Sunday') AS last_day_weeks,
+       CASE sign(coalesce(nullif(last_day_ends - day_after_ends, 0), last_day_weeks - day_after_weeks))
+            WHEN 1 THEN 'last_day' WHEN -1 THEN 'day_after' ELSE 'unknown' END AS convention
 FROM (SELECT DISTINCT ticker, indexname, duration, periodend, duration IN ('Month', 'Quarter', 'Year') AS votes
       FROM period_feed WHERE {KEYED})
 GROUP BY ALL)"""
 
 CALENDAR_ALIGNED_DAYS = f"""
-SELECT ticker, indexname, periodend + (last_day_ends > day_after_ends)::INT AS periodend, value, cumulativevalue
+SELECT ticker, indexname, periodend + (convention = 'last_day')::INT AS periodend, value, cumulativevalue
 FROM {derived_days()} JOIN {PERIOD_END_VOTES} USING (ticker, indexname)
 """

@@ -45,21 +45,27 @@ FROM kept WINDOW series AS (PARTITION BY feed, ticker, indexname, duration ORDER
 QUALIFY abs(cumulativevalue - (previous_cumulative + value)) > 0.005
 """
 
+_WHOLE_VERSION = ("releaseddate", "value", "cumulativevalue", "yoychange", "indexhealth", "remark")
+
 TOTALS_WITHOUT_RESETS = f"""
-WITH kept AS (
-    FROM period_feed WHERE {KEYED_PERIOD}
-    {greatest_per("ticker, indexname, duration, periodend", "releaseddate", "value", "cumulativevalue")}
+WITH latest AS (
+    FROM period_feed WHERE {KEYED_PERIOD} {greatest_per("ticker, indexname, duration, periodend", *_WHOLE_VERSION)}
+), kept AS (
+    SELECT *, lag(periodend, 1, periodend - 1) OVER series AS began
+    FROM latest WINDOW series AS (PARTITION BY ticker, indexname, duration ORDER BY periodend)
 ), restarts AS (
-    SELECT ticker, indexname, duration, periodend AS restarted_on, lag(cumulativevalue) OVER series AS dropped
+    SELECT ticker, indexname, duration, periodend AS restarted_on, lag(cumulativevalue) OVER totals AS dropped,
+           (abs(cumulativevalue - value) <= 0.005) IS NOT TRUE AS is_hidden
     FROM kept WHERE cumulativevalue IS NOT NULL
-    WINDOW series AS (PARTITION BY ticker, indexname, duration ORDER BY periodend)
-    QUALIFY abs(cumulativevalue - value) <= 0.005
+    WINDOW totals AS (PARTITION BY ticker, indexname, duration ORDER BY periodend)
+    QUALIFY NOT is_hidden OR year(periodend) > year(lag(began) OVER totals)
+        AND greatest(abs(cumulativevalue), abs(cumulativevalue - value)) < 0.9 * abs(dropped)
 ), carried AS (
-    SELECT kept.*, coalesce(sum(dropped) FILTER (restarted_on <= periodend), 0) AS carried_over
+    SELECT kept.*, coalesce(sum(dropped) FILTER (restarted_on <= periodend), 0) AS carried_over,
+           count(*) FILTER (is_hidden AND restarted_on <= periodend) > 0 AS is_doubtful
     FROM kept LEFT JOIN restarts USING (ticker, indexname, duration) GROUP BY ALL
 )
-SELECT ticker, indexname, duration, periodend, value, cumulativevalue + carried_over AS cumulativevalue, carried_over
-FROM carried
+SELECT * EXCLUDE (began) REPLACE (cumulativevalue + carried_over AS cumulativevalue) FROM carried
 """
 
 LABEL_VARIANTS = f"""
@@ -74,11 +80,7 @@ WINDOW same_name AS (
 QUALIFY row_number() OVER same_name > 1
 """
 
-PERIOD_END_CONVENTIONS = f"""
-SELECT *, CASE sign(last_day_ends - day_after_ends) WHEN 1 THEN 'last_day' WHEN -1 THEN 'day_after'
-          ELSE 'unknown' END AS convention
-FROM {PERIOD_END_VOTES}
-"""
+PERIOD_END_CONVENTIONS = f"FROM {PERIOD_END_VOTES}"
 
 PERIOD_GAPS = f"""
 SELECT ticker, indexname, duration, lag(periodend) OVER series AS previous_end, periodend,

@@ -1,9 +1,13 @@
 """Finding and undoing the habits of senders that mislead the jobs."""
 
+from calendar import MONDAY, SUNDAY
 from datetime import date, timedelta
 
+import pytest
+
 from quartercast.operators import repairs
 from quartercast.operators.expansion import expand_to_days
+from quartercast.schemas import FEED
 from tests.support import FIRST_QUARTER, assert_same_rows, frame, period
 
 DATED_BY_LAST_DAY = [row | {"periodend": row["periodend"] - timedelta(1)} for row in FIRST_QUARTER]
@@ -16,13 +20,22 @@ def test_rare_spellings_point_to_the_usual_one(spark):
     assert_same_rows(variants, [("a", "I", 1, "A", "I"), ("A", "I ", 1, "A", "I")])
 
 
-def test_months_and_quarters_tell_the_convention_and_weeks_do_not(spark):
-    rows = [*FIRST_QUARTER, *(row | {"ticker": "B"} for row in DATED_BY_LAST_DAY * 2)]
-    conventions = repairs.period_end_conventions(frame(spark, [*rows, period("Week", "2024-01-01", ticker="C")]))
-    expected = [("A", 5, 0, "day_after"), ("B", 0, 5, "last_day"), ("C", 0, 0, "unknown")]
+def test_months_and_quarters_tell_the_convention_and_weeks_break_a_tie(spark):
+    rows = [*FIRST_QUARTER, *(row | {"ticker": "B"} for row in DATED_BY_LAST_DAY * 2), period("Week", "2024-01-07")]
+    rows += [period("Week", f"2024-01-0{day}", ticker=name) for name, day in {"Mon": 1, "Wed": 3, "Sun": 7}.items()]
+    conventions = repairs.period_end_conventions(frame(spark, rows))
+    expected = [("A", 5, 0, 0, 1, "day_after"), ("B", 0, 5, 0, 0, "last_day"), ("Wed", 0, 0, 0, 0, "unknown")]
+    expected += [("Mon", 0, 0, 1, 0, "day_after"), ("Sun", 0, 0, 0, 1, "last_day")]
     assert_same_rows(conventions.drop("indexname"), expected)
 
 
+@pytest.mark.parametrize("week_starts_on, first_day", [(MONDAY, date(2024, 4, 1)), (SUNDAY, date(2024, 3, 31))])
+def test_a_weekly_series_dated_on_sundays_is_moved_unless_weeks_start_then(spark, week_starts_on, first_day):
+    feed = frame(spark, [period("Week", "2024-03-31"), period("Week", "2024-04-07", 14.0)])
+    aligned = repairs.calendar_aligned_days(feed, week_starts_on).select("periodend", "value")
+    assert_same_rows(aligned, [(first_day + timedelta(day), 2.0) for day in range(7)])
+
+
 def test_both_conventions_give_the_same_aligned_days(spark):
     for rows in (FIRST_QUARTER, DATED_BY_LAST_DAY):
         assert_same_rows(repairs.calendar_aligned_days(frame(spark, rows)), expand_to_days(frame(spark, FIRST_QUARTER)))
@@ -33,3 +46,23 @@ def test_a_total_runs_on_across_restarts_and_missing_totals(spark):
     rows = [period("Month", date(2024, month, 1), *figures) for month, figures in enumerate(sent, 1)]
     repaired = repairs.undo_cumulative_resets(frame(spark, rows)).orderBy("periodend").collect()
     assert [row.cumulativevalue for row in repaired] == [5, 7, 8, 11, None, 17]
+
+
+@pytest.mark.parametrize(
+    "january, february, totals, is_doubtful",
+    [
+        (None, (10.0, 20.0), [110, 120, 140], True),
+        ((None, 10.0), (10.0, 20.0), [110, 120, 130, 140], True),
+        ((10.0, None), (10.0, 20.0), [110, 120, None, 140], True),
+        ((10.0, 10.0), (10.0, 20.0), [110, 120, 130, 140], False),
+        ((-100.0, 20.0), (10.0, 30.0), [110, 120, 20, 30], False),
+    ],
+    ids=["missing period", "null value", "null total", "plain restart", "explained fall"],
+)
+def test_restarts_at_the_turn_of_the_year(spark, january, february, totals, is_doubtful):
+    sent = {"2023-12-01": (10.0, 110.0), "2024-01-01": (10.0, 120.0), "2024-02-01": january, "2024-03-01": february}
+    rows = [period("Month", end, *figures, remark="kept") for end, figures in sent.items() if figures]
+    repaired = repairs.undo_cumulative_resets(frame(spark, rows)).orderBy("periodend").collect()
+    assert [row.cumulativevalue for row in repaired] == totals
+    assert list(repaired[-1].asDict())[:10] == FEED.names
+    assert (repaired[-1].remark, repaired[-1].is_doubtful) == ("kept", is_doubtful)
