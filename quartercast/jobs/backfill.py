@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quartercast.functions.dates import quarter_start
@@ -15,6 +15,7 @@ def backfill_quarter(feed: DataFrame, updates: DataFrame, location: str, quarter
     """Rewrite the quarter that starts on ``quarter`` from feed and updates together; return the whole table.
 
     The table has one folder per quarter. If ``location`` is still empty, it is first built from ``feed``.
+    A run that fails leaves the quarter as it was published. A quarter that has lost all its days is emptied.
     """
     if quarter.day != 1 or quarter.month % 3 != 1:
         raise ValueError(f"{quarter} is not the first day of a calendar quarter")
@@ -28,9 +29,13 @@ def backfill_quarter(feed: DataFrame, updates: DataFrame, location: str, quarter
     last_day = (quarter + timedelta(days=92)).replace(day=1) - timedelta(days=1)
     corrected = feed.unionByName(updates, allowMissingColumns=True)
     rebuilt = spread_evenly(period_spans(corrected), between=(quarter, last_day))
-    # Unlike a dynamic partition overwrite, writing to the folder also empties a quarter that lost all its days.
-    folder = f"{location}/quarter_start={quarter}"
-    replacing(rebuilt, folder).parquet(folder)
+    # Spark writes these files aside and swaps the quarter's folder only once every task has succeeded.
+    counted = Observation()
+    writer = rebuilt.withColumn("quarter_start", F.lit(quarter)).observe(counted, F.count("*").alias("days")).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("quarter_start").parquet(location)
+    if not counted.get.get("days"):
+        folder = f"{location}/quarter_start={quarter}"
+        replacing(rebuilt.limit(0), folder).parquet(folder)
     return spark.read.schema(schema_of(*rebuilt.schema, quarter_start=DATE)).parquet(location)
 
 
