@@ -7,11 +7,11 @@ so after a stop a rerun simply does the same work again, and applying updates tw
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
-from quartercast.functions.forecasts import DEFAULT_WEIGHT
+from quartercast.functions.forecasts import DEFAULT_WEIGHT, blend, check_weight
 from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.expansion import changed_days, spans_of, spread_evenly
 from quartercast.operators.partitioning import by_series
@@ -21,11 +21,11 @@ from quartercast.schemas import DATE, DOUBLE, PERIOD, SERIES, SERIES_DAY, SERIES
 from quartercast.sources.scratch import cached
 from quartercast.sources.store import REMOVED, Store, Table
 
-PERIODS = Table("periods", schema_of(*feed_fields(*PERIOD, *VERSION)), PERIOD, sorted_by="ticker")
-DERIVED_DAYS = Table("derived_days", schema_of(*feed_fields(*SERIES_DAY, "value", "cumulativevalue")), SERIES_DAY)
-REPORTED_DAYS = Table(
-    "reported_days", schema_of(*feed_fields(*SERIES_DAY, *VALUE_VERSION)), SERIES_DAY, sorted_by="ticker"
-)
+DAY_FIGURES = schema_of(*feed_fields(*SERIES_DAY, "value", "cumulativevalue"))
+
+PERIODS = Table("periods", schema_of(*feed_fields(*PERIOD, *VERSION)), PERIOD)
+DERIVED_DAYS = Table("derived_days", DAY_FIGURES, SERIES_DAY, dated_by="periodend")
+REPORTED_DAYS = Table("reported_days", schema_of(*feed_fields(*SERIES_DAY, *VALUE_VERSION)), SERIES_DAY)
 REPORT = Table(
     "report",
     schema_of(
@@ -35,14 +35,19 @@ REPORT = Table(
         forecast_value=DOUBLE,
         original_value=DOUBLE,
         previous_forecast_value=DOUBLE,
+        reweighted_forecast_value=DOUBLE,
+        weight=DOUBLE,
+        simple_forecast=DOUBLE,
+        seasonal_forecast=DOUBLE,
     ),
     SERIES_QUARTER,
-    sorted_by="ticker",
 )
 
+_EARLIER_FORECASTS = ("previous_forecast_value", "reweighted_forecast_value")
+
 
 @contextmanager
-def _merged_series(store: Store, table: Table, arrivals: DataFrame, version: Sequence[str]) -> Iterator[DataFrame]:
+def merged_series(store: Store, table: Table, arrivals: DataFrame, version: Sequence[str]) -> Iterator[DataFrame]:
     """Store the arrivals that are news, and lend out the ``merge_versions`` of the series that they touch."""
     known = store.lookup(table, arrivals.select(*SERIES))
     with cached(merge_versions(known, arrivals, table.key, version)) as merged:
@@ -53,12 +58,13 @@ def _merged_series(store: Store, table: Table, arrivals: DataFrame, version: Seq
 
 def apply_periods(store: Store, arrivals: DataFrame) -> None:
     """Take periods into the store and write just the days that they add, change or remove."""
+    store.require(day_table=DERIVED_DAYS.name)
     arrivals = arrivals.where(filled(*SERIES))
     if not store.has(PERIODS):
         periods = merge_latest(store, PERIODS, arrivals, VERSION)
         store.upsert(DERIVED_DAYS, spread_evenly(spans_of(by_series(periods, fans_out=True))))
         return
-    with _merged_series(store, PERIODS, arrivals, VERSION) as merged:
+    with merged_series(store, PERIODS, arrivals, VERSION) as merged:
         store.upsert(DERIVED_DAYS, changed_days(merged).withColumnRenamed("is_gone", REMOVED).hint("rebalance"))
 
 
@@ -71,33 +77,59 @@ def refresh_day_table(feed: DataFrame, updates: DataFrame, location: str) -> Dat
     return store.read(DERIVED_DAYS)
 
 
-def apply_days(store: Store, arrivals: DataFrame, weight: float = DEFAULT_WEIGHT) -> None:
+def settle_weight(store: Store, weight: float | None) -> float:
+    """The blend weight of a store: the stored one, or ``weight`` or the default for a new one. Another is refused."""
+    weight = store.settings.get("weight", DEFAULT_WEIGHT) if weight is None else weight
+    check_weight(weight)
+    store.require(weight=weight)
+    return weight
+
+
+def apply_days(store: Store, arrivals: DataFrame, weight: float) -> None:
     """Take days into the store and report their series anew: new days move the curve, and so old quarters."""
     arrivals = day_rows(arrivals, "value")
     if not store.has(REPORT):
         report = _report_of(merge_latest(store, REPORTED_DAYS, arrivals, VALUE_VERSION), weight)
-        store.upsert(REPORT, report.withColumn("previous_forecast_value", F.col("forecast_value")))
+        store.upsert(REPORT, report.withColumns(dict(zip(_EARLIER_FORECASTS, (F.col("forecast_value"), F.lit(None))))))
         return
-    first_forecasts = store.lookup(REPORT, arrivals.select(*SERIES)).select(*SERIES_QUARTER, "previous_forecast_value")
-    with _merged_series(store, REPORTED_DAYS, arrivals, VALUE_VERSION) as merged:
+    earlier = store.lookup(REPORT, arrivals.select(*SERIES)).select(*SERIES_QUARTER, *_EARLIER_FORECASTS)
+    with merged_series(store, REPORTED_DAYS, arrivals, VALUE_VERSION) as merged:
         report = _report_of(merged.where("is_latest"), weight)
-        store.upsert(REPORT, report.join(first_forecasts, list(SERIES_QUARTER), "left"))
+        store.upsert(REPORT, report.join(earlier, list(SERIES_QUARTER), "left"))
 
 
 def _report_of(days: DataFrame, weight: float) -> DataFrame:
     snapshots = quarter_progress(days, History.ALL, unique_days=True).where("is_snapshot")
-    return with_forecasts(snapshots, weight).withColumnsRenamed(
+    return with_forecasts(snapshots.withColumn("weight", F.lit(weight)), weight).withColumnsRenamed(
         {"periodend": "as_of_date", "hybrid_forecast": "forecast_value", "quarter_total": "original_value"}
     )
 
 
-def refresh_report(feed: DataFrame, updates: DataFrame, location: str, weight: float = DEFAULT_WEIGHT) -> DataFrame:
+def refresh_report(feed: DataFrame, updates: DataFrame | None, location: str, weight: float | None = None) -> DataFrame:
     """Bring the report at ``location`` up to date with ``updates``; a new one is started from ``feed``.
 
-    ``previous_forecast_value`` stays the forecast from that first feed, to show how far each one has moved.
+    ``previous_forecast_value`` stays the forecast from that first feed, to show how far each one has moved. The
+    blend's ``weight`` is stored with the report. A later refresh may leave it out, but not name another.
     """
     store = Store(feed.sparkSession, location)
-    for arrivals in [updates] if store.has(REPORT) else [feed, updates]:
+    weight = settle_weight(store, weight)
+    for arrivals in filter(None, [updates] if store.has(REPORT) else [feed, updates]):
         apply_days(store, arrivals, weight)
         store.commit()
     return store.read(REPORT)
+
+
+def reweight_report(spark: SparkSession, location: str, weight: float) -> DataFrame:
+    """Blend the stored report anew with ``weight``, which later refreshes then keep. No day is read or written.
+
+    All rows change in one commit. ``reweighted_forecast_value`` goes on showing the forecast as of this step.
+    """
+    store = Store(spark, location)
+    if not store.has(REPORT):
+        raise FileNotFoundError(f"no stored report at {location}")
+    blended = blend(F.col("simple_forecast"), F.col("seasonal_forecast"), weight)
+    changes = {"forecast_value": blended, "reweighted_forecast_value": blended, "weight": F.lit(weight)}
+    store.replace(REPORT, store.read(REPORT).withColumns(changes))
+    store.settings["weight"] = weight
+    store.commit()
+    return store.read(REPORT)

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
-from quartercast.operators.versions import VERSION, latest_by_series, newer_versions
+from quartercast.operators.versions import WHOLE_VERSION, latest_by_series, newer_versions
 from quartercast.schemas import FEED, PERIOD, STRING, schema_of
 from quartercast.sources.store import Store, Table
 
-STORED_FEED = Table("feed", schema_of(*FEED, outcome=STRING), PERIOD, sorted_by="ticker")
-
-_WHOLE_VERSION = (*VERSION, "yoychange", "indexhealth", "remark")
+STORED_FEED = Table("feed", schema_of(*FEED, outcome=STRING), PERIOD, dated_by="periodend")
 
 
 def merge_latest(store: Store, table: Table, arrivals: DataFrame, version: Sequence[str]) -> DataFrame:
@@ -31,12 +29,12 @@ def upsert_feed(feed: DataFrame, updates: DataFrame, location: str) -> DataFrame
     """
     store = Store(feed.sparkSession, location)
     if not store.has(STORED_FEED):
-        first = latest_by_series(feed.where(filled(*PERIOD)), PERIOD, _WHOLE_VERSION)
+        first = latest_by_series(feed.where(filled(*PERIOD)), PERIOD, WHOLE_VERSION)
         store.upsert(STORED_FEED, first.withColumn("outcome", F.lit("kept")))
         store.commit()
 
     arrivals = updates.where(filled(*PERIOD))
-    newer = newer_versions(arrivals, store.lookup(STORED_FEED, arrivals.select(*PERIOD)), PERIOD, _WHOLE_VERSION)
+    newer = newer_versions(arrivals, store.lookup(STORED_FEED, arrivals.select(*PERIOD)), PERIOD, WHOLE_VERSION)
     outcome = F.when(F.col("replaced.outcome") != "inserted", "updated").otherwise("inserted")
     store.upsert(STORED_FEED, newer.withColumn("outcome", outcome))
     store.commit()

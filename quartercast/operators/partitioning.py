@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.operators.skew import task_count
 from quartercast.schemas import SERIES
+from quartercast.session import task_count
 
 # Enough to number every day from 1970 to 9999.
 _DAY_BITS = 22

@@ -11,10 +11,11 @@ the work is done.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import add_skipping_nulls, quoted
+from quartercast.session import task_count
 from quartercast.sources.scratch import materialize
 
 # A group is hot if it has more rows than the setting. Without one, it is hot if it has more than an average
@@ -49,12 +50,6 @@ class WindowColumns:
 AddColumns = Callable[[DataFrame, WindowColumns], DataFrame]
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session is sized for, before adaptive coalescing."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if a count shows it to be small; else leave the join to Spark."""
     is_small = lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS

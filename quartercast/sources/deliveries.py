@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quartercast.schemas import BIGINT
 from quartercast.sources.scratch import save_table, scratch_folder
+from quartercast.sources.tables import BATCH_BYTES, stream_reader
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PART = ["path", "part_start"]
@@ -24,9 +25,9 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return files_and_lines(text, scratch_folder(spark, "lines"))
 
 
-def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def watch_deliveries(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The text of the files that land under ``folder``, as a stream whose batches suit ``files_and_lines``."""
-    return _with_origin(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _with_origin(stream_reader(spark, batch_bytes).text(folder, recursiveFileLookup=True))
 
 
 def files_and_lines(text: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:

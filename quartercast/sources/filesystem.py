@@ -52,6 +52,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def names_in(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of every path that matches a glob pattern."""
+    file_system, resolved = resolve(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(resolved) or []]
+
+
 @contextmanager
 def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """A new, hidden name next to ``path`` to prepare a file under. What is left of the draft is removed."""

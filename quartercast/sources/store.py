@@ -1,8 +1,11 @@
 """Parquet tables that jobs keep current by key, where no table format with MERGE is at hand.
 
-A table is a list of folders: a base, and then the rows changed since, of which the newest wins. Writing only
-ever adds a folder. A commit is one small file that names the folders of all tables at the location, so a
-job's tables change together or not at all, and a stop at any point leaves the last commit readable.
+A table is a list of folders: a base, and then the rows changed since, of which the newest wins. Each folder is
+partitioned by calendar quarter or by a hash of the series. A lookup opens only the partitions of its keys, and a
+read joins the changes only to the partitions that have any.
+
+Writing only ever adds a folder. A commit is one small file that names the folders of all tables at the location,
+so a job's tables change together or not at all, and a stop at any point leaves the last commit readable.
 Nothing is deleted: folders that the last commit doesn't name are left to the owner's retention rules.
 """
 
@@ -12,28 +15,31 @@ from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartercast.schemas import BOOLEAN, schema_of
-from quartercast.sources.filesystem import last_match, read_text, size_of, write_text
+from quartercast.schemas import BOOLEAN, INT, SERIES, schema_of
+from quartercast.session import task_count
+from quartercast.sources.filesystem import last_match, names_in, read_text, size_of, write_text
 
 # Rows handed to ``upsert`` with this column set to true delete their key.
 REMOVED = "is_removed"
+PARTITION = "part"
 
 MAX_CHANGE_FOLDERS = 8
-MAX_PRUNING_VALUES = 1_000
+MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One that is looked up names a key column ``sorted_by``, so that scans skip most pages."""
+    """A stored table, partitioned by the quarter of the key column ``dated_by``, or else by a hash of ``hashed_by``."""
 
     name: str
     schema: StructType
     key: Sequence[str]
-    sorted_by: str | None = None
+    dated_by: str | None = None
+    hashed_by: Sequence[str] = SERIES
 
 
 def _join_on_equal(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -42,18 +48,37 @@ def _join_on_equal(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], how)
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    """A divisor of the number of shuffle partitions, so that a task with its share of the series writes one file."""
+    tasks = task_count(spark)
+    return max(count for count in range(1, MAX_BUCKETS + 1) if tasks % count == 0)
+
+
 class Store:
-    """The tables at one location as of its last commit, plus this writer's changes. One writer at a time."""
+    """The tables at one location as of its last commit, plus this writer's changes. One writer at a time.
+
+    ``settings`` are committed with the tables and say what these were computed with.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
         newest = last_match(spark, f"{location}/commits/*.json")
-        state = json.loads(read_text(spark, newest)) if newest else {}
+        state = json.loads(read_text(spark, newest)) if newest else {"buckets": _bucket_count(spark)}
+        if "buckets" not in state:
+            raise ValueError(f"the tables at {location} are not partitioned; start a new store from the feed")
         self.commits: int = state.get("commits", 0)
         self.last_batch: int = state.get("last_batch", -1)
+        self.settings: dict = state.get("settings", {})
+        self._buckets: int = state["buckets"]
         self._folders: dict[str, list[str]] = state.get("folders", {})
 
+    def require(self, **settings) -> None:
+        """Record ``settings``, and refuse any that differs from what the stored tables were computed with."""
+        for name, value in settings.items():
+            if self.settings.setdefault(name, value) != value:
+                raise ValueError(f"the tables at {self.location} have the {name} {self.settings[name]}, not {value}")
+
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written, if only without rows."""
         return table.name in self._folders
@@ -63,17 +88,16 @@ class Store:
         return self._current_rows(table, lambda rows: rows)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, whose columns are key columns with ``sorted_by``.
+        """The current rows that match a row of ``keys``: key columns, among them those that the partitions go by.
 
-        Spark broadcasts the keys if it measures them to be small, and shuffles otherwise.
+        The calendar or ``MAX_BUCKETS`` bounds the list of partitions. Spark broadcasts the keys if it measures them
+        to be small, and shuffles otherwise.
         """
         if not self.has(table):
             return self.read(table)
-        values = [value for (value,) in keys.select(table.sorted_by).distinct().take(MAX_PRUNING_VALUES + 1)]
-        can_prune = len(values) <= MAX_PRUNING_VALUES and None not in values
-        nearby = F.col(table.sorted_by).isin(values) if can_prune else F.lit(True)
+        touched = F.col(PARTITION).isin([part for (part,) in keys.select(self._partition(table)).distinct().collect()])
         wanted = keys.distinct()
-        return self._current_rows(table, lambda rows: _join_on_equal(rows.where(nearby), wanted, "left_semi"))
+        return self._current_rows(table, lambda rows: _join_on_equal(rows.where(touched), wanted, "left_semi"))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows``, one per key, in place of the stored ones, and return them as written."""
@@ -81,19 +105,33 @@ class Store:
             self._fold_changes(table)
         folder = self._write(table, rows)
         self._folders.setdefault(table.name, []).append(folder)
-        return self._scan(table, folder).drop(REMOVED)
+        return self._scan(table, folder).drop(REMOVED, PARTITION)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the whole table."""
+        self._folders[table.name] = [self._write(table, rows)]
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one folder, which reads without a join."""
-        self._folders[table.name] = [self._write(table, self.read(table))]
+        self.replace(table, self._gathered(table, self.read(table)))
 
     def commit(self, batch: int | None = None) -> None:
         """Publish all changes at once, with the number of the stream batch that they complete."""
         last_batch = self.last_batch if batch is None else batch
-        state = {"commits": self.commits + 1, "last_batch": last_batch, "folders": self._folders}
+        state = {"commits": self.commits + 1, "last_batch": last_batch, "settings": self.settings}
+        state |= {"buckets": self._buckets, "folders": self._folders}
         write_text(self.spark, f"{self.location}/commits/{self.commits:012d}.json", json.dumps(state))
         self.commits, self.last_batch = self.commits + 1, last_batch
 
+    def _partition(self, table: Table) -> Column:
+        if table.dated_by:
+            return F.coalesce(F.year(table.dated_by) * 10 + F.quarter(table.dated_by), F.lit(0))
+        return F.pmod(F.hash(*table.hashed_by), F.lit(self._buckets))
+
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows laid out so that each partition gets few files, and a large one many tasks."""
+        return rows.withColumn(PARTITION, self._partition(table)).hint("rebalance", PARTITION)
+
     def _fold_changes(self, table: Table) -> None:
         """Make one folder of the changes. The base is rewritten only once they have grown as large as it is."""
         base, *changes = self._folders[table.name]
@@ -102,30 +140,33 @@ class Store:
             self.compact(table)
         else:
             folded = self._newest(table, [self._scan(table, folder) for folder in changes])
-            self._folders[table.name] = [base, self._write(table, folded)]
+            self._folders[table.name] = [base, self._write(table, self._gathered(table, folded))]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.commits:012d}-{uuid4().hex}"
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False).alias(REMOVED)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema), removed)
-        if table.sorted_by:
-            typed = typed.sortWithinPartitions(table.sorted_by)
-        typed.write.parquet(f"{self.location}/{folder}")
+        partitioned = typed.withColumn(PARTITION, self._partition(table))
+        partitioned.write.partitionBy(PARTITION).parquet(f"{self.location}/{folder}")
         return folder
 
     def _scan(self, table: Table, folder: str) -> DataFrame:
-        stored = schema_of(*table.schema, **{REMOVED: BOOLEAN})
+        stored = schema_of(*table.schema, **{REMOVED: BOOLEAN, PARTITION: INT})
         return self.spark.read.schema(stored).parquet(f"{self.location}/{folder}")
 
     def _current_rows(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self.has(table):
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        rows, *changes = (narrow(self._scan(table, folder)) for folder in self._folders[table.name])
-        if changes:
-            changed = self._newest(table, changes)
-            rows = _join_on_equal(rows, changed.select(*table.key), "left_anti").unionByName(changed)
-        return rows.where(~F.col(REMOVED)).drop(REMOVED)
+        base, *changes = self._folders[table.name]
+        rows = narrow(self._scan(table, base))
+        names = {name for folder in changes for name in names_in(self.spark, f"{self.location}/{folder}/*=*")}
+        if names:
+            changed = self._newest(table, [narrow(self._scan(table, folder)) for folder in changes])
+            touched = F.col(PARTITION).isin(sorted(int(name.partition("=")[2]) for name in names))
+            outlasting = _join_on_equal(rows.where(touched), changed.select(*table.key), "left_anti")
+            rows = rows.where(~touched).unionByName(outlasting).unionByName(changed)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED, PARTITION)
 
     @staticmethod
     def _newest(table: Table, changes: list[DataFrame]) -> DataFrame:

@@ -3,9 +3,13 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quartercast.schemas import FEED, TABLES
 
+# The most input that a stream takes into one batch, unless a single file is larger.
+BATCH_BYTES = 64 << 30
+
 
 def table_path(tables: str, name: str) -> str:
     """Where the named table lies; it may be one file or a folder of files."""
@@ -22,7 +26,12 @@ def read_feeds(spark: SparkSession, tables: str, *names: str) -> DataFrame:
     return reduce(DataFrame.union, (read_table(spark, tables, name).select(*FEED.names) for name in names))
 
 
-def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read a table as a stream. Each batch takes all files that have landed since the one before."""
+def stream_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that works off a backlog of files in order of arrival, in batches of about ``batch_bytes``."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def stream_table(spark: SparkSession, tables: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream of the files that land in it."""
     # Spark watches folders and patterns but not single files; the braces make a pattern of either.
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(tables, f"{{{name}}}"))
+    return stream_reader(spark, batch_bytes).schema(TABLES[name]).parquet(table_path(tables, f"{{{name}}}"))

@@ -21,14 +21,19 @@ class StreamJob:
     reads: StructType
     build: Callable[..., DataStreamWriter]
     needs_history: bool = False
-
-    def writer(self, rows: DataFrame, location: str, history: DataFrame | None = None) -> DataStreamWriter:
-        """Set the job up. ``history`` is the day feed that some jobs start from."""
+    blends: bool = False
+
+    def writer(
+        self, rows: DataFrame, location: str, history: DataFrame | None = None, weight: float | None = None
+    ) -> DataStreamWriter:
+        """Set the job up. ``history`` is the day feed that some jobs start from, ``weight`` that of a blend."""
+        if weight is not None and not self.blends:
+            raise ValueError(f"{self.table.name} holds no blend and takes no weight")
         if not self.needs_history:
             return self.build(rows, location)
         if history is None:
             raise ValueError(f"{self.table.name} needs the day feed so far as its history")
-        return self.build(rows, history, location)
+        return self.build(rows, history, location, weight) if self.blends else self.build(rows, history, location)
 
 
 STREAM_JOBS = {
@@ -37,7 +42,7 @@ STREAM_JOBS = {
         StreamJob(feeds.LATEST_DAYS, FEED, feeds.day_upsert_stream, needs_history=True),
         StreamJob(DERIVED_DAYS, FEED, feeds.expansion_stream),
         StreamJob(forecasts.RUNNING_TOTALS, FEED, forecasts.quarter_to_date_stream),
-        StreamJob(forecasts.NOWCASTS, FEED, forecasts.nowcast_stream, needs_history=True),
+        StreamJob(forecasts.NOWCASTS, FEED, forecasts.nowcast_stream, needs_history=True, blends=True),
         StreamJob(forecasts.ESTIMATES, UPDATES, forecasts.mid_quarter_stream),
         StreamJob(monitors.ARRIVALS, UPDATES, monitors.arrival_stream),
         StreamJob(monitors.SILENCES, UPDATES, monitors.silence_stream),

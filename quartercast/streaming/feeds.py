@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quartercast.jobs.intake import ingest_deliveries
-from quartercast.jobs.refresh import apply_periods
+from quartercast.jobs.refresh import DERIVED_DAYS, apply_periods
 from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.versions import VERSION, day_rows
 from quartercast.schemas import PERIOD, SERIES_DAY, feed_fields, schema_of
@@ -14,13 +14,14 @@ from quartercast.sources.deliveries import files_and_lines, watch_deliveries
 from quartercast.sources.filesystem import make_folder
 from quartercast.sources.scratch import passing_folder
 from quartercast.sources.store import Store, Table
-from quartercast.streaming.sink import into_store
+from quartercast.sources.tables import BATCH_BYTES
+from quartercast.streaming.sink import into_store, open_store
 
 LATEST_DAYS = Table(
     "latest_days",
     schema_of(*feed_fields(*SERIES_DAY, "value", "cumulativevalue", "releaseddate")),
     SERIES_DAY,
-    sorted_by="periodend",
+    dated_by="periodend",
 )
 
 # The subfolder of a stream's location that ``jobs.intake.read_ingested`` reads.
@@ -36,14 +37,16 @@ def ingest_stream(lines: DataFrame, read_files: Callable[[], DataFrame], locatio
     return _ingest_batches(lines, location, lambda batch, output: ingest_deliveries(read_files(), batch, output))
 
 
-def ingest_folder_stream(spark: SparkSession, folder: str, location: str) -> DataStreamWriter:
+def ingest_folder_stream(
+    spark: SparkSession, folder: str, location: str, batch_bytes: int = BATCH_BYTES
+) -> DataStreamWriter:
     """``ingest_stream`` for a watched folder of CSV files. A file must be complete when it appears there."""
 
     def ingest(batch: DataFrame, output: str) -> None:
         with passing_folder(batch.sparkSession, "lines") as workspace:
             ingest_deliveries(*files_and_lines(batch, workspace), output)
 
-    return _ingest_batches(watch_deliveries(spark, folder), location, ingest)
+    return _ingest_batches(watch_deliveries(spark, folder, batch_bytes), location, ingest)
 
 
 def _ingest_batches(stream: DataFrame, location: str, ingest: Callable[[DataFrame, str], object]) -> DataStreamWriter:
@@ -60,11 +63,11 @@ def day_upsert_stream(updates: DataFrame, feed: DataFrame, location: str) -> Dat
     def merge(store: Store, days: DataFrame) -> None:
         merge_latest(store, LATEST_DAYS, days, VERSION)
 
-    start = Store(feed.sparkSession, location)
+    start = open_store(feed.sparkSession, location, LATEST_DAYS)
     if not start.has(LATEST_DAYS):
         merge(start, day_rows(feed))
         start.commit()
-    return into_store(day_rows(updates).select(*SERIES_DAY, *VERSION), location, merge)
+    return into_store(day_rows(updates).select(*SERIES_DAY, *VERSION), location, LATEST_DAYS, merge)
 
 
 def expansion_stream(periods: DataFrame, location: str) -> DataStreamWriter:
@@ -72,4 +75,4 @@ def expansion_stream(periods: DataFrame, location: str) -> DataStreamWriter:
 
     A late period splits the span it falls into, and a finer cadence replaces the series' earlier days.
     """
-    return into_store(periods.select(*PERIOD, *VERSION), location, apply_periods)
+    return into_store(periods.select(*PERIOD, *VERSION), location, DERIVED_DAYS, apply_periods)

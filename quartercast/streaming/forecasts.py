@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, DataType
 
 from quartercast.functions import dates
-from quartercast.functions.forecasts import DEFAULT_WEIGHT, check_weight, run_rate
+from quartercast.functions.forecasts import run_rate
+from quartercast.jobs.refresh import settle_weight
 from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.progress import with_calendar_quarter, with_forecasts, with_quarter_to_date
 from quartercast.operators.skew import join_lookup
@@ -14,12 +15,12 @@ from quartercast.operators.versions import VALUE_VERSION, day_rows, latest_days,
 from quartercast.schemas import BIGINT, DATE, DOUBLE, INT, SERIES, SERIES_QUARTER, TIMESTAMP, feed_fields, schema_of
 from quartercast.sources.scratch import cached
 from quartercast.sources.store import Store, Table
-from quartercast.streaming.sink import into_store
+from quartercast.streaming.sink import into_store, open_store
 
 
 def _per_quarter(name: str, *finer_key: str, **columns: DataType) -> Table:
     schema = schema_of(*feed_fields(*SERIES), quarter_start=DATE, **columns)
-    return Table(name, schema, (*SERIES_QUARTER, *finer_key), sorted_by="quarter_start")
+    return Table(name, schema, (*SERIES_QUARTER, *finer_key), dated_by="quarter_start")
 
 
 QUARTER_DAYS = _per_quarter("quarter_days", "periodend", periodend=DATE, releaseddate=TIMESTAMP, value=DOUBLE)
@@ -37,9 +38,7 @@ ESTIMATES = _per_quarter(
     quarter_to_date_value=DOUBLE,
     simple_forecast=DOUBLE,
 )
-CURVES = Table(
-    "curves", schema_of(*feed_fields(*SERIES), last_day=DATE, curve=ArrayType(DOUBLE)), SERIES, sorted_by="ticker"
-)
+CURVES = Table("curves", schema_of(*feed_fields(*SERIES), last_day=DATE, curve=ArrayType(DOUBLE)), SERIES)
 
 
 def _in_quarters(days: DataFrame, *columns: str) -> DataFrame:
@@ -47,19 +46,25 @@ def _in_quarters(days: DataFrame, *columns: str) -> DataFrame:
 
 
 def quarter_to_date_stream(feed: DataFrame, location: str) -> DataStreamWriter:
-    """Keep ``RUNNING_TOTALS`` current. Spark's state holds three numbers per series and quarter."""
-    totals = (
-        _in_quarters(day_rows(feed), "value")
-        .groupBy(*SERIES_QUARTER)
-        .agg(
-            F.count("*").alias("day_rows"),
-            F.max("periodend").alias("last_day"),
-            F.sum("value").alias("quarter_to_date_value"),
-        )
-    )
+    """Keep ``RUNNING_TOTALS`` current by adding each batch's sums to the stored ones. Spark holds no state."""
     forecast = run_rate("quarter_to_date_value", "day_rows", dates.days_in_quarter("quarter_start"))
-    forecasts = totals.withColumn("simple_forecast", forecast)
-    return into_store(forecasts, location, lambda store, changed: store.upsert(RUNNING_TOTALS, changed))
+
+    def summed(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*SERIES_QUARTER).agg(
+            F.sum("day_rows").alias("day_rows"),
+            F.max("last_day").alias("last_day"),
+            F.sum("quarter_to_date_value").alias("quarter_to_date_value"),
+        )
+        return totals.withColumn("simple_forecast", forecast)
+
+    def add(store: Store, batch: DataFrame) -> None:
+        stored = store.lookup(RUNNING_TOTALS, batch.select(*SERIES_QUARTER))
+        totals = summed(batch.unionByName(stored.select(*batch.columns)))
+        store.upsert(RUNNING_TOTALS, totals.hint("rebalance", "quarter_start"))
+
+    days = _in_quarters(day_rows(feed), "value").withColumn("day_rows", F.lit(1))
+    days = days.withColumnsRenamed({"periodend": "last_day", "value": "quarter_to_date_value"})
+    return into_store(days, location, RUNNING_TOTALS, add)
 
 
 def _curves_of(history: DataFrame) -> DataFrame:
@@ -74,14 +79,15 @@ def _curves_of(history: DataFrame) -> DataFrame:
 
 
 def nowcast_stream(
-    updates: DataFrame, history: DataFrame, location: str, weight: float = DEFAULT_WEIGHT
+    updates: DataFrame, history: DataFrame, location: str, weight: float | None = None
 ) -> DataStreamWriter:
     """Keep ``NOWCASTS`` current for the quarters that begin after a series' ``history`` ends.
 
-    Curves are learned from ``history`` on the first start and stay fixed. A correction replaces its day.
+    Curves are learned from ``history`` on the first start and stay fixed. A correction replaces its day. The blend's
+    ``weight`` is stored on the first start too; a later start may leave it out, but not name another.
     """
-    check_weight(weight)
-    start = Store(history.sparkSession, location)
+    start = open_store(history.sparkSession, location, NOWCASTS)
+    weight = settle_weight(start, weight)
     if not start.has(CURVES):
         start.upsert(CURVES, _curves_of(history))
         start.commit()
@@ -103,7 +109,7 @@ def nowcast_stream(
         )
         store.upsert(NOWCASTS, with_forecasts(progress, weight))
 
-    return into_store(_in_quarters(day_rows(updates, "value"), *VALUE_VERSION), location, refresh)
+    return into_store(_in_quarters(day_rows(updates, "value"), *VALUE_VERSION), location, NOWCASTS, refresh)
 
 
 def _estimates_of(known: DataFrame) -> DataFrame:
@@ -143,4 +149,4 @@ def mid_quarter_stream(updates: DataFrame, location: str) -> DataStreamWriter:
         merge_latest(store, QUARTER_DAYS, batch, VALUE_VERSION)
 
     days = _in_quarters(day_rows(updates, "value"), *VALUE_VERSION, "arrived_at", "update_id")
-    return into_store(days, location, publish)
+    return into_store(days, location, ESTIMATES, publish)

@@ -29,17 +29,15 @@ SEEN_UPDATES = Table(
     "seen_updates",
     schema_of(arrival_day=DATE, update_id=BIGINT, ticker=STRING, delay_days=INT),
     ("arrival_day", "update_id"),
-    sorted_by="arrival_day",
+    dated_by="arrival_day",
 )
 ARRIVALS = Table(
     "arrivals",
     schema_of(ticker=STRING, arrival_day=DATE, updates=BIGINT, unusable=BIGINT, late=BIGINT, max_delay_days=INT),
     ("ticker", "arrival_day"),
-    sorted_by="arrival_day",
-)
-LAST_HEARD = Table(
-    "last_heard", schema_of(*feed_fields(*SERIES), micros=BIGINT, is_silent=BOOLEAN), SERIES, sorted_by="ticker"
+    dated_by="arrival_day",
 )
+LAST_HEARD = Table("last_heard", schema_of(*feed_fields(*SERIES), micros=BIGINT, is_silent=BOOLEAN), SERIES)
 SILENCES = Table(
     "silences",
     schema_of(*feed_fields(*SERIES), silent_from=TIMESTAMP, resumed_at=TIMESTAMP),
@@ -82,7 +80,7 @@ def arrival_stream(updates: DataFrame, location: str, late_after_days: int = 7)
         )
         store.upsert(ARRIVALS, totals)
 
-    return into_store(described, location, count)
+    return into_store(described, location, ARRIVALS, count)
 
 
 def silence_stream(updates: DataFrame, location: str, patience: timedelta = timedelta(hours=72)) -> DataStreamWriter:
@@ -119,4 +117,4 @@ def silence_stream(updates: DataFrame, location: str, patience: timedelta = time
             store.upsert(SILENCES, timeline.where("is_silent").withColumns(times))
             store.upsert(LAST_HEARD, timeline.where(F.isnull("next")))
 
-    return into_store(updates.select(*SERIES, F.unix_micros("arrived_at").alias("micros")), location, watch)
+    return into_store(updates.select(*SERIES, F.unix_micros("arrived_at").alias("micros")), location, SILENCES, watch)

@@ -5,16 +5,34 @@ scheduled run, or ``keep_running``. No row is ever too late, so nothing can be e
 is therefore kept in tables that a batch looks up by key.
 """
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quartercast.sources.store import Store
+from quartercast.sources.filesystem import read_text
+from quartercast.sources.store import Store, Table
 
 
-def into_store(stream: DataFrame, location: str, apply: Callable[[Store, DataFrame], object]) -> DataStreamWriter:
-    """Apply each batch to the tables at ``location`` and commit them together with the batch's number.
+def open_store(spark: SparkSession, location: str, table: Table) -> Store:
+    """The store of the stream that keeps ``table`` current.
+
+    Batch numbers only mean something within one job and checkpoint. So a store that another stream has written to is
+    refused, and so is one whose checkpoint has been lost or replaced: new batches would be taken for replays.
+    """
+    store = Store(spark, location)
+    store.require(stream=table.name)
+    checkpoint = json.loads(read_text(spark, f"{location}/checkpoint/metadata") or "{}").get("id")
+    if checkpoint or "checkpoint" in store.settings:
+        store.require(checkpoint=checkpoint or "a new one")
+    return store
+
+
+def into_store(
+    stream: DataFrame, location: str, table: Table, apply: Callable[[Store, DataFrame], object]
+) -> DataStreamWriter:
+    """Apply each batch to ``table`` and its helpers at ``location``, and commit them with the batch's number.
 
     A batch that Spark replays after a stop is recognised by that number and not applied again.
     """
@@ -22,16 +40,13 @@ def into_store(stream: DataFrame, location: str, apply: Callable[[Store, DataFra
     def commit_batch(batch: DataFrame, number: int) -> None:
         # The stream has its own copy of the session, so this setting does not reach the caller's.
         batch.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        store = Store(batch.sparkSession, location)
-        if number <= store.last_batch:
-            # Spark's own state advances only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        store = open_store(batch.sparkSession, location, table)
+        if number > store.last_batch:
             apply(store, batch)
             store.commit(number)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
-    return writer.option("checkpointLocation", f"{location}/checkpoint")
+    open_store(stream.sparkSession, location, table)
+    return stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{location}/checkpoint")
 
 
 def drain(writer: DataStreamWriter) -> None:

@@ -91,6 +91,11 @@ def stop_at_commit(number: int):
         yield
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each standard table."""
     connection = duckdb.connect()

@@ -1,13 +1,16 @@
 """Keyed Parquet tables."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from quartercast.schemas import BOOLEAN, INT, STRING, schema_of
+from quartercast.schemas import BOOLEAN, DATE, INT, STRING, schema_of
 from quartercast.sources import store as storage
 from quartercast.sources.store import REMOVED, Store, Table
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
-STOCK = Table("stock", schema_of(item=STRING, amount=INT), ["item"], sorted_by="item")
+STOCK = Table("stock", schema_of(item=STRING, amount=INT), ["item"], hashed_by=["item"])
 
 
 def changes(spark, amounts: dict):
@@ -58,3 +61,33 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first.commit()
     with pytest.raises(FileExistsError):
         second.commit()
+
+
+def test_a_lookup_of_many_keys_opens_only_their_partitions(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    stock = spark.range(20_000).selectExpr("string(id) as item", "int(id) as amount")
+    store.upsert(STOCK, stock)
+    wanted = stock.where(F.pmod(F.hash("item"), F.lit(8)) == 3)
+    for other in tmp_path.glob("stock/*/part=[!3]/*.parquet"):
+        other.write_text("made unreadable for the test")
+    assert wanted.count() > 2000
+    assert_same_rows(store.lookup(STOCK, wanted.select("item")), wanted)
+
+
+def test_partitions_without_changes_are_read_past_the_join(spark, tmp_path):
+    sales = Table("sales", schema_of(day=DATE, amount=INT), ["day"], dated_by="day")
+    store, year = Store(spark, str(tmp_path)), spark.range(366).selectExpr("date'2024-01-01' + int(id) as day")
+    store.upsert(sales, year.withColumn("amount", F.lit(1)))
+    store.upsert(sales, year.where("month(day) = 12").withColumn("amount", F.lit(2)))
+    assert_same_rows(store.read(sales).groupBy("amount").count(), [(1, 335), (2, 31)])
+    before_join, joined = plan_of(store.read(sales)).split("LeftAnti")
+    assert re.search(r"PartitionFilters: [^]]*NOT \(part#\d+ = 20244\)", before_join) and "Exchange" not in before_join
+    assert re.search(r"PartitionFilters: [^]]*, \(part#\d+ = 20244\)", joined)
+
+
+def test_stored_settings_cannot_change_unnoticed(spark, tmp_path):
+    first = Store(spark, str(tmp_path))
+    first.require(weight=0.25)
+    first.commit()
+    with pytest.raises(ValueError, match="weight 0.25, not 0.7"):
+        Store(spark, str(tmp_path)).require(weight=0.7)

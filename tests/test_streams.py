@@ -1,5 +1,6 @@
 """Streams end at the same tables however their input is batched, redelivered or interrupted."""
 
+import shutil
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -17,7 +18,7 @@ from quartercast.jobs.refresh import DERIVED_DAYS
 from quartercast.plans import streams_sql
 from quartercast.schemas import TABLES, UPDATES
 from quartercast.sources.store import Store, Table
-from quartercast.sources.tables import read_table
+from quartercast.sources.tables import read_table, stream_reader
 from quartercast.streaming import feeds, forecasts, monitors
 from quartercast.streaming.sink import drain
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, period, stop_at_commit
@@ -102,6 +103,28 @@ def test_batches_with_a_stop_and_a_replay_end_at_the_defined_table(spark, tmp_pa
     assert_matches_sql(Store(spark, inbox.location).read(stream.table), stream.sql, messy_tables)
 
 
+def test_a_second_stream_or_a_new_checkpoint_on_one_store_is_refused(spark, tmp_path, messy_tables):
+    inbox = Inbox(spark, tmp_path, "day_updates")
+    inbox.deliver(in_thirds(messy_tables, "day_updates")[0])
+    drain(monitors.arrival_stream(inbox.rows, inbox.location))
+    with pytest.raises(ValueError, match="stream arrivals, not silences"):
+        monitors.silence_stream(inbox.rows, inbox.location)
+    without_checkpoint = shutil.copytree(inbox.location, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="checkpoint .*, not a new one"):
+        monitors.arrival_stream(inbox.rows, str(without_checkpoint))
+
+
+def test_a_backlog_is_drained_in_bounded_batches_without_state(spark, tmp_path, messy_tables):
+    inbox = Inbox(spark, tmp_path, "day_feed")
+    for rows in in_thirds(messy_tables, "day_feed"):
+        inbox.deliver(rows)
+    one_by_one = stream_reader(spark, batch_bytes=1).schema(TABLES["day_feed"]).parquet(str(inbox.folder))
+    drain(forecasts.quarter_to_date_stream(one_by_one, inbox.location))
+    store = Store(spark, inbox.location)
+    assert store.last_batch == 2 and not Path(inbox.location, "checkpoint", "state").exists()
+    assert_matches_sql(store.read(forecasts.RUNNING_TOTALS), streams_sql.RUNNING_TOTALS, messy_tables)
+
+
 def test_replayed_lines_are_ingested_once(spark, tmp_path, messy_tables):
     inbox = Inbox(spark, tmp_path, "feed_lines")
     for lines in in_thirds(messy_tables, "feed_lines")[::-1]:
