@@ -6,6 +6,7 @@ differ in their headers and broken lines must be set aside, so lines are checked
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An RFC 4180 field. Possessive quantifiers keep matching linear on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -53,11 +54,6 @@ def is_decimal(text: Column) -> Column:
     return _is_whole(text, _DECIMAL)
 
 
-def to_number(text: Column) -> Column:
-    """The value of a decimal number; null for anything else."""
-    return F.when(is_decimal(text), text.try_cast("double"))
-
-
 def to_date(text: Column) -> Column:
     """A real date written yyyy-MM-dd; null for anything else."""
     return F.when(_is_whole(text, _DATE), text.try_cast("date"))
@@ -71,3 +67,17 @@ def to_date_ignoring_time(text: Column) -> Column:
 def to_utc_timestamp(text: Column) -> Column:
     """A real time written yyyy-MM-dd HH:mm:ss, taken as UTC; null for anything else."""
     return F.when(_is_whole(text, f"{_DATE} {_CLOCK}"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def to_type(text: Column, kind: T.DataType) -> Column:
+    """The value of a field in the given type; null if it is not written as one. Numbers are not trimmed."""
+    match kind:
+        case T.IntegralType():
+            return F.when(is_integer(text), text.try_cast(kind))
+        case T.FractionalType():
+            return F.when(is_decimal(text), text.try_cast(kind))
+        case T.DateType():
+            return to_date_ignoring_time(text)
+        case T.TimestampType():
+            return to_utc_timestamp(text)
+    return text.try_cast(kind)

@@ -5,10 +5,11 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.operators.expansion import expand_to_days, planned_row_counts
+from quartercast.operators.expansion import period_spans, planned_row_counts, spread_evenly
 from quartercast.operators.layout import as_feed_rows, chart_points, standard_feed, with_day_rows
-from quartercast.sources.feeds import Reading, read_feed, write_feed
+from quartercast.sources.feeds import Reading, load_feed, read_feed, read_records, write_feed
 from quartercast.sources.filesystem import check_apart
+from quartercast.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -26,15 +27,18 @@ def run_daily(
     *,
     chart_output: str | None = None,
     ranking: DataFrame | None = None,
+    quarantine: str | None = None,
     **reading: Unpack[Reading],
 ) -> DailyOutput:
     """Convert the feed at ``source`` and write its day rows to ``output``, replacing earlier ones.
 
     With ``chart_output``, the cumulative line of every series is written there too, ready to draw.
     ``ranking`` is a table of ``duration`` and ``duration_rank`` to use in place of the built-in order.
+    A CSV line with broken quoting stops the run before anything is replaced, unless a ``quarantine`` is named.
     """
-    check_apart(spark, source, output, chart_output)
-    return publish_days(read_feed(spark, source, **reading), output, chart_output=chart_output, ranking=ranking)
+    check_apart(spark, source, output, chart_output, quarantine)
+    feed = load_feed(spark, source, quarantine=quarantine, **reading)
+    return publish_days(feed, output, chart_output=chart_output, ranking=ranking)
 
 
 def publish_days(
@@ -42,17 +46,30 @@ def publish_days(
 ) -> DailyOutput:
     """``run_daily`` for a feed that is already a DataFrame."""
     standard = standard_feed(feed)
-    days = expand_to_days(standard, ranking)
-    written = write_feed(as_feed_rows(days, feed.schema), output)
+    spans = period_spans(standard, ranking)
+    days = spread_evenly(spans)
     if not chart_output:
-        return DailyOutput(written)
-    # Spreading the periods again costs less than parsing the far larger day files.
-    points = chart_points(with_day_rows(standard, days))
-    return DailyOutput(written, write_feed(points, chart_output))
+        return DailyOutput(write_feed(as_feed_rows(days, feed.schema), output))
+    # The spans are far fewer than the days, so it is they that are kept and fanned out twice.
+    with cached(spans):
+        written = write_feed(as_feed_rows(days, feed.schema), output)
+        return DailyOutput(written, write_feed(chart_points(with_day_rows(standard, days)), chart_output))
 
 
 def dry_run(
-    spark: SparkSession, source: str, *, ranking: DataFrame | None = None, **reading: Unpack[Reading]
+    spark: SparkSession,
+    source: str,
+    *,
+    ranking: DataFrame | None = None,
+    skip_broken: bool = False,
+    **reading: Unpack[Reading],
 ) -> DataFrame:
-    """Check the feed's columns and tell, per ticker, what both jobs would read and write. Writes nothing."""
-    return planned_row_counts(standard_feed(read_feed(spark, source, **reading)), ranking)
+    """Check the feed's columns and tell, per ticker, what both jobs would read and write. Writes nothing.
+
+    ``skip_broken`` leaves out the lines that a run with a quarantine would set aside.
+    """
+    if skip_broken:
+        feed = read_records(spark, source, **reading).where("not broken").select("record.*")
+    else:
+        feed = read_feed(spark, source, **reading)
+    return planned_row_counts(standard_feed(feed), ranking)

@@ -5,21 +5,24 @@ So the input is read once, every row lands in exactly one of them, and a rerun r
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from quartercast.functions.columns import filled
+from quartercast.functions.columns import filled, quoted
 from quartercast.functions.forecasts import DEFAULT_WEIGHT
 from quartercast.jobs.daily import publish_days
 from quartercast.jobs.quarterly import publish_report
-from quartercast.operators.deliveries import parse_lines
+from quartercast.operators.deliveries import delivered_schema, parse_lines
 from quartercast.operators.layout import standard_feed
 from quartercast.operators.quality import row_rules, with_problems
 from quartercast.schemas import BIGINT, DAY, FEED, STRING, schema_of
-from quartercast.sources.filesystem import replacing
+from quartercast.sources.feeds import Reading, read_records
+from quartercast.sources.filesystem import check_apart, replacing
 from quartercast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -65,26 +68,49 @@ def validate_feed(feed: DataFrame, output: str) -> Validation:
     return Validation(accepted.drop("problems"), quarantine, broken_rules)
 
 
-def ingest_deliveries(files: DataFrame, lines: DataFrame, output: str) -> Intake:
-    """Store delivered lines as typed records, and unreadable ones with their text and the reason."""
-    parsed = parse_lines(files, lines).withColumn("line_text", F.when(filled("reason"), F.col("line_text")))
+def migrate_files(spark: SparkSession, source: str, output: str, **reading: Unpack[Reading]) -> Validation:
+    """Take CSV files of any dialect over into a typed table. Broken lines are set aside with their file and text."""
+    check_apart(spark, source, output)
+    records = read_records(spark, source, **reading)
+    origin = F.when(F.col("broken"), F.struct("file", "line_text")).alias("_broken")
+    rows, counts = records.select("record.*", origin), Observation()
+    _write_sorted_out(rows.observe(counts, F.count("_broken").alias("broken_quoting")), F.isnull("_broken"), output)
+    broken_rules = {"broken_quoting": 0} | counts.get
+    log.info("lines per broken rule: %s", broken_rules)
+    accepted, quarantine = _read_sorted_out(spark, rows.schema, output)
+    return Validation(accepted.drop("_broken"), quarantine.select("_broken.*"), broken_rules)
+
+
+def ingest_deliveries(
+    files: DataFrame, lines: DataFrame, output: str, types: Mapping[str, DataType] | None = None
+) -> Intake:
+    """Store delivered lines as typed records, and unreadable ones with their text and the reason.
+
+    With ``types``, if only an empty one, all further columns of the files are kept: typed by name, or else as text.
+    """
+    parsed = parse_lines(files, lines, FEED if types is None else delivered_schema(files, types))
+    parsed = parsed.withColumn("line_text", F.when(filled("reason"), F.col("line_text")))
     _write_sorted_out(parsed, F.isnull("reason"), output)
-    return read_ingested(files.sparkSession, output)
+    return read_ingested(files.sparkSession, output, parsed.schema)
 
 
-def read_ingested(spark: SparkSession, output: str) -> Intake:
+def read_ingested(spark: SparkSession, output: str, schema: StructType = _PARSED_LINES) -> Intake:
     """The tables that ``ingest_deliveries`` has written at ``output`` or in its ``name=value`` subfolders."""
-    records, skipped = _read_sorted_out(spark, _PARSED_LINES, output)
+    records, skipped = _read_sorted_out(spark, schema, output)
     return Intake(
-        records.select("file_id", "line_no", *FEED.names),
+        records.select(*map(quoted, schema.names)).drop("reason", "line_text"),
         skipped.select("file_id", "line_no", "reason", "line_text"),
     )
 
 
 def ingest_summary(ingested: Intake) -> DataFrame:
-    """Per file, how many lines were loaded and skipped, and what the records with date and value amount to."""
+    """Per file, how many lines were loaded and skipped, and what the records with date and value amount to.
+
+    Lines that belong to no listed file are in the quarantine, but have no row here.
+    """
     is_usable = filled("periodend", "value")
-    lines = ingested.accepted.unionByName(ingested.quarantine, allowMissingColumns=True)
+    skipped = ingested.quarantine.where(F.col("reason") != "no_file")
+    lines = ingested.accepted.unionByName(skipped, allowMissingColumns=True)
     return lines.groupBy("file_id").agg(
         F.count_if(F.isnull("reason")).alias("loaded_rows"),
         F.count("reason").alias("skipped_lines"),

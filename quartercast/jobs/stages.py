@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, check_weight
 from quartercast.jobs.daily import run_daily
 from quartercast.jobs.quarterly import publish_report
-from quartercast.sources.feeds import Reading, files_signature, is_single_file, read_feed
+from quartercast.sources.feeds import Reading, files_signature, is_single_file, read_written
 from quartercast.sources.filesystem import check_apart, read_text, write_text
 
 STAGES = ("daily", "quarterly", "both")
@@ -31,31 +31,33 @@ def run_stages(
     *,
     stage: str = "both",
     weight: float = DEFAULT_WEIGHT,
+    quarantine: str | None = None,
     **reading: Unpack[Reading],
 ) -> DataFrame:
     """Run one stage or both, and return the output of the last.
 
-    With 'both', day rows that were finished from the same input files are kept instead of converted again.
+    With 'both', day rows that were finished from the same input files, read the same way, are kept.
     """
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {', '.join(STAGES)}, got {stage!r}")
     if is_single_file(days_output):
         raise ValueError(f"the stages hand over through a folder, but {days_output} names a single file")
     check_weight(weight)
-    check_apart(spark, source, days_output, report_output)
+    check_apart(spark, source, days_output, report_output, quarantine)
     converted_from = _finished_input(spark, days_output)
 
     if stage == "quarterly":
         if converted_from is None:
             raise UnfinishedStageError(f"{days_output} holds no finished day rows; run the daily stage first")
     else:
-        signature = files_signature(spark, source)
+        options = sorted(f"{name}={value}" for name, value in reading.items() if value)
+        signature = " ".join([files_signature(spark, source), *options])
         if stage == "daily" or converted_from != signature:
-            run_daily(spark, source, days_output, **reading)
+            run_daily(spark, source, days_output, quarantine=quarantine, **reading)
             marker = {"input": signature, "days": files_signature(spark, days_output)}
             write_text(spark, f"{days_output}/{FINISHED_MARKER}", json.dumps(marker))
 
-    days = read_feed(spark, days_output, multiline=True)
+    days = read_written(spark, days_output)
     return days if stage == "daily" else publish_report(days, report_output, weight=weight, unique_days=True).report
 
 

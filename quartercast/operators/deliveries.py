@@ -1,25 +1,28 @@
 """Delivered CSV files, given as one table of files with their headers and one of numbered lines.
 
-The file table grows with the data and one file may hold much of it. So headers are not broadcast, and lines
-are not grouped by file: each header is copied to the blocks of line numbers that its file has, and the join
-is on file and block.
+The file table grows with the data and one file may hold much of it. So each header is copied to the blocks of
+line numbers that its file has, and the join is on file and block. Spark broadcasts the headers where it measures
+them to be small, and otherwise spreads a large file's lines over many tasks.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from quartercast.functions import csv_text
 from quartercast.operators.skew import WindowColumns, with_window_columns
-from quartercast.schemas import DATE, DOUBLE, FEED, TIMESTAMP
+from quartercast.schemas import FEED, STRING
 from quartercast.sources.scratch import materialize
 
 LINES_PER_BLOCK = 50_000
 
-_CONVERSIONS = {
-    DATE: csv_text.to_date_ignoring_time,
-    DOUBLE: csv_text.to_number,
-    TIMESTAMP: csv_text.to_utc_timestamp,
-}
+MAX_COLUMNS = 1_000
+
+# The columns that ``parse_lines`` and its stored tables add. A sender's column of such a name gets a prefix.
+_OWN_COLUMNS = ("file_id", "line_no", "reason", "line_text", "table")
+_SENDERS_PREFIX = "sender:"
 
 # One bit per type that a field can fit, narrowest first.
 _TYPE_BITS = {"integer": 1, "double": 2, "date": 4, "timestamp": 8}
@@ -45,30 +48,36 @@ def lines_with_headers(files: DataFrame, lines: DataFrame, **per_file: Column) -
         .when(text == F.col("header_line"), "repeated_header")
         .when(~csv_text.is_well_quoted(text), "broken_quoting")
     )
-    return lines.join(blocks.hint("shuffle_hash"), ["file_id", "block"], "left").withColumn("reason", reason)
+    return lines.join(blocks, ["file_id", "block"], "left").withColumn("reason", reason)
+
+
+def delivered_schema(files: DataFrame, types: Mapping[str, DataType]) -> StructType:
+    """The feed columns, then all others that a header or ``types`` names, in lower case. Untyped ones are text."""
+    names = files.select(F.explode(csv_text.header_names("header_line"))).distinct().take(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do all files begin with a header?")
+    further = {name: STRING for (name,) in names if name} | {name.lower(): kind for name, kind in types.items()}
+    return StructType([*FEED, *(StructField(name, further[name]) for name in sorted(further.keys() - FEED.names))])
 
 
-def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line as the ten typed feed columns under its own file's header, or with the ``reason`` it has none.
+def parse_lines(files: DataFrame, lines: DataFrame, schema: StructType = FEED) -> DataFrame:
+    """Each line as the typed columns of ``schema`` under its own file's header, or with the ``reason`` it has none.
 
     Header names match ignoring case. Absent, empty and unreadable fields are null; surplus ones are ignored.
     """
     names = csv_text.header_names("header_line")
-    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in FEED.names))
+    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in schema.names))
     fields = F.when(F.isnull("reason"), csv_text.split_fields(F.col("line_text")))
-    picked = {name: F.get("fields", F.col("places")[number]) for number, name in enumerate(FEED.names)}
-    converted = {
-        field.name: _CONVERSIONS[field.dataType](F.col(field.name))
-        for field in FEED
-        if field.dataType in _CONVERSIONS
-    }
+    slots = [f"field_{number}" for number in range(len(schema))]
+    stored_names = (_SENDERS_PREFIX + name if name in _OWN_COLUMNS else name for name in schema.names)
+    typed = (csv_text.to_type(F.col(slot), field.dataType) for slot, field in zip(slots, schema))
     return (
         lines_with_headers(files, lines, places=places)
         .withColumn("fields", fields)
-        .withColumns(picked)
-        .withColumns({name: csv_text.field_text(F.col(name)) for name in FEED.names})
-        .withColumns(converted)
-        .select("file_id", "line_no", *FEED.names, "reason", "line_text")
+        .withColumns({slot: F.get("fields", F.col("places")[number]) for number, slot in enumerate(slots)})
+        .withColumns({slot: csv_text.field_text(F.col(slot)) for slot in slots})
+        .select("file_id", "line_no", *typed, "reason", "line_text")
+        .toDF("file_id", "line_no", *stored_names, "reason", "line_text")
     )
 
 

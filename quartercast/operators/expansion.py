@@ -5,6 +5,7 @@ is called. The earliest period of a series therefore covers nothing and only sup
 All choosing and ordering is done on period rows; the fan-out into days comes last and is never shuffled.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,19 +18,20 @@ from quartercast.operators.versions import VERSION, last_of_each_date, latest_by
 from quartercast.schemas import PERIOD, SERIES
 
 
-def spans_of(periods: DataFrame, ranking: DataFrame | None = None) -> DataFrame:
+def spans_of(periods: DataFrame, ranking: DataFrame | None = None, *, series: Sequence[str] = SERIES) -> DataFrame:
     """The days, daily rate and opening total of each period at its series' finest cadence.
 
     ``periods`` must be free of copies. Undated ones count in choosing the cadence and then drop out.
+    ``series`` names the columns that tell one history from another.
     """
-    finest = F.min(cadence_preference()).over(Window.partitionBy(*SERIES))["duration"]
+    finest = F.min(cadence_preference()).over(Window.partitionBy(*series))["duration"]
     ranked = with_duration_rank(periods, ranking)
     kept = ranked.withColumn("finest", finest).where("duration = finest and periodend is not null")
-    in_order = Window.partitionBy(*SERIES, "duration").orderBy("periodend")
+    in_order = Window.partitionBy(*series, "duration").orderBy("periodend")
     start = F.lag("periodend").over(in_order)
     length = F.datediff("periodend", start)
     spans = kept.select(
-        *SERIES,
+        *series,
         "duration",
         start.alias("span_start"),
         F.date_sub("periodend", 1).alias("span_end"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.jobs import intake
 from quartercast.operators import deliveries
+from quartercast.schemas import BIGINT, DOUBLE, FEED
 from quartercast.sources.scratch import scratch_folder
 from quartercast.sources.tables import read_table
 
@@ -18,6 +19,13 @@ def csv_feed_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return intake.ingest_deliveries(*_files_and_lines(spark, tables), f"{output}/lines").accepted
 
 
+def extra_column_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Read deliveries and keep the further columns that senders add, two of them typed by name."""
+    output, types = scratch_folder(spark, "ingest"), {"batch": BIGINT, "panel_share": DOUBLE}
+    records = intake.ingest_deliveries(*_files_and_lines(spark, tables), f"{output}/lines", types).accepted
+    return records.select("file_id", "line_no", *FEED.names, *types)
+
+
 def csv_to_daily_job(spark: SparkSession, tables: str) -> DataFrame:
     """Run the daily job on raw deliveries."""
     output = scratch_folder(spark, "daily")

@@ -33,6 +33,13 @@ SELECT file_id, line_no, {_text("ticker")}, {_text("indexname")}, {_text("durati
 FROM {_READABLE_LINES}
 """
 
+RECORDS_WITH_FURTHER_COLUMNS = f"""
+FROM ({TYPED_RECORDS}) JOIN (
+    SELECT file_id, line_no, {_typed("batch", "[+-]?[0-9]+", "BIGINT")}, {_typed("panel_share", _NUMBER, "DOUBLE")}
+    FROM {_READABLE_LINES}
+) USING (file_id, line_no)
+"""
+
 DELIVERED_DAY_ROWS = f"WITH records AS ({TYPED_RECORDS}) FROM {derived_days('records')}"
 
 DELIVERED_REPORT = f"WITH records AS ({TYPED_RECORDS}) {report('records', weight=0.25)}"

@@ -18,7 +18,7 @@ WITH records AS (SELECT *, periodend IS NOT NULL AND value IS NOT NULL AS is_usa
 SELECT file_id, count(is_usable) AS loaded_rows, count(*) - loaded_rows AS skipped_lines,
        count(*) FILTER (is_usable) AS usable_rows, max(periodend) FILTER (is_usable) AS last_periodend,
        sum(value) FILTER (is_usable) AS value_sum
-FROM feed_lines LEFT JOIN records USING (file_id, line_no) GROUP BY file_id
+FROM feed_lines SEMI JOIN feed_files USING (file_id) LEFT JOIN records USING (file_id, line_no) GROUP BY file_id
 """
 
 LATEST_DAYS = f"""

@@ -1,15 +1,18 @@
 """Feeds as files. The odd and deliberately broken text in here is made up for the tests."""
 
-from datetime import date, datetime
+import itertools
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from quartercast.jobs.daily import run_daily
+from quartercast.jobs.intake import ingest_deliveries
 from quartercast.operators.deliveries import parse_lines
-from quartercast.schemas import FEED
-from quartercast.sources import feeds
+from quartercast.schemas import BIGINT, DOUBLE, FEED, STRING, schema_of
+from quartercast.sources.csv_files import BrokenRecordError, Dialect
 from quartercast.sources.deliveries import read_deliveries
-from quartercast.sources.feeds import read_feed, write_feed
+from quartercast.sources.feeds import read_feed, watch_feed, write_feed
 from quartercast.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.support import FIRST_QUARTER, assert_same_rows, frame, period, settings
 
@@ -68,7 +71,7 @@ def test_a_senders_file_is_typed_by_its_header_and_bad_fields_become_null(spark,
         "2,2024-02-29 00:00:00",
     ]
     (tmp_path / "feed.csv").write_text("\r\n".join(lines))
-    feed = read_feed(spark, str(tmp_path / "feed.csv"), multiline=multiline)
+    feed = read_feed(spark, str(tmp_path / "feed.csv"), dialect=Dialect(multiline=multiline))
     assert feed.columns == lines[0].split(",")
     expected = [
         (1500.0, date(2024, 1, 31), "007", datetime(2024, 2, 1, 8, 30)),
@@ -78,9 +81,84 @@ def test_a_senders_file_is_typed_by_its_header_and_bad_fields_become_null(spark,
     assert_same_rows(feed, expected)
 
 
+@pytest.fixture
+def weekly_feed_with_an_unclosed_quote(tmp_path):
+    lines = [f"A,I,Week,{date(2022, 1, 3) + timedelta(weeks=week)},7,{7 * week},,,," for week in range(100)]
+    lines[3] += '"oops'
+    lines[50] += '"fine, really"'
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *lines]))
+    return str(tmp_path / "feed.csv")
+
+
+@pytest.mark.parametrize("task_bytes", ["500", "128m"])
+def test_a_broken_line_stops_the_job_or_is_set_aside(spark, tmp_path, weekly_feed_with_an_unclosed_quote, task_bytes):
+    locations = (weekly_feed_with_an_unclosed_quote, str(tmp_path / "days"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        with pytest.raises(Exception, match="broken quoting in .*feed.csv: A,I,Week,2022-01-24"):
+            run_daily(spark, *locations)
+        with pytest.raises(BrokenRecordError):
+            run_daily(spark, *locations, dialect=Dialect(multiline=True))
+        assert not (tmp_path / "days").exists()
+        assert run_daily(spark, *locations, quarantine=str(tmp_path / "broken")).days.count() == 693
+    (set_aside,) = read_feed(spark, str(tmp_path / "broken")).collect()
+    assert set_aside.file.endswith("feed.csv") and set_aside.line_text == 'A,I,Week,2022-01-24,7,21,,,,"oops'
+
+
+@pytest.mark.parametrize("lines", [['"oops', "b"], ['"oops', "b", '"oops'], ["a", 'x,"b\n', 'c"d']])
+def test_unclosed_quotes_are_found_where_records_may_span_lines(spark, tmp_path, lines):
+    (tmp_path / "feed.csv").write_text("\n".join(["ticker,remark", *lines]))
+    with pytest.raises(BrokenRecordError):
+        read_feed(spark, str(tmp_path / "feed.csv"), dialect=Dialect(multiline=True))
+
+
+@pytest.mark.parametrize("dialect", [Dialect(escape, lines) for escape in '"\\' for lines in (False, True)], ids=str)
+def test_every_short_text_is_read_in_each_dialect_by_jobs_and_streams(spark, tmp_path, dialect):
+    def field(text: str) -> str:
+        escaped = "".join(dialect.escape + sign if sign in ('"', dialect.escape) else sign for sign in text)
+        return f'"{escaped}"' if set(text) & set(',"\n') else text
+
+    signs = 'a ,"\\' + "\n" * dialect.multiline
+    texts = ["".join(text) for size in range(1, 5) for text in itertools.product(signs, repeat=size)]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.csv").write_text("\n".join(['"A",b', *(f"{field(text)},{field(text)}" for text in texts)]))
+    assert_same_rows(read_feed(spark, str(tmp_path / "inbox"), dialect=dialect), zip(texts, texts))
+    rows = watch_feed(spark, str(tmp_path / "inbox"), schema_of(a=STRING, b=STRING), dialect=dialect)
+    writer = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "streamed")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "streamed")), zip(texts, texts))
+
+
+def test_files_in_sparks_own_dialect_and_stray_quotes_are_read(spark, tmp_path):
+    feed = frame(spark, [row | {"indexname": 'Sales "net", EU'} for row in FIRST_QUARTER])
+    feed.write.csv(str(tmp_path / "feed"), header=True)
+    assert_same_rows(read_feed(spark, str(tmp_path / "feed"), dialect=Dialect(escape="\\")), feed)
+    with pytest.raises(Exception, match="name the escape character"):
+        read_feed(spark, str(tmp_path / "feed")).where("duration = 'Month'").count()
+    (tmp_path / "stray.csv").write_text('\N{BYTE ORDER MARK}ticker,remark\nA,5" disk\nB,\n')
+    assert_same_rows(read_feed(spark, str(tmp_path / "stray.csv")), [("A", '5" disk'), ("B", None)])
+
+
+def test_a_file_with_another_header_is_an_error(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("ticker,remark\nA,x\n")
+    (tmp_path / "2.csv").write_text("remark,ticker\ny,B\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_feed(spark, str(tmp_path)).collect()
+
+
+def test_further_columns_of_deliveries_are_typed_by_name_or_kept_as_text(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.csv").write_text(f"BATCH,ticker,Reason\n+7,A,late\n 7,B,\n7.0,C,\n{2**63},D,\n")
+    (tmp_path / "inbox" / "2.csv").write_text("ticker,lot.no\nE,007\n")
+    deliveries, types = read_deliveries(spark, str(tmp_path / "inbox")), {"Batch": BIGINT, "share": DOUBLE}
+    records = ingest_deliveries(*deliveries, str(tmp_path / "out"), types).accepted
+    further = [("batch", "bigint"), ("lot.no", "string"), ("sender:reason", "string"), ("share", "double")]
+    assert records.dtypes[-4:] == further
+    expected = [("A", 7, None, "late", None), ("E", None, "007", None, None), *((name, *[None] * 4) for name in "BCD")]
+    assert_same_rows(records.drop("file_id", "line_no", *FEED.names[1:]), expected)
+
+
 @pytest.mark.parametrize("remark, is_shared", [('a "b", c', True), ("a\nb", False)])
-def test_tasks_share_a_large_file_unless_a_field_has_a_line_break(spark, tmp_path, monkeypatch, remark, is_shared):
-    monkeypatch.setattr(feeds, "LARGE_FILE_BYTES", 1000)
+def test_tasks_share_a_written_file_unless_it_declares_line_breaks(spark, tmp_path, remark, is_shared):
     feed = frame(spark, [row | {"remark": remark} for row in FIRST_QUARTER * 40])
     write_feed(feed, str(tmp_path / "large.csv"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

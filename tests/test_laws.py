@@ -57,7 +57,7 @@ def test_the_report_does_not_depend_on_partitioning(spark, day_feed, partitions)
 
 
 def test_the_timeline_implies_the_report(day_feed):
-    assert_same_rows(report_of_timeline(forecast_timeline(day_feed)), mid_quarter_report(day_feed))
+    assert_same_rows(report_of_timeline(forecast_timeline(day_feed, mark_snapshots=True)), mid_quarter_report(day_feed))
 
 
 def test_a_filled_feed_has_no_gaps(day_feed):

@@ -4,11 +4,10 @@ import re
 
 import pytest
 
+from quartercast.jobs import daily, quarterly
 from quartercast.plans import backtests, conversion, day_series, forecasts, quality
-
-
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from quartercast.sources.feeds import write_feed
+from tests.support import FIRST_QUARTER, days, frame, plan_of
 
 
 @pytest.mark.parametrize(
@@ -45,3 +44,27 @@ def test_the_filter_and_the_choice_of_columns_reach_the_scan(spark, sample_table
     plan = plan_of(backtests.backtest_accuracy(spark, sample_tables))
     assert "EqualTo(duration,Day)" in plan
     assert "struct<ticker:string,indexname:string,duration:string,periodend:date,value:double>" in plan
+
+
+@pytest.mark.parametrize(
+    "run, rows, second_output",
+    [
+        (daily.run_daily, FIRST_QUARTER, "chart_output"),
+        (quarterly.run_quarterly, days("2024-01-01", "2024-03-31"), "timeline_output"),
+    ],
+    ids=["daily", "quarterly"],
+)
+def test_a_job_with_two_outputs_parses_csv_once_and_runs_few_spark_jobs(spark, tmp_path, run, rows, second_output):
+    write_feed(frame(spark, rows), str(tmp_path / "feed.csv"))
+    context, history = spark.sparkContext, spark._jsparkSession.sharedState().statusStore()
+    context.setJobGroup(second_output, second_output)
+    try:
+        run(spark, str(tmp_path / "feed.csv"), str(tmp_path / "first"), **{second_output: str(tmp_path / "second")})
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = history.executionsList().takeRight(20)
+    executions = [recent.apply(number) for number in range(recent.size())]
+    plans = [each.physicalPlanDescription() for each in executions if each.description() == second_output]
+    assert sum("Scan csv" in plan for plan in plans) == 1
+    assert len(context.statusTracker().getJobIdsForGroup(second_output)) <= 8
