@@ -1,25 +1,29 @@
 """The command line: one subcommand per job, and one that runs any ready-made query."""
 
 import argparse
+import itertools
 import logging
+import posixpath
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from quartercast.functions.forecasts import DEFAULT_WEIGHT
-from quartercast.jobs import backfill, daily, intake, learning, quarterly, refresh, stages, upsert
+from quartercast.jobs import audit, backfill, daily, intake, learning, quarterly, refresh, stages, upsert
 from quartercast.operators.layout import standard_feed
 from quartercast.plans.catalog import QUERIES, purpose
 from quartercast.session import session_builder
+from quartercast.sources.csv_files import Dialect
 from quartercast.sources.deliveries import read_deliveries
-from quartercast.sources.feeds import Reading, read_feed, watch_feed, write_feed
+from quartercast.sources.feeds import Reading, load_feed, read_feed, watch_feed, write_feed
 from quartercast.sources.filesystem import check_apart
 from quartercast.sources.store import Store
+from quartercast.sources.tables import BATCH_BYTES
 from quartercast.streaming.catalog import STREAM_JOBS
 from quartercast.streaming.feeds import ingest_folder_stream
 from quartercast.streaming.sink import drain, keep_running
@@ -28,16 +32,33 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-_SHOWN_ROWS = 50
+_PREVIEW_ROWS = 50
 _REFRESHERS = {"feed": upsert.upsert_feed, "days": refresh.refresh_day_table, "report": refresh.refresh_report}
 
 
-def _feed(spark: SparkSession, options: argparse.Namespace, path: str) -> DataFrame:
-    return standard_feed(read_feed(spark, path, multiline=options.multiline))
+def _feed(spark: SparkSession, options: argparse.Namespace, name: str = "input") -> DataFrame:
+    """The feed at the option ``name``. Broken lines of any but the input are set aside under that name beside it."""
+    quarantine = options.quarantine
+    if quarantine and name != "input":
+        quarantine = posixpath.join(posixpath.dirname(quarantine), f"{name}-{posixpath.basename(quarantine)}")
+    check_apart(spark, getattr(options, name), quarantine, options.output)
+    reading = Reading(types=_types(options), dialect=_dialect(options))
+    return standard_feed(load_feed(spark, getattr(options, name), quarantine=quarantine, **reading))
+
+
+def _dialect(options: argparse.Namespace) -> Dialect | None:
+    if options.escape is None and options.multiline is None:
+        return None
+    return Dialect(options.escape or Dialect.escape, bool(options.multiline))
+
+
+def _types(options: argparse.Namespace) -> dict[str, DataType] | None:
+    return options.types and {field.name: field.dataType for field in StructType.fromDDL(options.types)}
 
 
 def _reading(options: argparse.Namespace) -> Reading:
-    return Reading(schema=options.schema and StructType.fromDDL(options.schema), multiline=options.multiline)
+    schema = options.schema and StructType.fromDDL(options.schema)
+    return Reading(schema=schema, types=_types(options), dialect=_dialect(options))
 
 
 def _ranking(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -54,9 +75,12 @@ def _run_stream(writer: DataStreamWriter, options: argparse.Namespace) -> None:
 
 
 def _show_dry_run(spark: SparkSession, options: argparse.Namespace) -> None:
-    counts = daily.dry_run(spark, options.input, ranking=_ranking(spark, options), **_reading(options))
-    totals = counts.rollup("ticker").sum().toDF(*counts.columns).fillna({"ticker": "(all)"})
-    totals.orderBy("feed_rows", "ticker", ascending=[False, True]).show(_SHOWN_ROWS, truncate=False)
+    """Print the total and then every ticker, largest first. Rows are fetched one partition at a time."""
+    ranking, skip_broken = _ranking(spark, options), bool(options.quarantine)
+    counts = daily.dry_run(spark, options.input, ranking=ranking, skip_broken=skip_broken, **_reading(options))
+    totals = counts.rollup("ticker").sum().toDF(*counts.columns).orderBy("feed_rows", "ticker", ascending=[False, True])
+    for row in itertools.chain([counts.columns], totals.fillna({"ticker": "(all)"}).toLocalIterator()):
+        print("|" + "".join(f"{field:>14} |" for field in row))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,6 +92,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         chart_output=options.chart_output,
         ranking=_ranking(spark, options),
+        quarantine=options.quarantine,
         **_reading(options),
     )
 
@@ -80,6 +105,7 @@ def _quarterly(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         timeline_output=options.full_output,
         weight=options.weight,
+        quarantine=options.quarantine,
         **_reading(options),
     )
 
@@ -93,36 +119,52 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         stage=options.stage,
         weight=options.weight,
+        quarantine=options.quarantine,
         **_reading(options),
     )
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replay both jobs at every past mid-quarter, from only the periods published by then."""
+    quarterly.run_replay(
+        spark, options.input, options.output, weight=options.weight, quarantine=options.quarantine, **_reading(options)
+    )
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take CSV files of any dialect over into a typed table, and set broken lines aside."""
+    migrated = intake.migrate_files(spark, options.input, options.output, **_reading(options))
+    for rule, lines in migrated.broken_rules.items():
+        print(f"{rule}: {lines}")
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Sort a feed into a clean table and a quarantine, and count the rows that break each rule."""
     check_apart(spark, options.input, options.output)
-    for rule, rows in intake.validate_feed(_feed(spark, options, options.input), options.output).broken_rules.items():
+    for rule, rows in intake.validate_feed(_feed(spark, options), options.output).broken_rules.items():
         print(f"{rule}: {rows}")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read a folder of CSV files with differing headers into one typed table and a quarantine."""
     check_apart(spark, options.input, options.output)
-    intake.ingest_deliveries(*read_deliveries(spark, options.input), options.output)
+    intake.ingest_deliveries(*read_deliveries(spark, options.input), options.output, _types(options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Like ingest, but take in only the files that have landed since the last run."""
     check_apart(spark, options.input, options.output)
-    _run_stream(ingest_folder_stream(spark, options.input, options.output), options)
+    _run_stream(ingest_folder_stream(spark, options.input, options.output, options.batch_bytes), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current with the files that land in a folder."""
     check_apart(spark, options.input, options.history, options.store, options.output)
     job = STREAM_JOBS[options.table]
-    rows = watch_feed(spark, options.input, StructType.fromDDL(options.schema) if options.schema else job.reads)
-    history = _feed(spark, options, options.history) if options.history else None
-    _run_stream(job.writer(standard_feed(rows), options.store, history), options)
+    schema = StructType.fromDDL(options.schema) if options.schema else job.reads
+    rows = watch_feed(spark, options.input, schema, dialect=_dialect(options), batch_bytes=options.batch_bytes)
+    history = _feed(spark, options, "history") if options.history else None
+    _run_stream(job.writer(standard_feed(rows), options.store, history, options.weight), options)
     if options.output:
         write_feed(Store(spark, options.store).read(job.table), options.output)
 
@@ -130,23 +172,41 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge updates into a stored feed, day table or report; a new store is started from the input."""
     check_apart(spark, options.input, options.updates, options.store, options.output)
-    feed, updates = _feed(spark, options, options.input), _feed(spark, options, options.updates)
-    current = _REFRESHERS[options.table](feed, updates, options.store)
+    if options.weight is not None and options.table != "report":
+        raise ValueError("only the report holds a blend and takes a weight")
+    feed, updates = _feed(spark, options), _feed(spark, options, "updates")
+    blending = {"weight": options.weight} if options.table == "report" else {}
+    current = _REFRESHERS[options.table](feed, updates, options.store, **blending)
     if options.output:
         write_feed(current, options.output)
 
 
+def _reweight(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Republish a stored report with another blend weight, which later refreshes keep."""
+    check_apart(spark, options.input, options.output)
+    report = refresh.reweight_report(spark, options.input, options.weight)
+    if options.output:
+        write_feed(report, options.output)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish updates to a stored day table, holding back series that would lose days or move a finished quarter."""
+    check_apart(spark, options.input, options.updates, options.store, options.output)
+    feed, updates = _feed(spark, options), _feed(spark, options, "updates")
+    write_feed(audit.publish_audited(feed, updates, options.store, options.tolerance), options.output)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild one quarter of a day table from the input and its updates, leaving the others as published."""
     check_apart(spark, options.input, options.updates, options.output)
-    feed, updates = _feed(spark, options, options.input), _feed(spark, options, options.updates)
+    feed, updates = _feed(spark, options), _feed(spark, options, "updates")
     backfill.backfill_quarter(feed, updates, options.output, options.quarter)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict quarter totals, intervals and the risk of a miss with a stored model, or train it first."""
     check_apart(spark, options.input, options.model, options.output)
-    feed = _feed(spark, options, options.input)
+    feed = _feed(spark, options)
     if options.train_before:
         scores = learning.train_quarter_model(feed, options.model, options.train_before)
     else:
@@ -161,7 +221,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         write_feed(result, options.output)
     else:
-        result.show(_SHOWN_ROWS)
+        result.show(_PREVIEW_ROWS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -195,15 +255,27 @@ def _parser() -> argparse.ArgumentParser:
     both.set_defaults(ranking=None)
 
     validating = command(_validate, "the feed", "folder for the accepted and the quarantined rows")
-    command(_ingest, "folder of delivered files", "folder for the typed records and the quarantined lines")
+    replaying = command(_replay, "the period feed", "where to write the replayed forecasts")
+    migrating = command(_migrate, "the CSV file or folder", "folder for the typed rows and the broken lines")
+    ingesting = command(_ingest, "folder of delivered files", "folder for the typed records and the quarantined lines")
+    ingesting.add_argument("--types", help="keep further columns: those named as in 'batch bigint', others as text")
     watching = command(_watch, "the watched folder of delivered files", "folder for the checkpoint and both tables")
 
     refreshing = command(_refresh, "the feed", "where to export the current table", needs_output=False)
     refreshing.add_argument("table", choices=_REFRESHERS)
 
+    reweighting = command(_reweight, "the store of the report", "where to export the report", needs_output=False)
+    reweighting.add_argument("--weight", type=float, required=True, help="the new share of the run rate in the blend")
+
+    auditing = command(_audit, "the period feed", "where to write each series' status")
+    auditing.add_argument(
+        "--tolerance", type=float, default=audit.QUARTER_TOLERANCE, help="share by which a finished quarter may move"
+    )
+
     streaming = command(_stream, "the watched folder", "where to export the current table", needs_output=False)
     streaming.add_argument("table", choices=STREAM_JOBS)
     streaming.add_argument("--history", help="the day feed so far, which latest_days and nowcasts start from")
+    streaming.set_defaults(quarantine=None, types=None)
 
     rebuilding = command(_backfill, "the period feed", "folder of the day table")
     rebuilding.add_argument("--quarter", required=True, type=date.fromisoformat, help="first day of the quarter")
@@ -226,26 +298,31 @@ def _parser() -> argparse.ArgumentParser:
             default=added.get_default("run"),
             help="check the feed and count the rows that both jobs would read and write; write nothing",
         )
-    for added in (to_report, both):
+    for added in (to_report, both, replaying):
         added.add_argument(
             "--weight", type=float, default=DEFAULT_WEIGHT, help="share of the run rate in the blend (%(default)s)"
         )
-    for added in (refreshing, rebuilding):
+    for added in (refreshing, rebuilding, auditing):
         added.add_argument("--updates", required=True, help="new, late and corrected rows of the feed")
     for added in (refreshing, streaming):
+        added.add_argument("--weight", type=float, help="share of the run rate in the blend; a store keeps its first")
+    for added in (refreshing, streaming, auditing):
         added.add_argument("--store", required=True, help="folder of the stored tables")
     for added in (watching, streaming):
         added.add_argument("--every", help="keep running and look for new files at this interval, such as '5 minutes'")
-    for added in (to_days, to_report, both, streaming):
+        added.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input to take into one batch")
+    for added in (to_days, to_report, both, replaying, migrating, streaming):
         added.add_argument("--schema", help="all columns of the input in order, such as 'TICKER string, LOT int, ...'")
-    for added in (to_days, to_report, both, validating, refreshing, streaming, rebuilding, predicting):
-        added.add_argument(
-            "--single-line",
-            dest="multiline",
-            action="store_false",
-            default=None,
-            help="no CSV field holds a line break; spares a scan of large files",
-        )
+    reading_feeds = (to_days, to_report, both, replaying, validating, refreshing, auditing, rebuilding, predicting)
+    for added in reading_feeds:
+        added.add_argument("--quarantine", help="set CSV lines with broken quoting aside here instead of stopping")
+    for added in (*reading_feeds, migrating):
+        added.add_argument("--types", help="the types of some columns by name, such as 'LOT int, share double'")
+    for added in (*reading_feeds, migrating, streaming):
+        added.add_argument("--escape", help="what precedes a quote within quotes: a quote (the default) or a backslash")
+        lines = added.add_mutually_exclusive_group()
+        lines.add_argument("--multiline", action="store_true", default=None, help="CSV fields may hold line breaks")
+        lines.add_argument("--single-line", dest="multiline", action="store_false", default=None, help="they may not")
     return parser
 
 
@@ -265,7 +342,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.run(spark, options)
         log.info("%s: finished", options.command)
         return 0
-    except (ValueError, OSError, AnalysisException, stages.UnfinishedStageError) as problem:
+    except (ValueError, OSError, PySparkException, stages.UnfinishedStageError) as problem:
         print(f"quartercast {options.command}: {problem}", file=sys.stderr)
         return 1
     finally:

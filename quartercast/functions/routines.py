@@ -57,3 +57,17 @@ def simplify_line(x: np.ndarray, y: np.ndarray, *, tolerance: float) -> np.ndarr
             keep[split] = True
             stretches += [(first, split), (split, last)]
     return np.flatnonzero(keep).astype(np.int32)
+
+
+def split_into_levels(heights: np.ndarray, *, cost: float) -> np.ndarray:
+    """For each height, where its stretch begins in the split with the least squared deviation plus ``cost`` apiece."""
+    sums = np.append(0, np.cumsum(heights - heights.mean()))
+    least, last_start = np.zeros(len(sums)), np.zeros(len(sums), dtype=int)
+    for end in range(1, len(sums)):
+        # The sum of all squares is the same for every split and is left out.
+        options = least[:end] + cost - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+        least[end], last_start[end] = options.min(), options.argmin()
+    starts, end = np.zeros(len(heights)), len(heights)
+    while end:
+        starts[last_start[end] : end], end = last_start[end], last_start[end]
+    return starts

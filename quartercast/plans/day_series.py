@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartercast.models import episodes
 from quartercast.operators import day_series
 from quartercast.sources.tables import read_table
 
@@ -26,6 +27,11 @@ def shock_days(spark: SparkSession, tables: str) -> DataFrame:
     return day_series.shock_days(read_table(spark, tables, "day_feed"))
 
 
+def level_episode_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each series' weeks in episodes of steady level, with passing shocks told from lasting shifts in hindsight."""
+    return episodes.level_episodes(read_table(spark, tables, "day_feed"))
+
+
 def approx_chart_series(spark: SparkSession, tables: str) -> DataFrame:
     """Each cumulative line thinned to the points that a chart needs."""
     return day_series.thin_cumulative_lines(read_table(spark, tables, "day_feed"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.jobs.quarterly import run_quarterly
+from quartercast.jobs.quarterly import run_quarterly, run_replay
 from quartercast.jobs.stages import run_stages
 from quartercast.operators import error_bands, expansion, forecast_variants, layout, progress, report
 from quartercast.sources.scratch import scratch_folder
@@ -28,6 +28,11 @@ def feed_to_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return run_stages(spark, table_path(tables, "period_feed"), f"{output}/days", f"{output}/report")
 
 
+def point_in_time_replay_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay both jobs at every past mid-quarter from the periods published by then, beside the final totals."""
+    return run_replay(spark, table_path(tables, "period_feed"), f"{scratch_folder(spark, 'replay')}/forecasts")
+
+
 def mid_quarter_report(spark: SparkSession, tables: str) -> DataFrame:
     """The mid-quarter report straight from the period feed, without writing or shuffling any day row."""
     days = expansion.expand_to_days(read_table(spark, tables, "period_feed"))

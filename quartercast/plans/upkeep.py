@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.jobs import backfill, refresh, upsert
+from quartercast.jobs import audit, backfill, refresh, upsert
 from quartercast.operators import versions
+from quartercast.schemas import SERIES_QUARTER
 from quartercast.sources.scratch import save_table, scratch_folder
 from quartercast.sources.tables import read_feeds, read_table
 
@@ -22,7 +23,24 @@ def daily_refresh_job(spark: SparkSession, tables: str) -> DataFrame:
 def report_refresh_job(spark: SparkSession, tables: str) -> DataFrame:
     """Store the report of the day feed, then merge the updates into it and show how each forecast moved."""
     feed, updates = read_table(spark, tables, "day_feed"), read_table(spark, tables, "day_updates")
-    return refresh.refresh_report(feed, updates, scratch_folder(spark, "report"))
+    report = refresh.refresh_report(feed, updates, scratch_folder(spark, "report"))
+    return report.select(*SERIES_QUARTER, "as_of_date", "forecast_value", "original_value", "previous_forecast_value")
+
+
+def report_reweight_job(spark: SparkSession, tables: str, weight: float = 0.25) -> DataFrame:
+    """Store the report, republish it with another blend weight, and refresh it at the weight that it then holds."""
+    location, feed = scratch_folder(spark, "report"), read_table(spark, tables, "day_feed")
+    refresh.refresh_report(feed, None, location)
+    refresh.reweight_report(spark, location, weight)
+    report = refresh.refresh_report(feed, read_table(spark, tables, "day_updates"), location)
+    forecasts = ("forecast_value", "original_value", "first_forecast_value", "reweighted_forecast_value")
+    report = report.withColumnRenamed("previous_forecast_value", "first_forecast_value")
+    return report.select(*SERIES_QUARTER, "as_of_date", "weight", *forecasts)
+
+
+def audited_publish_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the day table, then its updates, holding back series that would lose days or move a finished quarter."""
+    return audit.publish_audited(*_periods_and_updates(spark, tables), scratch_folder(spark, "audited"))
 
 
 def period_feed_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from quartercast.plans.shared_sql import (
     DAYS_WITH_UPDATES,
     KEYED_PERIOD,
     PERIODS_WITH_UPDATES,
+    QUARTER,
     QUARTER_START,
     derived_days,
     forecasts,
@@ -12,6 +13,7 @@ from quartercast.plans.shared_sql import (
 )
 
 _PERIOD = "ticker, indexname, duration, periodend"
+_QUARTER_KEY = "ticker, indexname, quarter_start"
 
 REFRESHED_DAYS = f"""
 SELECT ticker, indexname, periodend, value, cumulativevalue FROM {derived_days(PERIODS_WITH_UPDATES)}
@@ -28,6 +30,39 @@ FROM {forecasts(kept_days(DAYS_WITH_UPDATES))} LEFT JOIN earlier USING (ticker,
 WHERE is_snapshot
 """
 
+REWEIGHTED_REPORT = f"""
+WITH first AS (
+    SELECT {_QUARTER_KEY}, hybrid AS first_forecast_value FROM {forecasts(kept_days())} WHERE is_snapshot
+), second AS (
+    SELECT {_QUARTER_KEY}, hybrid AS reweighted_forecast_value
+    FROM {forecasts(kept_days(), weight=0.25)} WHERE is_snapshot
+)
+SELECT {_QUARTER_KEY}, periodend AS as_of_date, 0.25::DOUBLE AS weight, hybrid AS forecast_value,
+       total AS original_value, first_forecast_value, reweighted_forecast_value
+FROM {forecasts(kept_days(DAYS_WITH_UPDATES), weight=0.25)}
+LEFT JOIN first USING ({_QUARTER_KEY}) LEFT JOIN second USING ({_QUARTER_KEY})
+WHERE is_snapshot
+"""
+
+AUDITED_SERIES = f"""
+WITH old AS (FROM {derived_days()}), new AS (FROM {derived_days(PERIODS_WITH_UPDATES)}),
+quarters AS (
+    SELECT ticker, indexname, {QUARTER}, count(*) FILTER (old.value NOTNULL AND new.value ISNULL) AS lost,
+           count(old.value) AS old_days, sum(old.value) AS old_sum, coalesce(sum(new.value), 0) AS new_sum
+    FROM old FULL JOIN new USING (ticker, indexname, periodend) GROUP BY ALL
+), audits AS (
+    SELECT ticker, indexname, sum(lost)::BIGINT AS lost_days,
+           count(*) FILTER (old_days = days_in_quarter AND abs(new_sum - old_sum) > 0.005 + 0.02 * abs(old_sum))
+               AS moved_quarters,
+           if(lost_days + moved_quarters > 0, 'held', 'published') AS status
+    FROM quarters GROUP BY ticker, indexname
+)
+SELECT ticker, indexname, status, lost_days, moved_quarters,
+       count(periodend) AS day_rows, max(periodend) AS last_day, sum(value) AS value_total
+FROM audits LEFT JOIN (SELECT *, 'held' AS status FROM old UNION ALL SELECT *, 'published' FROM new)
+USING (ticker, indexname, status) GROUP BY ALL
+"""
+
 UPSERTED_FEED = f"""
 SELECT {_PERIOD}, value, cumulativevalue, releaseddate, yoychange, indexhealth, remark,
        CASE WHEN in_feed THEN 'kept' WHEN bool_or(in_feed) OVER (PARTITION BY {_PERIOD}) THEN 'updated'

@@ -1,15 +1,22 @@
 """Queries that SQL cannot state, against slow and literal versions in NumPy."""
 
 from collections import defaultdict
-from datetime import timedelta
-from itertools import groupby, pairwise
+from datetime import date, timedelta
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pytest
 
+from quartercast.operators.expansion import expand_to_days
+from quartercast.operators.forecast_variants import current_quarter_nowcast
+from quartercast.operators.layout import as_feed_rows
+from quartercast.operators.progress import quarter_totals
+from quartercast.operators.replay import replay_forecasts
 from quartercast.operators.skew import HOT_GROUP_SETTING
 from quartercast.plans import backtests, conversion, day_series, learned, quality, shared_sql
 from quartercast.plans.shared_sql import EARLIER_QUARTERS, KEYED, KEYED_DAY, SCORED, greatest_per
+from quartercast.schemas import SERIES_QUARTER
+from quartercast.sources.tables import read_table
 from tests.support import assert_same_rows, duck, settings
 
 
@@ -100,6 +107,53 @@ def test_cumulative_lines_need_few_points(spark, sample_tables):
     assert sum(len(row.kept_days) for row in thinned) < sum(row.points for row in thinned) / 10
 
 
+def douglas_peucker_inner_points(x: np.ndarray, y: np.ndarray, bound: float) -> int:
+    misses = np.abs(y - np.interp(x, x[[0, -1]], y[[0, -1]]))
+    worst = misses.argmax()
+    if misses[worst] <= bound:
+        return 0
+    return 1 + sum(douglas_peucker_inner_points(x[part], y[part], bound) for part in np.s_[: worst + 1, worst:])
+
+
+def test_thinned_lines_have_at_most_twice_the_points_of_douglas_peucker(spark, tables):
+    latest = greatest_per("ticker, indexname, periodend", "releaseddate", "cumulativevalue")
+    points = f"FROM day_feed WHERE {KEYED_DAY} AND cumulativevalue NOTNULL {latest}"
+    needed = 0
+    for line in grouped(tables, f"SELECT ticker, indexname, periodend, cumulativevalue {points}").values():
+        x, y = np.array([(day.toordinal(), value) for day, value in line]).T
+        needed += min(len(line), 2) + douglas_peucker_inner_points(x, y, 0.005 * np.ptp(y))
+    assert sum(len(row.kept_days) for row in day_series.approx_chart_series(spark, tables).collect()) <= 2 * needed
+
+
+def test_episodes_are_a_cheapest_split_of_the_weeks(spark, tables):
+    weekly = f"""SELECT ticker, indexname, date_trunc('week', periodend)::DATE, avg(value)
+        FROM {shared_sql.kept_days()} GROUP BY ALL HAVING count(*) >= 5 AND avg(value) > 0.001"""
+    expected, found = grouped(tables, weekly), sorted(day_series.level_episode_history(spark, tables).collect())
+    assert_same_rows([row[:4] for row in found], [key + week for key, weeks in expected.items() for week in weeks])
+    for series, rows in islice(groupby(found, lambda row: row[:2]), 12):
+        heights, least = np.log([mean for _, mean in expected[series]]), [0.0]
+        for end in range(1, len(heights) + 1):
+            least.append(min(least[start] + 0.25 + heights[start:end].var() * (end - start) for start in range(end)))
+        episodes = [list(weeks) for _, weeks in groupby(rows, lambda row: row.episode_start)]
+        logs = [np.log([row.weekly_mean for row in weeks]) for weeks in episodes]
+        assert sum(0.25 + part.var() * len(part) for part in logs) == pytest.approx(least[-1], abs=1e-6)
+        levels = [np.nan, *(np.exp(part.mean()) for part in logs), np.nan]
+        for weeks, before, level, after in zip(episodes, levels, levels[1:], levels[2:]):
+            passing = len(weeks) <= 5 and (level - before) * (level - after) > 0
+            assert [row[4:] for row in weeks] == [(weeks[0].week_start, pytest.approx(level), passing)] * len(weeks)
+
+
+@pytest.mark.parametrize("quarter", [date(2023, 1, 1), date(2024, 4, 1), date(2024, 10, 1)], ids=str)
+def test_a_replay_is_both_jobs_run_on_what_had_been_released(spark, tables, quarter):
+    feed, cutoff = read_table(spark, tables, "period_feed"), f"{quarter.year}-{quarter.month + 2}-01"
+    known_days = expand_to_days(feed.where(f"releaseddate < '{cutoff} 00:00:00Z'")).where(f"periodend < '{cutoff}'")
+    nowcasts = current_quarter_nowcast(as_feed_rows(known_days)).drop("seasonal_forecast")
+    totals = quarter_totals(as_feed_rows(expand_to_days(feed))).select(*SERIES_QUARTER, "quarter_total")
+    expected = nowcasts.join(totals, list(SERIES_QUARTER), "left").where(f"quarter_start = '{quarter}'").collect()
+    assert expected
+    assert_same_rows(replay_forecasts(feed).where(f"quarter_start = '{quarter}'").drop("known_duration"), expected)
+
+
 def assert_percentiles(estimates: tuple, values: list[tuple]) -> None:
     """Each estimate of the 50th, 90th and 99th percentile is one of the values, at about the right rank."""
     ordered = np.array(values).ravel()

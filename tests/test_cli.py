@@ -1,7 +1,8 @@
 """The command line, from files to files."""
 
 import csv
-from datetime import date
+import json
+from datetime import date, datetime, time
 
 import pytest
 
@@ -52,6 +53,61 @@ def test_a_dry_run_writes_nothing(run, tmp_path, capsys):
     assert set(tmp_path.iterdir()) == before
 
 
+def test_a_dry_run_shows_every_ticker(spark, run, tmp_path, capsys):
+    rows = [row | {"ticker": f"T{number}"} for number in range(60) for row in FIRST_QUARTER]
+    write_feed(frame(spark, rows), str(tmp_path / "many.csv"))
+    assert run("daily --dry-run --input @many.csv --output @days") == 0
+    _, total, *tickers = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert total == "|(all)|300|60|0|5460|60|" and set(tickers) == {f"|T{number}|5|1|0|91|1|" for number in range(60)}
+
+
+def test_dialect_quarantine_and_types_by_name(spark, run, tmp_path, capsys):
+    lines = [f'A,"Sales \\"net\\", EU",Week,2024-01-{day},7,7,5' for day in ("01", "08")]
+    header = "ticker,indexname,duration,periodend,value,cumulativevalue,Lot"
+    # The last line is deliberately broken.
+    (tmp_path / "in.csv").write_text("\n".join([header, *lines, 'B,"oops']))
+    assert run("daily --input @in.csv --output @days.parquet --escape \\") == 1
+    assert 'B,"oops' in capsys.readouterr().err
+    assert run("daily --input @in.csv --output @days.parquet --escape \\ --quarantine @bad.csv --types LOT:int") == 0
+    written = spark.read.parquet(str(tmp_path / "days.parquet"))
+    assert written.dtypes[-1] == ("Lot", "int")
+    assert_same_rows(written.groupBy("indexname").count(), [('Sales "net", EU', 7)])
+    assert [row["line_text"] for row in records(tmp_path / "bad.csv")] == ['B,"oops']
+
+    assert run("migrate --input @in.csv --output @typed --escape \\ --types lot:int") == 0
+    assert "broken_quoting: 1" in capsys.readouterr().out
+    assert_same_rows(spark.read.parquet(str(tmp_path / "typed" / "table=accepted")).select("Lot"), [(5,), (5,)])
+
+
+def test_a_stored_report_keeps_its_weight_until_it_is_reweighted(spark, run, tmp_path, capsys):
+    write_feed(frame(spark, days("2024-01-01", "2024-03-01")), str(tmp_path / "days.csv"))
+    refresh = "refresh report --input @days.csv --updates @updates.csv --store @store --output @report.csv"
+    assert run(f"{refresh} --weight 0.5") == 0
+    assert [row["forecast_value"] for row in records(tmp_path / "report.csv")] == ["76.0"]
+    assert run(f"{refresh} --weight 0.7") == 1 and "weight 0.5, not 0.7" in capsys.readouterr().err
+    assert run("reweight --input @store --weight 0") == run(refresh) == 0
+    assert [row["forecast_value"] for row in records(tmp_path / "report.csv")] == ["61.0"]
+
+
+def test_streamed_nowcasts_keep_their_weight(spark, run, tmp_path, capsys):
+    write_feed(frame(spark, days("2023-10-01", "2023-10-02")), str(tmp_path / "history.csv"))
+    write_feed(frame(spark, days("2024-01-01", "2024-01-01", 2.0)), str(tmp_path / "inbox" / "1.csv"))
+    stream = "stream nowcasts --input @inbox --history @history.csv --store @store --output @now.csv --batch-bytes 99"
+    assert run(f"{stream} --weight 0.5") == 0
+    assert [row["hybrid_forecast"] for row in records(tmp_path / "now.csv")] == ["93.0"]
+    assert run(f"{stream} --weight 0.7") == 1 and "weight 0.5, not 0.7" in capsys.readouterr().err
+
+
+def test_audit_and_replay(spark, run, tmp_path):
+    assert run("audit --input @feed.csv --updates @updates.csv --store @store --output @status.csv") == 0
+    assert [(row["status"], row["day_rows"]) for row in records(tmp_path / "status.csv")] == [("published", "121")]
+    released = [row | {"releaseddate": datetime.combine(row["periodend"], time(9))} for row in FIRST_QUARTER]
+    write_feed(frame(spark, released), str(tmp_path / "released.csv"))
+    assert run("replay --input @released.csv --output @replayed.csv") == 0
+    (replayed,) = records(tmp_path / "replayed.csv")
+    assert list(replayed.values())[3:] == ["Month", "2024-01-31", "31.0", "91.0", "91.0", "120.0"]
+
+
 @pytest.mark.parametrize(
     "line, message",
     [
@@ -122,6 +178,7 @@ def test_predict_trains_once_and_then_scores(spark, run, tmp_path):
     write_feed(frame(spark, days("2023-10-01", "2024-03-31")), str(tmp_path / "days.parquet"))
     assert run("predict --input @days.parquet --model @model --output @new.csv --train-before 2024-01-01") == 0
     assert run("predict --input @days.parquet --model @model --output @all.csv") == 0
+    assert json.loads((tmp_path / "model" / "quarter_model.json").read_text())["training_rows"] == 1
     (newest,) = records(tmp_path / "new.csv")
     assert float(newest["predicted_total"]) == pytest.approx(91) and newest in records(tmp_path / "all.csv")
 

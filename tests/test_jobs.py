@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quartercast.jobs import backfill, daily, intake, quarterly, refresh, stages, upsert
+from quartercast.jobs import audit, backfill, daily, intake, quarterly, refresh, stages, upsert
 from quartercast.operators.expansion import expand_to_days
 from quartercast.operators.layout import FeedSchemaError
 from quartercast.schemas import PERIOD
@@ -147,6 +147,55 @@ def test_backfill_touches_one_quarter_and_can_be_repeated(spark, tmp_path):
     assert published and files_in(location / "quarter_start=2024-01-01") == published
 
 
+def test_a_failed_backfill_leaves_the_published_quarter_readable(spark, tmp_path, monkeypatch):
+    feed, location = frame(spark, FIRST_QUARTER), str(tmp_path / "days")
+    backfill.backfill_quarter(feed, frame(spark, []), location, date(2024, 1, 1))
+    failure = F.when(F.day("periodend") == 20, F.raise_error("stopped by the test")).otherwise(F.col("value"))
+    spread = backfill.spread_evenly
+    monkeypatch.setattr(backfill, "spread_evenly", lambda *a, **b: spread(*a, **b).withColumn("value", failure))
+    with pytest.raises(Exception, match="stopped by the test"):
+        backfill.backfill_quarter(feed, frame(spark, []), location, date(2024, 1, 1))
+    assert spark.read.parquet(location).agg(F.count("*"), F.sum("value")).first() == (91, 120)
+
+
+def test_an_audit_holds_back_harmful_updates_until_they_are_put_right(spark, tmp_path):
+    def restated(ticker: str, value: float | None, month: int = 6) -> dict:
+        return period("Month", "2024-03-01", value, 189.0, ticker=ticker, releaseddate=datetime(2024, month, 1))
+
+    feed = frame(spark, [row | {"ticker": ticker} for row in FIRST_QUARTER for ticker in "ABCD"])
+    updates = frame(spark, [restated("A", 60.0), restated("B", 87.0), restated("C", None)])
+    with stop_at_commit(2):
+        audit.publish_audited(feed, updates, str(tmp_path))
+    assert_same_rows(Store(spark, str(tmp_path)).read(audit.PUBLISHED_DAYS), expand_to_days(feed))
+    expected = [("A", "published", 0, 0, 122.0), ("B", "held", 0, 1, 120.0), ("C", "held", 29, 1, 120.0)]
+    for _ in range(2):
+        summary = audit.publish_audited(feed, updates, str(tmp_path)).drop("indexname", "day_rows", "last_day")
+        assert_same_rows(summary, [*expected, ("D", "published", 0, 0, 120.0)])
+
+    audit.publish_audited(feed, frame(spark, [restated("C", 58.0, month=7)]), str(tmp_path))
+    for_review = Store(spark, str(tmp_path)).read(audit.HELD_DAYS)
+    assert_same_rows(for_review.groupBy("ticker").sum("value"), [("B", 149.0)])
+
+
+def test_a_report_never_holds_two_weights(spark, tmp_path):
+    feed = frame(spark, [row | {"ticker": name} for name in "AB" for row in days("2024-01-01", "2024-03-01")])
+    updates, location = frame(spark, days("2024-03-02", "2024-03-02", 9.0)), str(tmp_path)
+    refresh.refresh_report(feed, None, location, weight=1.0)
+    stored_days = files_in(tmp_path / refresh.REPORTED_DAYS.name)
+    with stop_at_commit(1):
+        refresh.reweight_report(spark, location, 0.0)
+    shown = ("ticker", "weight", "forecast_value")
+    assert_same_rows(Store(spark, location).read(refresh.REPORT).select(*shown), [("A", 1.0, 91.0), ("B", 1.0, 91.0)])
+
+    refresh.reweight_report(spark, location, 0.0)
+    everything = files_in(tmp_path)
+    with pytest.raises(ValueError, match="weight 0.0, not 1.0"):
+        refresh.refresh_report(feed, updates, location, weight=1.0)
+    assert files_in(tmp_path) == everything and files_in(tmp_path / refresh.REPORTED_DAYS.name) == stored_days
+    refreshed = refresh.refresh_report(feed, updates, location)
+    assert_same_rows(refreshed.select(*shown), [("A", 0.0, 70.0), ("B", 0.0, 61.0)])
+
+
 def test_backfill_empties_a_quarter_that_lost_its_days(spark, tmp_path):
     updates = frame(spark, [period("Week", "2024-01-08")])
     table = backfill.backfill_quarter(frame(spark, FIRST_QUARTER), updates, str(tmp_path / "days"), date(2024, 1, 1))

@@ -43,6 +43,7 @@ DEFINITIONS = {
     conversion.feed_with_day_rows: conversion_sql.FEED_WITH_DAY_ROWS,
     conversion.spliced_cadence_expansion: conversion_sql.SPLICED_DAYS,
     deliveries.csv_feed_ingest: deliveries_sql.TYPED_RECORDS,
+    deliveries.extra_column_ingest: deliveries_sql.RECORDS_WITH_FURTHER_COLUMNS,
     deliveries.csv_to_daily_job: deliveries_sql.DELIVERED_DAY_ROWS,
     deliveries.csv_to_report_job: deliveries_sql.DELIVERED_REPORT,
     deliveries.csv_schema_inference: deliveries_sql.COLUMN_TYPES,
@@ -92,6 +93,8 @@ DEFINITIONS = {
     official.forecast_vs_official: official_sql.FORECAST_VS_OFFICIAL,
     upkeep.daily_refresh_job: upkeep_sql.REFRESHED_DAYS,
     upkeep.report_refresh_job: upkeep_sql.REFRESHED_REPORT,
+    upkeep.report_reweight_job: upkeep_sql.REWEIGHTED_REPORT,
+    upkeep.audited_publish_job: upkeep_sql.AUDITED_SERIES,
     upkeep.period_feed_upsert: upkeep_sql.UPSERTED_FEED,
     upkeep.quarter_backfill: upkeep_sql.BACKFILLED_QUARTERS,
     upkeep.restatement_history: upkeep_sql.RESTATEMENT_HISTORY,
