@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.sources.scratch import scratch_folder
+
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 
@@ -40,9 +42,12 @@ class UrlRule:
         return self.host + self.path
 
 
-def train_url_model(labelled: DataFrame, *, buckets: int = 1 << 16, penalty: float = 1e-4) -> PipelineModel | None:
+def train_url_model(
+    labelled: DataFrame, path: str | None = None, *, buckets: int = 1 << 16, penalty: float = 1e-4
+) -> PipelineModel | None:
     """Fit the model to all rows of ``labelled`` (url, blocked), with the n-grams hashed into ``buckets`` features.
 
+    The model is stored at the new location ``path``, or else in a scratch folder, for ``PipelineModel.load``.
     Rows without a label are skipped, and repeated ones weigh more. If no row has a label, there is no model.
     """
     examples = labelled.groupBy("url", F.col("blocked").cast("boolean").cast("double").alias("label")).count()
@@ -54,7 +59,10 @@ def train_url_model(labelled: DataFrame, *, buckets: int = 1 << 16, penalty: flo
         Normalizer(inputCol="hashed", outputCol="features"),
         LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    # A freshly fitted model holds on to the session, which Spark cannot always send to tasks. A stored one does not.
+    path = path or f"{scratch_folder(labelled.sparkSession, 'url-model')}/model"
+    Pipeline(stages=stages).fit(examples).save(path)
+    return PipelineModel.load(path)
 
 
 def judge_urls(

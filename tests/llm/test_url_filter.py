@@ -1,6 +1,9 @@
 """URL rules and the URL model. All URLs here are made up for the tests."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from quartercast.llm.queries import SITE_RULES
 from quartercast.llm.url_filter import UrlRule, drop_blocked, judge_urls, train_url_model
@@ -57,6 +60,13 @@ def test_the_model_judges_unseen_urls_and_rules_overrule_it(spark):
     assert judge_urls(pages(spark, []), SITE_RULES, model).collect() == []
 
 
+def test_a_stored_model_works_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    model = train_url_model(spark.createDataFrame(labelled_urls(range(40)), LABELLED), str(tmp_path / "model"))
+    urls = pages(spark, ["http://casino.example.org/"])
+    assert_same_rows(judge_urls(urls, [], model), judge_urls(urls, [], PipelineModel.load(str(tmp_path / "model"))))
+
+
 def test_no_labels_give_no_model_and_one_label_gives_its_verdict(spark):
     assert train_url_model(spark.createDataFrame([], LABELLED)) is None
     model = train_url_model(spark.createDataFrame([("http://a.org/", True)], LABELLED))
