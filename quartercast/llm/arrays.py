@@ -1,5 +1,7 @@
 """NumPy helpers for many sequences that lie end to end in one array."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -89,8 +91,7 @@ class Lockstep:
     """An order of elements in which a recurrence advances through all sequences at once.
 
     ``values[order]`` holds the first elements of all sequences, longest sequence first, then the second elements,
-    and so on. ``first`` is the slice of the first elements. ``steps`` pairs the slice of every later step with
-    that of its predecessors.
+    and so on. ``first`` is the slice of the first elements.
     """
 
     def __init__(self, offsets: np.ndarray):
@@ -99,11 +100,14 @@ class Lockstep:
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         self.order = offsets[longest_first][ranges(0, running)] + owners(running)
         self.first = slice(0, np.count_nonzero(lengths))
-        bounds = offsets_of(running).tolist()
-        self.steps = [
-            (slice(before, before + end - start), slice(start, end))
-            for before, start, end in zip(bounds, bounds[1:], bounds[2:])
-        ]
+        self._bounds = memoryview(offsets_of(running))
+
+    def steps(self, *, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For every step after the first, the slice of the elements' predecessors and that of the elements."""
+        numbers = range(len(self._bounds) - 2)
+        for number in reversed(numbers) if backwards else numbers:
+            before, start, end = self._bounds[number : number + 3]
+            yield slice(before, before + end - start), slice(start, end)
 
     def restore(self, stepped: np.ndarray) -> np.ndarray:
         """Put values that are in lockstep order back sequence by sequence."""

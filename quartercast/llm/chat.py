@@ -146,16 +146,25 @@ def check_turn_order(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMP
     )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Per conversation: the columns of ``check_turn_order``, all its ``segments`` in order, and their whole ``text``.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, *, turns_per_part: int | None = 1024
+) -> DataFrame:
+    """The columns of ``check_turn_order``, and the ``segments`` and whole ``text`` of each ``part`` of a conversation.
 
-    One result row holds a whole conversation. For those too long for that, keep the rows of ``format_turns``.
+    A part holds ``turns_per_part`` turn numbers, so ordinary conversations are one row and a huge one is spread over
+    tasks; its text is that of its parts in order, null last. With None, every conversation is one row.
     """
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
     segments = F.flatten(F.transform(ordered, lambda row: _segments(row.role, row.text, template)))
-    written = _standard(turns).groupBy(F.col("conv_id").alias("written_id")).agg(segments.alias("segments"))
-    both = check_turn_order(turns, template).join(written, F.col("conv_id").eqNullSafe(F.col("written_id")))
-    return both.drop("written_id").withColumn("text", F.array_join("segments.text", ""))
+    # As a struct, a null id joins like any other. The verdict is copied to the parts, so texts move only once.
+    conversation, key = F.struct("conv_id").alias("conversation"), ["conversation", "part"]
+    rows = _standard(turns).select("*", conversation, F.struct(part.alias("number")).alias("part"))
+    verdicts = check_turn_order(turns, template)
+    copied = rows.select(key).distinct().join(verdicts.select("*", conversation), "conversation")
+    written = rows.groupBy(key).agg(segments.alias("segments")).join(copied, key)
+    text = F.array_join("segments.text", "").alias("text")
+    return written.select(*verdicts.columns, F.col("part.number").alias("part"), "segments", text)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:

@@ -29,12 +29,12 @@ class ChainCRF:
         (bad_bad, bad_good), (good_bad, good_good) = self.transitions
         forward, backward, log_total = scores.copy(), np.zeros_like(scores), 0.0
         previous = np.full(len(scores), -1)
-        for before, now in chains.steps:
+        for before, now in chains.steps():
             into_bad = np.logaddexp(bad_bad, forward[before] + good_bad)
             forward[now] += np.logaddexp(bad_good, forward[before] + good_good) - into_bad
             log_total += into_bad.sum()
             previous[now] = np.arange(before.start, before.stop)
-        for before, now in reversed(chains.steps):
+        for before, now in chains.steps(backwards=True):
             ahead = scores[now] + backward[now]
             backward[before] = np.logaddexp(good_bad, good_good + ahead) - np.logaddexp(bad_bad, bad_good + ahead)
 
@@ -51,7 +51,7 @@ def fit_crf(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penal
     """The field under which ``labels`` are likeliest, less ``penalty`` times half its squared parameters."""
     chains = Lockstep(offsets)
     features, labels = features[chains.order], labels[chains.order].astype(np.int64)
-    steps = [2 * labels[before] + labels[now] for before, now in chains.steps]
+    steps = [2 * labels[before] + labels[now] for before, now in chains.steps()]
     observed = np.append(labels @ features, np.bincount(np.concatenate([labels[:0], *steps]), minlength=4))
 
     def field(parameters: np.ndarray) -> ChainCRF:

@@ -1,6 +1,7 @@
 """The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), on many sequences at once."""
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -27,7 +28,7 @@ class HiddenMarkovModel:
         chains = Lockstep(offsets)
         stepped, scales, ones = symbols[chains.order], np.empty(len(symbols)), np.ones(len(self.start))
         expected = np.broadcast_to(self.start, (chains.first.stop, len(self.start)))
-        for now in [chains.first, *(now for _, now in chains.steps)]:
+        for _, now in chain([(None, chains.first)], chains.steps()):
             joint = expected[: now.stop - now.start] * self.emissions.take(stepped[now], axis=0)
             scales[now] = scale = joint @ ones
             expected = (joint / scale[:, None]) @ self.transitions
@@ -42,14 +43,14 @@ class HiddenMarkovModel:
         emitted = self.emissions.astype(np.float32).take(stepped, axis=0)
         states = np.empty_like(emitted)
         states[chains.first] = self.start
-        for before, now in [(None, chains.first), *chains.steps]:
+        for before, now in chain([(None, chains.first)], chains.steps()):
             if before:
                 np.matmul(states[before], transitions, out=states[now])
             emitted[now] /= ((states[now] * emitted[now]) @ ones)[:, None]
             states[now] *= emitted[now]
 
         moves = np.zeros_like(self.transitions)
-        for before, now in reversed(chains.steps):
+        for before, now in chains.steps(backwards=True):
             moves += states[before].T @ emitted[now]
             backward = emitted[now] @ transitions.T
             states[before] *= backward

@@ -134,7 +134,8 @@ def _suspect_passages(work: Workspace, docs: DataFrame, settings: RepeatSettings
         passages = inner.save(map_documents(docs, lambda batch: _passages(batch, settings.window), schema))
         repeated = inner.with_groups(passages, "key", F.col("total") > 1, total=F.sum("weight"))
         passage = F.struct("start", "n_windows", "key", (F.col("total") > settings.hot_passages).alias("hot"))
-        return work.save(repeated.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(passage).alias("passages")))
+        by_document = repeated.repartition("doc_id").groupBy("doc_id")
+        return work.save(by_document.agg(F.collect_list(passage).alias("passages")))
 
 
 def _distinct_passages(docs: DataFrame, settings: RepeatSettings) -> DataFrame:

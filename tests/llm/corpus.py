@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "one",
     "One  TWO\tthree",
     "one two\nthree\n",
-    "É é ß  no break here 漢字 🙂 nul\x00byte \x1c\x85",
+    "É é ß \u00a0no\u00a0break\u2028here 漢字 🙂 nul\x00byte \x1c\x85",
     "x" * 70_000 + " tail",
     "la " * 200,
     "same line\n\nsame line\n same line\n \n \nsame line",

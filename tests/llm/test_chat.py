@@ -73,6 +73,14 @@ def test_the_state_machine_agrees_with_a_plain_loop_across_blocks(spark):
     assert_same_rows(check_turn_order(turns(spark, rows[::-1])), expected)
 
 
+def test_a_long_conversation_comes_in_parts_that_share_its_verdict(spark):
+    rows = [(None, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(9000)] + [(None, None, "", "")]
+    parts = format_conversations(turns(spark, rows)).orderBy(F.asc_nulls_last("part")).collect()
+    assert [(row.part, row.valid) for row in parts] == [(part, False) for part in [*range(9), None]]
+    whole = format_conversations(turns(spark, rows), turns_per_part=None).first()
+    assert "".join(row.text for row in parts) == whole.text
+
+
 def test_nulls_and_ties_are_formatted_and_marked(spark):
     rows = [(None, 0, "user", "q"), (None, 1, "assistant", "é"), (2, 0, "user", "b"), (2, 0, "user", "a")]
     rows += [(3, None, "assistant", "late"), (3, 7, "user", "q"), (4, 0, None, None)]

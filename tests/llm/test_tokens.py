@@ -20,7 +20,8 @@ from quartercast.llm.tokenizer_file import WordCache
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_texts, with_clashing_columns
 from tests.support import assert_same_rows, settings
 
-FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85\xa0 　'.<1٣é漢🙂\x00", "'s", "'ll", "the", "Hello", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.<1٣é漢🙂\x00"]
+FRAGMENTS += ["'s", "'ll", "the", "Hello", "<|endoftext|>", "<|end"]
 TRICKY_TEXTS = ODD_TEXTS + ["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 50)) for seed in range(1500)]
 
 
