@@ -11,7 +11,7 @@ from quartercast.jobs.upsert import merge_latest
 from quartercast.operators.versions import VERSION, day_rows
 from quartercast.schemas import PERIOD, SERIES_DAY, feed_fields, schema_of
 from quartercast.sources.deliveries import files_and_lines, watch_deliveries
-from quartercast.sources.filesystem import make_folder
+from quartercast.sources.filesystem import exists, holds_data, make_folder
 from quartercast.sources.scratch import passing_folder
 from quartercast.sources.store import Store, Table
 from quartercast.sources.tables import BATCH_BYTES
@@ -52,6 +52,8 @@ def ingest_folder_stream(
 def _ingest_batches(stream: DataFrame, location: str, ingest: Callable[[DataFrame, str], object]) -> DataStreamWriter:
     """Give each batch an output folder of its own, which a replay writes anew."""
     ingested = f"{location}/{INGESTED}"
+    if holds_data(stream.sparkSession, ingested) and not exists(stream.sparkSession, f"{location}/checkpoint"):
+        raise ValueError(f"the checkpoint at {location} is missing, so its deliveries would be taken in twice")
     make_folder(stream.sparkSession, ingested)
     writer = stream.writeStream.foreachBatch(lambda batch, number: ingest(batch, f"{ingested}/batch={number}"))
     return writer.option("checkpointLocation", f"{location}/checkpoint")

@@ -12,7 +12,7 @@ from quartercast.operators.deliveries import parse_lines
 from quartercast.schemas import BIGINT, DOUBLE, FEED, STRING, schema_of
 from quartercast.sources.csv_files import BrokenRecordError, Dialect
 from quartercast.sources.deliveries import read_deliveries
-from quartercast.sources.feeds import read_feed, watch_feed, write_feed
+from quartercast.sources.feeds import load_feed, read_feed, watch_feed, write_feed
 from quartercast.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.support import FIRST_QUARTER, assert_same_rows, frame, period, settings
 
@@ -138,6 +138,13 @@ def test_files_in_sparks_own_dialect_and_stray_quotes_are_read(spark, tmp_path):
     assert_same_rows(read_feed(spark, str(tmp_path / "stray.csv")), [("A", '5" disk'), ("B", None)])
 
 
+def test_odd_column_names_and_partition_folders_are_read_as_spark_reads_them(spark, tmp_path):
+    (tmp_path / "desk=east").mkdir()
+    (tmp_path / "desk=east" / "1.csv").write_text('lot.no,,x,X,"a `b`, c"\n1,2,3,4,5\n')
+    read, expected = load_feed(spark, str(tmp_path)), spark.read.csv(str(tmp_path), header=True)
+    assert (read.columns, read.collect()) == (expected.columns, expected.collect())
+
+
 def test_a_file_with_another_header_is_an_error(spark, tmp_path):
     (tmp_path / "1.csv").write_text("ticker,remark\nA,x\n")
     (tmp_path / "2.csv").write_text("remark,ticker\ny,B\n")

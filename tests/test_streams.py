@@ -134,6 +134,10 @@ def test_replayed_lines_are_ingested_once(spark, tmp_path, messy_tables):
     drain(feeds.ingest_stream(inbox.rows, lambda: read_table(spark, messy_tables, "feed_files"), inbox.location))
     summary = ingest_summary(read_ingested(spark, f"{inbox.location}/{feeds.INGESTED}"))
     assert_matches_sql(summary, streams_sql.INGEST_SUMMARY, messy_tables)
+    assert summary.where("file_id = -1").isEmpty()
+    without_checkpoint = shutil.copytree(inbox.location, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="taken in twice"):
+        feeds.ingest_folder_stream(spark, str(inbox.folder), str(without_checkpoint))
 
 
 def test_an_alert_opens_after_three_days_and_closes_when_data_returns(spark, tmp_path):
