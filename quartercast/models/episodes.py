@@ -40,5 +40,6 @@ def level_episodes(feed: DataFrame, episode_cost: float = EPISODE_COST) -> DataF
     )
     in_order, level = Window.partitionBy(*SERIES).orderBy("episode"), F.col("level")
     stands_out = (level - F.lag(level).over(in_order)) * (level - F.lead(level).over(in_order)) > 0
-    marked = episodes.withColumn("passing", F.coalesce(stands_out, F.lit(False)) & (F.size("weeks") <= MAX_PASSING_WEEKS))
+    is_short = F.size("weeks") <= MAX_PASSING_WEEKS
+    marked = episodes.withColumn("passing", is_short & F.coalesce(stands_out, F.lit(False)))
     return marked.select(*SERIES, F.inline("weeks"), "episode_start", level, "passing")
