@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.arrays import from_strings, offsets_of, portions
+from quartercast.llm.arrays import as_strings, from_lists, from_strings, offsets_of, portions
 from quartercast.llm.documents import ids_and_texts
 from quartercast.llm.tasks import PORTION_BYTES, map_documents, ship_library
 from quartercast.llm.tokenizer_file import ENCODING_PORTION_BYTES, WordCache, broadcast_tokenizer
@@ -109,20 +109,36 @@ def _codec(tokenizer_json: str) -> BytePairCodec:
     return BytePairCodec(json.loads(tokenizer_json))
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, *, decode_again: bool = False) -> DataFrame:
-    """Per row: doc_id, n_tokens and token_ids; with ``decode_again`` also the text that these ids are ``decoded`` to."""
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Per row: doc_id, n_tokens and token_ids."""
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
 
     def encode(batch: pa.RecordBatch) -> dict:
-        codec = _codec(tokenizer.value)
-        ids = codec.encode(batch["text"])
-        encoded = dict(doc_id=batch["doc_id"], n_tokens=ids.value_lengths().cast(pa.int64()), token_ids=ids)
-        return encoded | dict(decoded=codec.decode(ids)) if decode_again else encoded
+        ids = _codec(tokenizer.value).encode(batch["text"])
+        return dict(doc_id=batch["doc_id"], n_tokens=ids.value_lengths().cast(pa.int64()), token_ids=ids)
 
-    schema = "doc_id long, n_tokens long, token_ids array<int>" + (", decoded string" if decode_again else "")
+    schema = "doc_id long, n_tokens long, token_ids array<int>"
     return map_documents(ids_and_texts(docs), encode, schema, ENCODING_PORTION_BYTES)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Per row: doc_id, n_tokens, packed_ids (little-endian unsigned 32-bit integers) and the text they decode to.
+
+    Both directions run in one step, so a task needs only one Python worker with one copy of the tokenizer.
+    """
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def there_and_back(batch: pa.RecordBatch) -> dict:
+        codec = _codec(tokenizer.value)
+        lists = codec.encode(batch["text"])
+        ids, offsets = from_lists(lists)
+        packed = as_strings(ids.astype("<u4"), 4 * offsets, pa.binary())
+        return dict(doc_id=batch["doc_id"], n_tokens=np.diff(offsets), packed_ids=packed, text=codec.decode(lists))
+
+    schema = "doc_id long, n_tokens long, packed_ids binary, text string"
+    return map_documents(ids_and_texts(docs), there_and_back, schema, ENCODING_PORTION_BYTES)
+
+
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Per row of ``encoded`` (doc_id, token_ids): doc_id and text. A null list gives an empty text."""
     ship_library(encoded.sparkSession)

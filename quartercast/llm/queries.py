@@ -3,17 +3,14 @@
 Long results such as texts and token ids are reported by their digests, so that two runs are easy to compare.
 """
 
-import hashlib
 import zlib
-from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm.arrays import from_lists
-from quartercast.llm.bpe import encode_documents
+from quartercast.llm.bpe import encode_and_decode
 from quartercast.llm.chat import format_conversations, learned_text, parse_turns
 from quartercast.llm.decontamination import find_contamination
 from quartercast.llm.documents import read_corpus_table, words_of
@@ -62,14 +59,17 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    encoded = encode_documents(read_corpus_table(spark, tables, "documents"), decode_again=True)
-    ids_sha256 = _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256")
-    return encoded.select("doc_id", "n_tokens", ids_sha256, F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = encode_and_decode(read_corpus_table(spark, tables, "documents"))
+    digests = (F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    return both.select("doc_id", "n_tokens", *digests)
 
 
 def chat_read_back(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report the turns and the learned text that can be read back from the result."""
-    formatted = format_conversations(turns)
+    """Format conversations, and report the turns and the learned text that can be read back from the result.
+
+    A SHA-256 cannot be put together from parts, so this report needs each conversation in one row.
+    """
+    formatted = format_conversations(turns, turns_per_part=None)
     read = formatted.withColumns({"turns": parse_turns(F.col("text")), "learned": learned_text(F.col("segments"))})
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return read.select(
@@ -112,7 +112,7 @@ def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
     """Write the corpus as token files, and report each document's place and checksum as read from them."""
     path = scratch_folder(spark, "tokens")
     write_token_files(read_corpus_table(spark, tables, "documents"), path)
-    checksum = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
+    checksum = F.arrow_udf(_checksums, "long")("token_ids").alias("ids_crc32")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 
@@ -121,12 +121,7 @@ def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2).alias("held_out")
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], str | int], result_type: str) -> Column:
-    """The digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        return pa.array([digest(ids[start:end].astype("<u4")) for start, end in zip(offsets, offsets[1:])])
-
-    return digests("token_ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = from_lists(lists)
+    return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in zip(offsets, offsets[1:])], pa.int64())
