@@ -65,8 +65,8 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Si
     """
     with workspace(docs.sparkSession, "jaccard") as work:
         members, sets, blocks = _prepare(work, one_row_per_id(ids_and_texts(docs)), settings)
-        everyone = blocks.withColumns({"component_id": F.col("doc_id"), "asks": F.lit(True)})
-        cells = _all_tile_pairs(work, everyone, settings).where(F.col("tile") <= F.col("query_tile"))
+        asking = blocks.withColumns({"component_id": F.col("doc_id"), "asks": F.col("leads")})
+        cells = _all_tile_pairs(work, asking, settings)
         links = _search(cells, sets, _every_link, settings).distinct().toDF("class_id", "other_id")
         return SimilarDocuments(materialize(members), materialize(links))
 
@@ -86,8 +86,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Search twice, so that the work on a large group of near copies stays in proportion to its size.
 
-    The first search, within tiles, joins up most of every group. The second is complete: in each block, whoever is
-    outside its largest component is searched for in all its tiles. Only links within a component go unseen.
+    The first search, within tiles, joins up most of every group. The second is complete: one end of every link
+    that may still be missing is searched for in all tiles of its block. Only links within a component go unseen.
     """
     with workspace(docs.sparkSession, "jaccard") as work:
         members, sets, blocks = _prepare(work, docs, settings)
@@ -171,31 +171,42 @@ def _sets(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _blocks(work: Workspace, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of block, doc_id, n_shingles and n_routes, the number of shingles that put the document there.
+    """Rows of block, doc_id, n_shingles, n_routes (the shingles that put the document there) and whether it leads.
 
-    With all shingles ordered from rare to frequent, two similar sets share one that is not among the last
-    ``overlap - 1`` of either. Each such shingle names a block after the most typical document that has it, so the
-    many shingles of a group of near copies lead to few blocks.
+    With all shingles ordered from rare to frequent, the place of the first one that two sets share bounds their
+    overlap, and so the size of the other set. A set *leads* at a shingle if that leaves room for a partner as large
+    as itself, as it must for the smaller of two similar sets. The shingle routes the sets that lead there, and those
+    with room for the smallest of them. So pages of one template that are not quite similar never meet.
+
+    Each shingle names its block after the most typical set that leads, so a group of near copies gets few blocks.
     """
-    size, several = F.col("n_shingles"), F.col("n_rows") > 1
+    size, room, several = F.col("n_shingles"), F.col("room"), F.col("n_rows") > 1
     postings = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles"), "shingles")
     postings = postings.select("doc_id", size, F.explode("shingles").alias("shingle"))
-    document = Window.partitionBy("doc_id")
+    document = Window.partitionBy("doc_id").orderBy(F.desc("n_rows"), "shingle")
+    most_overlap = F.row_number().over(document).cast("long")
+    n_shared = F.count("*").over(document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranked = work.with_groups(postings, "shingle", several).withColumns(
-        {
-            "from_end": F.row_number().over(document.orderBy(F.desc("n_rows"), "shingle")).cast("long"),
-            "oddness": 1 - F.count("*").over(document) / size,
-        }
+        {"room": F.floor(most_overlap * (100 + settings.percent) / settings.percent) - size, "typical": n_shared / size}
+    )
+    routes = work.save(ranked.where(room * 100 >= size * settings.percent).drop("n_rows"))
+    leads = room >= size
+    routed = work.with_groups(
+        routes,
+        "shingle",
+        several & F.isnotnull("smallest"),
+        smallest=F.min(F.when(leads, size)),
+        block=F.max_by("doc_id", F.struct(leads, "typical", "doc_id")),
     )
-    routes = work.save(ranked.where(F.col("from_end") * 100 >= size * settings.percent).drop("n_rows", "from_end"))
-    routed = work.with_groups(routes, "shingle", several, block=F.min_by("doc_id", F.struct("oddness", "doc_id")))
-    return work.save(routed.groupBy("block", "doc_id", size).agg(F.count("*").alias("n_routes")))
+    members = routed.where(room >= F.col("smallest")).groupBy("block", "doc_id", size)
+    return work.save(members.agg(F.count("*").alias("n_routes"), F.bool_or(leads).alias("leads")))
 
 
-def _tile_count(settings: JoinSettings, among: Column) -> Column:
+def _tile_count(settings: JoinSettings, among: Column, copies: int = 1) -> Column:
+    """How many tiles the members ``among`` a block fill if each is in ``copies`` of them, or else all in one."""
     documents = F.count_if(among) / settings.tile_documents
-    shingles = F.sum(F.when(among, F.col("n_shingles"))) / settings.tile_shingles
-    return F.least(F.count_if(among), F.ceil(F.greatest(documents, shingles)))
+    filling = F.greatest(documents, F.sum(F.when(among, F.col("n_shingles"))) / settings.tile_shingles)
+    return F.least(F.count_if(among), F.ceil(F.when(filling > 1, filling * copies).otherwise(filling)))
 
 
 def _own_tile(tiles: str, seed: int = 0) -> Column:
@@ -211,22 +222,28 @@ def _likely_tiles(work: Workspace, blocks: DataFrame, settings: JoinSettings) ->
     is_typical = F.col("doc_id") == F.col("block")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(is_typical, F.desc("n_routes"), "block"))
     chosen = work.save(blocks.withColumn("rank", rank).where(is_typical | (F.col("rank") == 1)))
-    sized = work.with_groups(chosen, "block", F.col("n_rows") > 1, tiles=_tile_count(settings, F.lit(True)))
+    sized = work.with_groups(chosen, "block", F.col("n_rows") > 1, tiles=_tile_count(settings, F.lit(True), copies=2))
     two_tiles = F.array_distinct(F.array(_own_tile("tiles"), _own_tile("tiles", seed=1)))
     tiled = sized.withColumn("tile", F.explode(F.when(is_typical, _every_tile("tiles")).otherwise(two_tiles)))
     return tiled.withColumns({"query_tile": F.col("tile"), "component_id": F.col("doc_id"), "asks": F.lit(True)})
 
 
 def _unsettled_blocks(work: Workspace, blocks: DataFrame, components: DataFrame) -> DataFrame:
-    """The blocks that span several components. Members outside a block's largest one have ``asks`` set."""
+    """The blocks that span several components, with ``asks`` set for at least one end of every missing link.
+
+    Those who lead are such a choice, and so are those outside the largest component. The fewer are taken.
+    """
     labelled = blocks.join(components, "doc_id", "left")
     labelled = work.save(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    parts = labelled.groupBy("block", "component_id").count()
+    parts = labelled.groupBy("block", "component_id").agg(F.count("*").alias("n"), F.count_if("leads").alias("leading"))
     spans = parts.groupBy("block").agg(
-        F.sum("count").alias("n_rows"), F.max(F.struct("count", "component_id")).alias("largest")
+        F.sum("n").alias("n_rows"),
+        F.sum("leading").alias("leading"),
+        F.max(F.struct("n", "component_id")).alias("largest"),
     )
-    unsettled = join_groups(labelled, work.save(spans.where(F.col("largest.count") < F.col("n_rows"))), "block")
-    asks = F.col("component_id") != F.col("largest.component_id")
+    n_outside, is_outside = F.col("n_rows") - F.col("largest.n"), F.col("component_id") != F.col("largest.component_id")
+    unsettled = join_groups(labelled, work.save(spans.where(n_outside > 0)), "block")
+    asks = F.when(F.col("leading") < n_outside, F.col("leads")).otherwise(is_outside)
     return work.save(unsettled.select("block", "doc_id", "n_shingles", "component_id", asks.alias("asks")))
 
 
@@ -261,8 +278,9 @@ def _search(cells: DataFrame, sets: DataFrame, find: LinkFinder, settings: JoinS
 
 
 def _every_link(index: InvertedIndex, ids: np.ndarray, queries: np.ndarray, percent: int):
-    """All links of the ``queries``."""
-    partners = [ids[index.search(query, percent, ids != ids[query])] for query in queries]
+    """All links of the ``queries`` to larger sets, or to equally large ones with a greater id."""
+    rank = np.argsort(np.lexsort((ids, index.sizes)))
+    partners = [ids[index.search(query, percent, rank > rank[query])] for query in queries]
     own = np.repeat(ids[queries], [len(found) for found in partners])
     other = np.concatenate([ids[:0], *partners])
     return np.minimum(own, other), np.maximum(own, other)

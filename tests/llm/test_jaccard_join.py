@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from quartercast.llm import jaccard_join as join_module
 from quartercast.llm import queries, queries_sql
 from quartercast.llm.components import connected_components
 from quartercast.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join, near_duplicate_groups
@@ -59,6 +60,19 @@ def test_the_join_lists_every_link_between_classes(spark, clustered_texts):
     assert_same_rows(links, [(one, other) for one, other in between if one != other])
 
 
+def test_pages_of_one_template_just_below_the_threshold_are_never_compared(spark, monkeypatch):
+    pages = [[*prose(1, 180), *(f"own{number}x{place}" for place in range(30))] for number in range(300)]
+    compared, search = [], join_module._search
+
+    def counting_search(cells, *others):
+        compared.append(cells.count())
+        return search(cells, *others)
+
+    monkeypatch.setattr(join_module, "_search", counting_search)
+    groups = near_duplicate_groups(documents(spark, enumerate(map(" ".join, pages))))
+    assert groups.where("doc_id = component_id").count() == 300 and compared == [0, 0]
+
+
 def test_one_of_each_group_stays_among_odd_rows(spark):
     base = [f"w{number}" for number in range(14)]
     text, just_linked, just_apart = (" ".join(base[:length]) for length in (14, 12, 10))
