@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.llm.arrays import as_lists, from_lists, sums
+from quartercast.llm.arrays import as_lists, cut_up, from_lists, sums
 from quartercast.llm.crf import ChainCRF, fit_crf
 from quartercast.llm.documents import ids_and_texts
 from quartercast.llm.line_counts import count_lines
@@ -29,6 +29,7 @@ _SHARES = (
     ("n_dup_lines", "n_lines"),
 )
 _TEXTS_PER_CHAIN = 3
+_LINES_PER_CHAIN = 200
 
 
 def train_quality_classifier(
@@ -38,7 +39,7 @@ def train_quality_classifier(
 
     It is fitted on a sample, chosen by a hash of the ids, of at most ``max_documents`` whole documents with at most
     ``max_lines`` lines in all. Lines take the label of their document. Several documents form one chain, so that the
-    field also sees quality change from one line to the next.
+    field also sees quality change from one line to the next; a long document forms several.
 
     Null ids and labels are skipped. An id with several labels takes the majority and is skipped on a tie. Without
     any example, every line is good with probability one half.
@@ -60,7 +61,8 @@ def train_quality_classifier(
     offsets = value_offsets // len(_SHARES)
     features = _with_neighbours(values.reshape(-1, len(_SHARES)), offsets)
     line_labels = np.repeat(sample["good"].to_numpy(), np.diff(offsets))
-    return fit_crf(features, line_labels, np.append(offsets[:-1:_TEXTS_PER_CHAIN], offsets[-1]))
+    chains = cut_up(np.append(offsets[:-1:_TEXTS_PER_CHAIN], offsets[-1]), _LINES_PER_CHAIN)
+    return fit_crf(features, line_labels, chains)
 
 
 def score_quality(docs: DataFrame, model: ChainCRF) -> DataFrame:
