@@ -13,7 +13,10 @@ from quartercast.sources.scratch import passing_folder, save_table
 MAX_HOT_KEYS = 20_000
 MIN_HOT_ROWS = 200
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Workspace:
@@ -49,15 +52,23 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
-    """A workspace whose tables are removed after the block.
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops the shuffle files of each finished write and sends Python small batches.
 
-    Meanwhile Spark drops the shuffle files of every finished step, so disks need room for the largest step only.
+    So disks need room for the largest step only, and executors little memory outside their heap.
     """
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
-        with passing_folder(spark, purpose) as folder:
-            yield Workspace(folder)
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A workspace whose tables are removed after the block. Meanwhile the session has ``_FRUGAL_SETTINGS``."""
+    with _frugal(spark), passing_folder(spark, purpose) as folder:
+        yield Workspace(folder)
