@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps, and every batch of a stream, would otherwise compile the same generated code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew after each of its stages, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
