@@ -10,13 +10,14 @@ all words stay a table that grows with the corpus and is joined.
 Every row is learned from and scored by itself, whatever its id. Without training rows, all counts are zero.
 """
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm.arrays import as_lists, as_strings, cut_up, from_strings, offsets_of, portions, sums
@@ -26,6 +27,7 @@ from quartercast.llm.tasks import map_documents
 from quartercast.llm.words import Words
 from quartercast.llm.workspace import workspace
 from quartercast.operators.skew import join_lookup
+from quartercast.sources.filesystem import read_text, write_text
 from quartercast.sources.scratch import materialize
 
 N_SHAPES = 512
@@ -88,6 +90,29 @@ class LanguageModel:
     shape_totals: np.ndarray
     hmm: HiddenMarkovModel
 
+    def save(self, path: str) -> None:
+        """Store the vocabulary as Parquet and then all parameters as one JSON file, at the new location ``path``."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        parameters = {
+            "sizes": [self.n_tokens, self.n_distinct],
+            "lexicon": [self.lexicon.tokens.to_pylist(), self.lexicon.counts.tolist(), self.lexicon.n_own],
+            "shape_totals": self.shape_totals.tolist(),
+            "hmm": [table.tolist() for table in astuple(self.hmm)],
+        }
+        write_text(self.vocabulary.sparkSession, f"{path}/parameters.json", json.dumps(parameters))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` stored at ``path``."""
+        text = read_text(spark, f"{path}/parameters.json")
+        if text is None:
+            raise FileNotFoundError(f"no language model at {path}")
+        stored = json.loads(text)
+        tokens, counts, n_own = stored["lexicon"]
+        lexicon = Lexicon(pa.array(tokens, pa.string()), np.array(counts, np.int64), n_own)
+        vocabulary, hmm = spark.read.parquet(f"{path}/vocabulary"), HiddenMarkovModel(*map(np.array, stored["hmm"]))
+        return cls(vocabulary, *stored["sizes"], lexicon, np.array(stored["shape_totals"]), hmm)
+
 
 def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts and their offsets. The end token is the empty string, which no word is."""

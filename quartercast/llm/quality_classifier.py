@@ -5,9 +5,11 @@ score of a text is the share of its characters that are expected to lie in good
 good line and scores 0. Every row is scored by its own text, whatever its id, and scoring needs no shuffle.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartercast.llm.arrays import as_lists, cut_up, from_lists, sums
@@ -15,6 +17,7 @@ from quartercast.llm.crf import ChainCRF, fit_crf
 from quartercast.llm.documents import ids_and_texts
 from quartercast.llm.line_counts import count_lines
 from quartercast.llm.tasks import text_function
+from quartercast.sources.filesystem import read_text, write_text
 
 _SHARES = (
     ("n_symbols", "word_chars"),
@@ -65,6 +68,19 @@ def train_quality_classifier(
     return fit_crf(features, line_labels, chains)
 
 
+def save_classifier(spark: SparkSession, model: ChainCRF, path: str) -> None:
+    """Store the field as the new JSON file ``path``."""
+    write_text(spark, path, json.dumps({name: values.tolist() for name, values in vars(model).items()}))
+
+
+def load_classifier(spark: SparkSession, path: str) -> ChainCRF:
+    """The field that ``save_classifier`` stored at ``path``."""
+    text = read_text(spark, path)
+    if text is None:
+        raise FileNotFoundError(f"no quality classifier at {path}")
+    return ChainCRF(**{name: np.array(values) for name, values in json.loads(text).items()})
+
+
 def score_quality(docs: DataFrame, model: ChainCRF) -> DataFrame:
     """Per row: doc_id, its score from 0 to 1, and line_scores, the marginal of each line that has a word."""
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from quartercast.llm import queries, queries_sql
-from quartercast.llm.language_model import ModelSettings, score_texts, train_language_model
+from quartercast.llm.language_model import LanguageModel, ModelSettings, score_texts, train_language_model
 from tests.llm.corpus import ODD_TEXTS, assert_columns_match_sql, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -40,6 +40,13 @@ def test_word_order_counts_and_probabilities_stay_below_one_in_all(spark):
     assert sum(10**score for score in scores.values()) < 1
 
 
+def test_a_stored_model_scores_alike(spark, tmp_path):
+    docs = documents(spark, [(seed, " ".join(prose(seed, 300))) for seed in range(10)] + [(10, "é 漢字")])
+    model = train_language_model(docs, ModelSettings(passes=1, max_symbols=5, max_broadcast_words=20))
+    model.save(str(tmp_path))
+    assert_same_rows(score_texts(docs, LanguageModel.load(spark, str(tmp_path))), score_texts(docs, model))
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     model = train_language_model(documents(spark, []), ModelSettings(passes=1))
     scored = score_texts(documents(spark, [(1, "two words")]), model).first()

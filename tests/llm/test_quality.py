@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quartercast.llm import queries, queries_sql
 from quartercast.llm.documents import read_corpus_table
-from quartercast.llm.quality_classifier import score_quality, train_quality_classifier
+from quartercast.llm.quality_classifier import load_classifier, save_classifier, score_quality, train_quality_classifier
 from quartercast.llm.quality_rules import RULES, Rule, drop_low_quality, fit_label_model, judge_quality
 from tests.llm.corpus import ODD_TEXTS, assert_columns_match_sql, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -68,12 +68,14 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark, large_tables):
     assert accuracy[1] > 0.99 and accuracy[0] > 0.97
 
 
-def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark):
+def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, tmp_path):
     kinds = [(good_line, junk_line)[number % 2] for number in range(120)]
     rows = [(number, "\n".join(kind(number * 9 + line) for line in range(4))) for number, kind in enumerate(kinds)]
     odd_labels = [(0, 1), (0, 0), (1, 1), (2, None), (None, 1), (999, 0)]
     labels = spark.createDataFrame([(number, 1 - number % 2) for number in range(120)] + odd_labels, LABELS)
-    model = train_quality_classifier(documents(spark, rows + rows[:3]), labels, max_documents=100, max_lines=300)
+    fitted = train_quality_classifier(documents(spark, rows + rows[:3]), labels, max_documents=100, max_lines=300)
+    save_classifier(spark, fitted, str(tmp_path / "model.json"))
+    model = load_classifier(spark, str(tmp_path / "model.json"))
 
     lines = [good_line(1, 60), good_line(2, 60), junk_line(3, 10), junk_line(4, 10)]
     docs = with_clashing_columns(documents(spark, [(None, "\n\n".join(lines)), *enumerate(ODD_TEXTS)]))
