@@ -74,9 +74,10 @@ def undo_cumulative_resets(feed: DataFrame, tolerance: float = CUMULATIVE_TOLERA
     """The latest version of each period in all feed columns, with a running total that never starts again.
 
     A total has restarted if it equals the period's own value. Where the period of a restart is missing or lacks a
-    figure, the restart shows as a fall over the turn of a year that the value does not explain. ``carried_over`` is
-    what has been added: the last known total before each restart so far. It misses what went unreported before a
-    restart of the second kind, so from such a restart on, rows are marked ``is_doubtful``.
+    figure, the restart shows as a fall over the turn of a year that the value does not explain. Such a fall counts
+    unless the series has values of both signs, so may fall by itself, and has never plainly restarted. Either way the
+    rows from there on are marked ``is_doubtful``. ``carried_over`` is what has been added to a total: the last known
+    one before each restart so far.
     """
     in_order = Window.partitionBy(*SERIES, "duration").orderBy("periodend")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -86,13 +87,17 @@ def undo_cumulative_resets(feed: DataFrame, tolerance: float = CUMULATIVE_TOLERA
 
     is_fresh = F.coalesce(F.abs(total - F.col("value")) <= tolerance, F.lit(False))
     has_fallen = F.greatest(F.abs(total), F.abs(total - F.col("value"))) < RESTART_SHARE * F.abs(closing)
-    is_hidden = F.coalesce(~is_fresh & has_fallen & (F.year("periodend") > F.year("closing.began")), F.lit(False))
-    carried = F.coalesce(F.sum(F.when(is_fresh | is_hidden, closing)).over(so_far), F.lit(0.0))
+    is_fall = F.coalesce(~is_fresh & has_fallen & (F.year("periodend") > F.year("closing.began")), F.lit(False))
+    series = Window.partitionBy(*SERIES)
+    has_restarted = F.count_if(is_fresh & (F.abs(closing) > tolerance)).over(series) > 0
+    has_one_sign = F.least(*(F.count_if(F.signum("value") == sign).over(series) for sign in (-1, 1))) == 0
+    dropped = F.when(is_fresh | (is_fall & (has_restarted | has_one_sign)), closing)
     return (
         latest_by_series(feed.where(filled(*PERIOD)), PERIOD, WHOLE_VERSION)
         .withColumn("began", began)
         .withColumn("closing", F.last(known, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumns({"carried_over": carried, "is_doubtful": F.max(is_hidden).over(so_far)})
+        .withColumn("dropped", F.coalesce(dropped, F.lit(0.0)))
+        .withColumns({"carried_over": F.sum("dropped").over(so_far), "is_doubtful": F.max(is_fall).over(so_far)})
         .withColumn("cumulativevalue", total + F.col("carried_over"))
         .select(*FEED.names, "carried_over", "is_doubtful")
     )

@@ -51,21 +51,28 @@ TOTALS_WITHOUT_RESETS = f"""
 WITH latest AS (
     FROM period_feed WHERE {KEYED_PERIOD} {greatest_per("ticker, indexname, duration, periodend", *_WHOLE_VERSION)}
 ), kept AS (
-    SELECT *, lag(periodend, 1, periodend - 1) OVER series AS began
-    FROM latest WINDOW series AS (PARTITION BY ticker, indexname, duration ORDER BY periodend)
-), restarts AS (
+    SELECT *, lag(periodend, 1, periodend - 1) OVER series AS began,
+           (bool_or(value > 0) OVER whole AND bool_or(value < 0) OVER whole) IS TRUE AS has_both_signs
+    FROM latest
+    WINDOW series AS (PARTITION BY ticker, indexname, duration ORDER BY periodend),
+           whole AS (PARTITION BY ticker, indexname)
+), suspects AS (
     SELECT ticker, indexname, duration, periodend AS restarted_on, lag(cumulativevalue) OVER totals AS dropped,
-           (abs(cumulativevalue - value) <= 0.005) IS NOT TRUE AS is_hidden
+           (abs(cumulativevalue - value) <= 0.005) IS NOT TRUE AS is_hidden, has_both_signs
     FROM kept WHERE cumulativevalue IS NOT NULL
     WINDOW totals AS (PARTITION BY ticker, indexname, duration ORDER BY periodend)
     QUALIFY NOT is_hidden OR year(periodend) > year(lag(began) OVER totals)
         AND greatest(abs(cumulativevalue), abs(cumulativevalue - value)) < 0.9 * abs(dropped)
+), restarts AS (
+    SELECT *, count(*) FILTER (NOT is_hidden AND abs(dropped) > 0.005) OVER (PARTITION BY ticker, indexname) > 0
+              OR NOT (is_hidden AND has_both_signs) AS counts
+    FROM suspects
 ), carried AS (
-    SELECT kept.*, coalesce(sum(dropped) FILTER (restarted_on <= periodend), 0) AS carried_over,
+    SELECT kept.*, coalesce(sum(dropped) FILTER (counts AND restarted_on <= periodend), 0) AS carried_over,
            count(*) FILTER (is_hidden AND restarted_on <= periodend) > 0 AS is_doubtful
     FROM kept LEFT JOIN restarts USING (ticker, indexname, duration) GROUP BY ALL
 )
-SELECT * EXCLUDE (began) REPLACE (cumulativevalue + carried_over AS cumulativevalue) FROM carried
+SELECT * EXCLUDE (began, has_both_signs) REPLACE (cumulativevalue + carried_over AS cumulativevalue) FROM carried
 """
 
 LABEL_VARIANTS = f"""

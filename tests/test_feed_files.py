@@ -22,14 +22,16 @@ HEADER = ",".join(FEED.names)
 
 
 @pytest.mark.parametrize("name", ["folder", "one.csv", "table.parquet"])
-def test_every_value_reads_back_unchanged(spark, tmp_path, name):
+@pytest.mark.parametrize("texts", [TEXTS, [text for text in TEXTS if not set(text or "") & set("\r\n")]])
+def test_every_value_reads_back_unchanged(spark, tmp_path, name, texts):
     rows = [dict.fromkeys(FEED.names)] * 2
-    rows += [period(text, "0001-01-01", ticker=text, remark=text) for text in TEXTS]
+    rows += [period(text, "0001-01-01", ticker=text, remark=text) for text in texts]
     rows += [period("Day", "9999-12-31", n, releaseddate=datetime(1969, 12, 31, 23, 59, 59, 999999)) for n in NUMBERS]
     feed = frame(spark, rows)
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         written = write_feed(feed, str(tmp_path / "new" / name))
-        assert sorted(map(repr, written.collect())) == sorted(map(repr, feed.collect()))
+        for read in (written, read_feed(spark, str(tmp_path / "new" / name))):
+            assert sorted(map(repr, read.collect())) == sorted(map(repr, feed.collect()))
 
 
 def test_every_file_of_a_folder_has_the_header(spark, tmp_path):

@@ -56,8 +56,9 @@ def test_a_total_runs_on_across_restarts_and_missing_totals(spark):
         ((10.0, None), (10.0, 20.0), [110, 120, None, 140], True),
         ((10.0, 10.0), (10.0, 20.0), [110, 120, 130, 140], False),
         ((-100.0, 20.0), (10.0, 30.0), [110, 120, 20, 30], False),
+        (None, (-10.0, 20.0), [110, 120, 20], True),
     ],
-    ids=["missing period", "null value", "null total", "plain restart", "explained fall"],
+    ids=["missing period", "null value", "null total", "plain restart", "explained fall", "falling series"],
 )
 def test_restarts_at_the_turn_of_the_year(spark, january, february, totals, is_doubtful):
     sent = {"2023-12-01": (10.0, 110.0), "2024-01-01": (10.0, 120.0), "2024-02-01": january, "2024-03-01": february}
