@@ -1,20 +1,18 @@
 """Running Python on the texts of a DataFrame, in portions of bounded size."""
 
-import io
+import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
 from importlib import resources
 from weakref import WeakSet
 from zipfile import ZipFile
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm.arrays import portions
-from quartercast.sources.filesystem import resolve
-from quartercast.sources.scratch import scratch_folder
 
 # Working arrays are several times the size of their text; at this size they stay in the processor's cache.
 PORTION_BYTES = 1 << 19
@@ -24,11 +22,11 @@ _supplied = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+    """Make this package importable on executors, as ``--py-files`` would. Spark also sends it to later ones."""
     if spark.sparkContext in _supplied:
         return
-    packed = io.BytesIO()
-    with ZipFile(packed, "w") as archive:
+    path = os.path.join(SparkFiles.getRootDirectory(), f"{_PACKAGE}-tasks.zip")
+    with ZipFile(path, "w") as archive:
         pending = [(_PACKAGE, resources.files(_PACKAGE))]
         while pending:
             name, entry = pending.pop()
@@ -36,10 +34,7 @@ def ship_library(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    file_system, path = resolve(spark, f"{scratch_folder(spark, 'code')}/{_PACKAGE}-tasks.zip")
-    with closing(file_system.create(path)) as stream:
-        stream.write(packed.getvalue())
-    spark.sparkContext.addPyFile(path.toString())
+    spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 
 
