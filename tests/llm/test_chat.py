@@ -54,7 +54,7 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
     texts = [text or "" for text in ODD_TEXTS] + ["".join(chance.choices(fragments, k=n % 8)) for n in range(1500)]
     said = [(chance.choice(["user", "assistant", "system", "tool", texts[-n]]), text) for n, text in enumerate(texts)]
     written = format_conversations(turns(spark, [(n // 10, n, *turn) for n, turn in enumerate(said)]), template)
-    read = written.orderBy("conv_id").select(parse_turns(F.col("text"), template)).collect()
+    read = written.orderBy("conv_id", "part").select(parse_turns(F.col("text"), template)).collect()
     assert [tuple(turn) for (conversation,) in read for turn in conversation] == said
 
 
