@@ -1,11 +1,12 @@
 """The scaled forward and backward recursions of a hidden Markov model (Rabiner, 1989), on many sequences at once."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
 
-from quartercast.llm.arrays import Lockstep, sums
+from quartercast.llm.arrays import Lockstep, offsets_of, ranges, sums
 
 
 @dataclass(frozen=True)
@@ -23,8 +24,20 @@ class HiddenMarkovModel:
         leaving = transitions.sum(axis=1, keepdims=True)
         return cls(start / start.sum(), transitions / leaving, emissions / emissions.sum(axis=0))
 
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The exact probability of each sequence, summed over all paths, in memory that does not grow with states."""
+    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray, longest: int = 32_768) -> np.ndarray:
+        """The exact probability of each sequence, summed over all paths.
+
+        A few sequences longer than ``longest`` would leave most steps with next to nothing to work on side by side,
+        so each of them is run in stretches instead.
+        """
+        lengths = np.diff(offsets)
+        short = np.where(lengths > longest, 0, lengths)
+        likelihoods = self._forward(symbols[ranges(offsets[:-1], short)], offsets_of(short))
+        for number in np.flatnonzero(lengths > longest):
+            likelihoods[number] = self._forward_in_stretches(symbols[offsets[number] : offsets[number + 1]])
+        return likelihoods
+
+    def _forward(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         chains = Lockstep(offsets)
         stepped, scales, ones = symbols[chains.order], np.empty(len(symbols)), np.ones(len(self.start))
         expected = np.broadcast_to(self.start, (chains.first.stop, len(self.start)))
@@ -34,6 +47,21 @@ class HiddenMarkovModel:
             expected = (joint / scale[:, None]) @ self.transitions
         return sums(np.log10(chains.restore(scales)), offsets, float)
 
+    def _forward_in_stretches(self, symbols: np.ndarray) -> float:
+        """The recursion is linear, so all stretches can be run at once from every state, and be chained afterwards."""
+        width, states = math.isqrt(len(symbols)), len(self.start)
+        whole, rest = np.split(symbols, [width * width])
+        onward, total = np.tile(np.eye(states), (width, 1, 1)), 0.0
+        for step in whole.reshape(width, width).T:
+            joint = onward * self.emissions.take(step, axis=0)[:, None, :]
+            scales = joint.sum(axis=(1, 2), keepdims=True)
+            onward, total = (joint / scales) @ self.transitions, total + np.log10(scales).sum()
+        expected = self.start
+        for stretch in onward:
+            reached = expected @ stretch
+            expected, total = reached / reached.sum(), total + np.log10(reached.sum())
+        return total + replace(self, start=expected)._forward(rest, np.array([0, len(rest)]))[0]
+
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The expectation step of Baum-Welch, in the layout that ``from_counts`` takes."""
         chains = Lockstep(offsets)

@@ -126,10 +126,17 @@ def test_hidden_markov_likelihoods_and_counts_are_sums_over_all_paths():
         likelihoods.append(chances.sum())
         for path, share in zip(paths, chances / chances.sum()):
             np.add.at(counts, (np.r_[0, 1 + path[:-1], 4 + np.array(sequence)], np.r_[path, path]), share)
-    assert model.log10_likelihoods(*flat(sequences)) == pytest.approx(np.log10(likelihoods), rel=1e-12)
+    for longest in (0, 2, 5):
+        assert model.log10_likelihoods(*flat(sequences), longest) == pytest.approx(np.log10(likelihoods), rel=1e-12)
     assert model.expected_counts(*flat(sequences)) == pytest.approx(counts, rel=1e-5)
 
 
+def test_a_long_sequence_has_the_same_likelihood_in_stretches():
+    chance = np.random.default_rng(4)
+    model, data = HiddenMarkovModel.from_counts(chance.random((55, 4)) ** 9), flat([chance.integers(50, size=9999)])
+    assert model.log10_likelihoods(*data, longest=10) == pytest.approx(model.log10_likelihoods(*data), rel=1e-12)
+
+
 def test_baum_welch_never_lowers_the_likelihood():
     data = flat([[0, 1] * 20, [2, 3, 3] * 15, [1, 0] * 5])
     model, scores = HiddenMarkovModel.from_counts(np.random.default_rng(1).random((8, 3))), []
