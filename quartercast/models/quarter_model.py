@@ -60,14 +60,14 @@ _STARTING_BAND = (-2.5, 2.5)
 class QuarterModel:
     """The fitted coefficients. ``band`` holds the interval's ends in spreads from the centre.
 
-    With ``training_rows`` at 0, the coefficients are the starting ones.
+    With ``training_rows`` at 0, the coefficients are the starting ones. It is None for a stored model that lacks it.
     """
 
     centre: Coefficients
     spread: Coefficients
     risk: Coefficients
     band: tuple[float, float]
-    training_rows: int
+    training_rows: int | None = None
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file, in place of an earlier one."""

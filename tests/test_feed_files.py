@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quartercast.jobs.daily import run_daily
+from quartercast.jobs.daily import dry_run, run_daily
 from quartercast.jobs.intake import ingest_deliveries
 from quartercast.operators.deliveries import parse_lines
 from quartercast.schemas import BIGINT, DOUBLE, FEED, STRING, schema_of
@@ -98,6 +98,9 @@ def test_a_broken_line_stops_the_job_or_is_set_aside(spark, tmp_path, weekly_fee
     with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
         with pytest.raises(Exception, match="broken quoting in .*feed.csv: A,I,Week,2022-01-24"):
             run_daily(spark, *locations)
+        with pytest.raises(Exception, match="broken quoting"):
+            dry_run(spark, locations[0]).collect()
+        assert dry_run(spark, locations[0], skip_broken=True).first().day_rows == 693
         with pytest.raises(BrokenRecordError):
             run_daily(spark, *locations, dialect=Dialect(multiline=True))
         assert not (tmp_path / "days").exists()
