@@ -38,8 +38,10 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def _text_portions(texts: pa.Array, max_bytes: int) -> list[slice]:
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+def _text_portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    # Workers are reused, and Arrow would keep what it has freed while the next job needs that memory.
+    pa.default_memory_pool().release_unused()
 
 
 def in_portions(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
