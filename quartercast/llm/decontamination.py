@@ -14,8 +14,7 @@ nothing, and neither do items too short for one shingle. Repeated rows give one
 
 import math
 import string
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,11 +24,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.arrays import offsets_of, owners, ranges
+from quartercast.llm.arrays import as_lists, offsets_of, owners, ranges
 from quartercast.llm.documents import ids_and_texts
 from quartercast.llm.simhash import HammingIndex, WindowHasher
-from quartercast.llm.tasks import text_function
+from quartercast.llm.tasks import map_documents, text_function
 from quartercast.llm.words import WHITE_SPACE, Words, window_hashes
+from quartercast.llm.workspace import workspace
 from quartercast.sources.scratch import materialize
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -47,7 +47,7 @@ class MatchSettings:
     """A match holds at least ``threshold`` of the weight of an item's shingles of ``width`` words.
 
     Candidates are the fingerprints that differ in at most ``radius`` of 64 bits. An index is built from about
-    ``index_bytes`` of item text at most; a larger benchmark takes several passes over the corpus.
+    ``index_bytes`` of item text at most; a larger benchmark takes several passes over the corpus, to the same result.
     """
 
     width: int = 5
@@ -60,6 +60,19 @@ class MatchSettings:
             raise ValueError(f"sizes must be positive, the threshold in (0, 1] and the radius below 16: {self}")
 
 
+@dataclass(frozen=True)
+class Rarity:
+    """Counts over all ``n_items`` of a benchmark. ``holders`` lists only the shingles that several items have."""
+
+    n_items: int
+    word_weights: np.ndarray
+    holders: Mapping[int, int]
+
+    def weigh(self, shingles: np.ndarray) -> dict[int, float]:
+        """The weight of each distinct one of an item's ``shingles``."""
+        return {shingle: math.log1p(self.n_items / self.holders.get(shingle, 1)) for shingle in shingles.tolist()}
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """One row per document and item of ``benchmark`` (item_id, text) that it quotes; clean documents have none.
 
@@ -88,12 +101,46 @@ def _matches(docs: DataFrame, index: Broadcast) -> Column:
 
 def _indexes(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Broadcast]:
     """An index for each part of the benchmark, of which there are as many as its measured size calls for."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.index_bytes + 1
-    for part in range(parts):
-        chosen = items.where(F.isnotnull("text") & (F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
-        ids, texts = (column.to_pylist() for column in chosen.toArrow().columns)
-        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(ids, texts, settings))
+    typed = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    with workspace(benchmark.sparkSession, "benchmark") as work:
+        items = work.save(_with_hashes(typed.where(F.isnotnull("text")).distinct(), settings.width))
+        n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).fillna(0).first()
+        parts = n_bytes // settings.index_bytes + 1
+        items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+        postings = items.select("part", F.explode(F.array_distinct("shingles")).alias("shingle"))
+        shared = work.save(work.with_groups(postings, "shingle", F.col("n_rows") > 1))
+        word_weights = _word_weights(items, n_items)
+        for part in range(parts):
+            rarity = Rarity(n_items, word_weights, dict(zip(*_columns_of(shared, part, "shingle", "n_rows"))))
+            index = BenchmarkIndex(*_columns_of(items, part, "item_id", "text"), rarity, settings)
+            yield benchmark.sparkSession.sparkContext.broadcast(index)
+
+
+def _with_hashes(items: DataFrame, width: int) -> DataFrame:
+    """Add each item's ``shingles``, and the ``slots`` of its words in the table of weights."""
+
+    def hash_items(batch: pa.RecordBatch) -> dict:
+        words = Words(batch["text"], lower=True, separators=_SEPARATORS)
+        hashes, counts = words.shingles(width)
+        return dict(
+            item_id=batch["item_id"],
+            text=batch["text"],
+            slots=as_lists(_slots(words.hashes), words.offsets),
+            shingles=as_lists(hashes.view(np.int64), offsets_of(counts)),
+        )
+
+    return map_documents(items, hash_items, "item_id long, text string, slots array<long>, shingles array<long>")
+
+
+def _word_weights(items: DataFrame, n_items: int) -> np.ndarray:
+    """What a word in each of the ``_WEIGHT_SLOTS`` counts in a fingerprint: the more, the fewer items have it."""
+    counted = items.select(F.explode(F.array_distinct("slots")).alias("slot")).groupBy("slot").count().toArrow()
+    holders = np.bincount(counted["slot"].to_numpy(), counted["count"].to_numpy(), _WEIGHT_SLOTS)
+    return np.ceil(_MAX_WORD_WEIGHT * (1 - np.log1p(holders) / np.log(n_items + 2))).astype(np.uint8)
+
+
+def _columns_of(rows: DataFrame, part: int, *names: str) -> list[list]:
+    return [column.to_pylist() for column in rows.where(F.col("part") == part).select(*names).toArrow().columns]
 
 
 def _stride(size: int) -> int:
@@ -110,20 +157,15 @@ def _window_size(n_words: int, settings: MatchSettings) -> int:
 
 
 class BenchmarkIndex:
-    """The fingerprints and weighted shingles of some items. Weights reflect how rare a thing is among these."""
+    """The fingerprints and weighted shingles of some items of a benchmark."""
 
-    def __init__(self, item_ids: list[int | None], texts: list[str], settings: MatchSettings):
+    def __init__(self, item_ids: list[int | None], texts: list[str], rarity: Rarity, settings: MatchSettings):
         words = Words(pa.array(texts, pa.string()), lower=True, separators=_SEPARATORS)
         self._item_ids, self._lengths, self._settings = item_ids, words.counts.tolist(), settings
 
         hashes, counts = words.shingles(settings.width)
-        sets = [sorted(set(item.tolist())) for item in np.split(hashes, offsets_of(counts)[1:-1])]
-        holders = Counter(shingle for item in sets for shingle in item)
-        self._shingles = [{shingle: math.log1p(len(texts) / holders[shingle]) for shingle in item} for item in sets]
-
-        slots = np.unique(owners(words.counts) * _WEIGHT_SLOTS + _slots(words.hashes)) % _WEIGHT_SLOTS
-        rarity = 1 - np.log1p(np.bincount(slots, minlength=_WEIGHT_SLOTS)) / np.log(len(texts) + 2)
-        self._word_weights = np.ceil(_MAX_WORD_WEIGHT * rarity).astype(np.uint8)
+        self._shingles = [rarity.weigh(item) for item in np.split(hashes, offsets_of(counts)[1:-1])]
+        self._word_weights = rarity.word_weights
 
         sizes = np.array([_window_size(length, settings) for length in self._lengths], np.int64)
         hasher = self._hasher(words.hashes, int(sizes.max(initial=1)))

@@ -71,6 +71,22 @@ def test_edited_quotations_are_found_with_high_recall(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected) > 250
 
 
+def test_weights_count_the_whole_benchmark_however_many_indexes_it_takes(spark):
+    """A preamble that all items share weighs little: it neither makes a quotation nor is needed for one."""
+    preamble, questions = prose(3000, 30), [prose(3001 + number, 40) for number in range(24)]
+    items = {number: " ".join(preamble + question) for number, question in enumerate(questions)}
+    texts = {number: " ".join(preamble[14:] + question) for number, question in enumerate(questions)}
+    texts[99] = " ".join(preamble + prose(99, 40))
+    docs, expected = documents(spark, texts.items()), all_matches(texts, items)
+    assert expected == {(number, number) for number in items}
+    whole, split = (
+        find_contamination(docs, benchmark(spark, items.items()), MatchSettings(index_bytes=size))
+        for size in (100_000, 1500)
+    )
+    assert_same_rows(whole.select("doc_id", "item_id"), expected)
+    assert_same_rows(split, whole)
+
+
 def test_odd_rows_on_either_side(spark):
     item = " ".join(ITEMS[4])
     clean, quoting = [*enumerate(ODD_TEXTS), (50, "harmless")], [(50, item), (50, item), (None, item)]
