@@ -14,6 +14,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from quartercast.llm.arrays import as_strings, from_lists, from_strings, offsets_of, portions
 from quartercast.llm.documents import ids_and_texts
@@ -22,10 +24,16 @@ from quartercast.llm.tokenizer_file import ENCODING_PORTION_BYTES, WordCache, br
 
 # The pieces within which byte-level BPE merges: contractions, letters, digits, other signs and white space.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_UNICODE_PIECES = Split(Regex(_PIECES.pattern), "isolated")
 
 _GONE = -1
 
 
+def _pieces(text: str) -> list[str]:
+    """Beyond ASCII, what is a letter or a digit varies with the Unicode version, so that of ``tokenizers`` decides."""
+    return _PIECES.findall(text) if text.isascii() else [piece for piece, _ in _UNICODE_PIECES.pre_tokenize_str(text)]
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each character of a vocabulary stands for: visible ones for themselves, the rest from U+0100."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -98,7 +106,7 @@ class BytePairCodec:
             if part in self._added:
                 ids.append(self._added[part])
                 continue
-            for piece in _PIECES.findall(part):
+            for piece in _pieces(part):
                 ids += merge_symbols([self._byte_ids[byte] for byte in piece.encode()], self._merges)
         return ids
 

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quartercast.llm import queries
-from quartercast.llm.bpe import decode_documents, encode_documents
+from quartercast.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from quartercast.llm.token_files import Layout, read_token_files, read_token_range, write_token_files
 from quartercast.llm.tokenizer_file import WordCache
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_texts, with_clashing_columns
@@ -46,6 +46,14 @@ def test_tricky_texts_encode_as_the_library_does_and_decode_to_themselves(spark,
     assert_same_rows(decode_documents(encoded), [(doc_id, text or "") for doc_id, text in rows])
 
 
+def test_recent_unicode_characters_split_as_in_the_library(library, tokenizer_file):
+    """An apostrophe opens a contraction after a letter or digit, but joins any other sign."""
+    points = [*range(0x80, 0x2200), *range(0x10000, 0x34000, 7)]
+    texts = [" ".join(f"{chr(point)}'s" for point in points[first::50]) for first in range(50)]
+    codec = BytePairCodec(json.loads(tokenizer_file.read_text()))
+    assert codec.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
 def test_any_ids_decode_as_the_library_does(spark, library):
     lists = [random.Random(seed).choices([*range(90, 260), 50_256, 60_000], k=seed % 9) for seed in range(400)]
     encoded = spark.createDataFrame([*enumerate(lists), (-1, None)], "doc_id long, token_ids array<int>")
