@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.arrays import as_lists, offsets_of, owners, ranges
+from quartercast.llm.arrays import as_lists, offsets_of, owners, ranges, run_offsets
 from quartercast.llm.documents import ids_and_texts
 from quartercast.llm.simhash import HammingIndex, WindowHasher
 from quartercast.llm.tasks import map_documents, text_function
@@ -147,6 +147,11 @@ def _stride(size: int) -> int:
     return max(1, size // 4)
 
 
+def _grain(n_words: np.ndarray | int) -> np.ndarray:
+    """Candidates for an item that begin within so many words are verified as one, which keeps long items linear."""
+    return np.maximum(1, n_words // 16)
+
+
 def _window_size(n_words: int, settings: MatchSettings) -> int:
     """The largest step of the ladder of which a window must fall within the shortest quotation that counts."""
     shortest = math.ceil(settings.threshold * (n_words - settings.width + 1)) + settings.width - 1
@@ -161,20 +166,21 @@ class BenchmarkIndex:
 
     def __init__(self, item_ids: list[int | None], texts: list[str], rarity: Rarity, settings: MatchSettings):
         words = Words(pa.array(texts, pa.string()), lower=True, separators=_SEPARATORS)
-        self._item_ids, self._lengths, self._settings = item_ids, words.counts.tolist(), settings
+        self._item_ids, self._lengths, self._settings = item_ids, words.counts, settings
 
         hashes, counts = words.shingles(settings.width)
         self._shingles = [rarity.weigh(item) for item in np.split(hashes, offsets_of(counts)[1:-1])]
         self._word_weights = rarity.word_weights
 
-        sizes = np.array([_window_size(length, settings) for length in self._lengths], np.int64)
+        sizes = np.array([_window_size(length, settings) for length in words.counts.tolist()], np.int64)
         hasher = self._hasher(words.hashes, int(sizes.max(initial=1)))
         self._windows = {}
         for size in np.unique(sizes[counts > 0]).tolist():
             n_windows = np.where((sizes == size) & (counts > 0), words.counts - size + 1, 0)
             items, places = owners(n_windows), ranges(0, n_windows)
-            index = HammingIndex(hasher.fingerprints(words.offsets[items] + places, size), settings.radius)
-            self._windows[size] = (index, items, places)
+            fingerprints = hasher.fingerprints(words.offsets[items] + places, size)
+            new = run_offsets(items, places // _grain(words.counts[items]), fingerprints)[:-1]
+            self._windows[size] = (HammingIndex(fingerprints[new], settings.radius), items[new], places[new])
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, its best match with every item that it quotes."""
@@ -195,19 +201,22 @@ class BenchmarkIndex:
         for size in self._windows:
             n_windows = np.maximum((words.counts - size) // _stride(size) + 1, 0)
             starts[size] = ranges(words.offsets[:-1], n_windows, _stride(size))
-        for first in range(0, len(words.hashes), _WORDS_AT_ONCE):
-            hasher = self._hasher(words.hashes[first : first + _WORDS_AT_ONCE + longest], longest)
+        step = max(_WORDS_AT_ONCE, longest)
+        for first in range(0, len(words.hashes), step):
+            hasher = self._hasher(words.hashes[first : first + step + longest], longest)
             for size, (index, items, places) in self._windows.items():
-                here = starts[size][slice(*np.searchsorted(starts[size], [first, first + _WORDS_AT_ONCE]))]
+                here = starts[size][slice(*np.searchsorted(starts[size], [first, first + step]))]
                 own, other = index.search(hasher.fingerprints(here - first, size)).T
                 texts = np.searchsorted(words.offsets, here[own], "right") - 1
-                yield from zip(texts.tolist(), items[other].tolist(), (here[own] - places[other]).tolist())
+                begins = here[own] - places[other]
+                begins -= (begins - words.offsets[texts]) % _grain(self._lengths[items[other]])
+                yield from zip(texts.tolist(), items[other].tolist(), begins.tolist())
 
     def _verify(self, words: Words, text: int, item: int, start: int) -> dict | None:
         """Compare an item with the words from ``start``, and a quarter of its length either side for insertions."""
         width, length, weights = self._settings.width, self._lengths[item], self._shingles[item]
-        first = max(start - length // 4, words.offsets[text])
-        last = min(start + length + length // 4, words.offsets[text + 1])
+        margin = length // 4 + _grain(length) - 1
+        first, last = max(start - margin, words.offsets[text]), min(start + length + margin, words.offsets[text + 1])
         shingles = window_hashes(words.hashes[first:last], width).tolist()
         similarity = math.fsum(weights[shingle] for shingle in weights.keys() & shingles) / math.fsum(weights.values())
         if round(similarity, 12) < self._settings.threshold:

@@ -87,6 +87,15 @@ def test_weights_count_the_whole_benchmark_however_many_indexes_it_takes(spark):
     assert_same_rows(split, whole)
 
 
+def test_an_item_as_long_as_a_book_is_found_beside_short_ones(spark):
+    book = prose(4000, 120_000)
+    items = benchmark(spark, enumerate(map(" ".join, [book, ITEMS[4]])))
+    texts = [prose(1, 777) + book + ITEMS[4], edited(book, 2, edits=500), book[:90_000], prose(4001, 120_000)]
+    found = find_contamination(documents(spark, enumerate(map(" ".join, texts))), items)
+    expected = [(0, 0, True), (0, 1, True), (1, 0, False)]
+    assert_same_rows(found.select("doc_id", "item_id", found.similarity == 1), expected)
+
+
 def test_odd_rows_on_either_side(spark):
     item = " ".join(ITEMS[4])
     clean, quoting = [*enumerate(ODD_TEXTS), (50, "harmless")], [(50, item), (50, item), (None, item)]
