@@ -31,6 +31,7 @@ from quartercast.sources.filesystem import read_text, write_text
 from quartercast.sources.scratch import materialize
 
 N_SHAPES = 512
+MAX_BROADCAST_WORD_BYTES = 128
 
 _PORTION_BYTES = 6 << 20
 _TRAINING_STRETCH = 256
@@ -44,7 +45,8 @@ class ModelSettings:
     """The number of latent ``states``, and of ``passes`` of Baum-Welch over all training texts.
 
     Up to ``max_symbols`` tokens that occur at least ``min_symbol_count`` times are symbols of their own. The counts
-    of up to ``max_broadcast_words`` tokens, these among them, are broadcast; those of all others are joined.
+    of up to ``max_broadcast_words`` tokens, these among them, are broadcast; those of all others are joined, as are
+    those of words longer than ``MAX_BROADCAST_WORD_BYTES``.
     Before training, a state is ``persistence`` times likelier to last than to change; ``seed`` draws its symbols.
     """
 
@@ -205,9 +207,10 @@ def _count_tokens(batch: pa.RecordBatch) -> dict:
 def _lexicon(vocabulary: DataFrame, settings: ModelSettings) -> Lexicon:
     """Take whole bands of frequency from the top for as long as they fit, which needs no sort of the vocabulary."""
     band = F.floor(F.log2("n") * _BANDS_PER_DOUBLING)
-    sizes = sorted(vocabulary.groupBy(band).count().collect(), reverse=True)
+    short = vocabulary.where(F.octet_length("token") <= MAX_BROADCAST_WORD_BYTES)
+    sizes = sorted(short.groupBy(band).count().collect(), reverse=True)
     n_bands = np.searchsorted(np.cumsum([size for _, size in sizes]), settings.max_broadcast_words, "right")
-    frequent = vocabulary.where(band.isin([number for number, _ in sizes[:n_bands]])).select("token", "n").toArrow()
+    frequent = short.where(band.isin([number for number, _ in sizes[:n_bands]])).select("token", "n").toArrow()
     tokens, counts = frequent.sort_by([("n", "descending"), ("token", "ascending")]).columns
     n_own = min(settings.max_symbols, np.count_nonzero(counts.to_numpy() >= settings.min_symbol_count))
     return Lexicon(tokens.combine_chunks().cast(pa.string()), counts.to_numpy(), int(n_own))

@@ -31,6 +31,14 @@ def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark):
     assert_same_rows(*(scored.withColumn("score", F.round("score", 2)) for scored in (few, every)))
 
 
+def test_huge_words_are_counted_but_never_broadcast(spark):
+    docs = documents(spark, [(number, f"short {'x' * 100_000}") for number in range(30)])
+    model = train_language_model(docs, ModelSettings(passes=1))
+    assert model.lexicon.tokens.to_pylist() == ["", "short"]
+    scored = score_texts(docs, model).select("n_tokens", "n_known", "base_score")
+    assert_same_rows(scored, [(3, 3, 3 * math.log10(31 / 94))] * 30)
+
+
 def test_word_order_counts_and_probabilities_stay_below_one_in_all(spark):
     training = documents(spark, [(number, "tick tock " * 20) for number in range(30)])
     model = train_language_model(training, ModelSettings(states=4, passes=12, persistence=0))
