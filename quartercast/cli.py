@@ -33,17 +33,29 @@ log = logging.getLogger(__name__)
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _PREVIEW_ROWS = 50
+_INPUTS = ("input", "updates", "history", "ranking")
+_OUTPUTS = ("output", "chart_output", "full_output", "days", "store", "model")
 _REFRESHERS = {"feed": upsert.upsert_feed, "days": refresh.refresh_day_table, "report": refresh.refresh_report}
 
 
+def _check_locations(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refuse a command of which any two locations overlap, before it reads or replaces anything."""
+    quarantines = (_quarantine(options, name) for name in ("input", "updates") if name in options)
+    check_apart(spark, *map(vars(options).get, _INPUTS + _OUTPUTS), *quarantines)
+
+
+def _quarantine(options: argparse.Namespace, name: str) -> str | None:
+    """Where the broken lines of the option ``name`` go: for any but the input, beside the quarantine by that name."""
+    quarantine = vars(options).get("quarantine")
+    if not quarantine or name == "input":
+        return quarantine
+    folder, last = posixpath.split(quarantine.rstrip("/"))
+    return posixpath.join(folder, f"{name}-{last}")
+
+
 def _feed(spark: SparkSession, options: argparse.Namespace, name: str = "input") -> DataFrame:
-    """The feed at the option ``name``. Broken lines of any but the input are set aside under that name beside it."""
-    quarantine = options.quarantine
-    if quarantine and name != "input":
-        quarantine = posixpath.join(posixpath.dirname(quarantine), f"{name}-{posixpath.basename(quarantine)}")
-    check_apart(spark, getattr(options, name), quarantine, options.output)
     reading = Reading(types=_types(options), dialect=_dialect(options))
-    return standard_feed(load_feed(spark, getattr(options, name), quarantine=quarantine, **reading))
+    return standard_feed(load_feed(spark, getattr(options, name), quarantine=_quarantine(options, name), **reading))
 
 
 def _dialect(options: argparse.Namespace) -> Dialect | None:
@@ -85,7 +97,6 @@ def _show_dry_run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert a feed of mixed cadences into day rows that keep every period's total."""
-    check_apart(spark, options.ranking, options.output, options.chart_output)
     daily.run_daily(
         spark,
         options.input,
@@ -140,26 +151,22 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Sort a feed into a clean table and a quarantine, and count the rows that break each rule."""
-    check_apart(spark, options.input, options.output)
     for rule, rows in intake.validate_feed(_feed(spark, options), options.output).broken_rules.items():
         print(f"{rule}: {rows}")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read a folder of CSV files with differing headers into one typed table and a quarantine."""
-    check_apart(spark, options.input, options.output)
     intake.ingest_deliveries(*read_deliveries(spark, options.input), options.output, _types(options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Like ingest, but take in only the files that have landed since the last run."""
-    check_apart(spark, options.input, options.output)
     _run_stream(ingest_folder_stream(spark, options.input, options.output, options.batch_bytes), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current with the files that land in a folder."""
-    check_apart(spark, options.input, options.history, options.store, options.output)
     job = STREAM_JOBS[options.table]
     schema = StructType.fromDDL(options.schema) if options.schema else job.reads
     rows = watch_feed(spark, options.input, schema, dialect=_dialect(options), batch_bytes=options.batch_bytes)
@@ -171,7 +178,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge updates into a stored feed, day table or report; a new store is started from the input."""
-    check_apart(spark, options.input, options.updates, options.store, options.output)
     if options.weight is not None and options.table != "report":
         raise ValueError("only the report holds a blend and takes a weight")
     feed, updates = _feed(spark, options), _feed(spark, options, "updates")
@@ -183,7 +189,6 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reweight(spark: SparkSession, options: argparse.Namespace) -> None:
     """Republish a stored report with another blend weight, which later refreshes keep."""
-    check_apart(spark, options.input, options.output)
     report = refresh.reweight_report(spark, options.input, options.weight)
     if options.output:
         write_feed(report, options.output)
@@ -191,21 +196,18 @@ def _reweight(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish updates to a stored day table, holding back series that would lose days or move a finished quarter."""
-    check_apart(spark, options.input, options.updates, options.store, options.output)
     feed, updates = _feed(spark, options), _feed(spark, options, "updates")
     write_feed(audit.publish_audited(feed, updates, options.store, options.tolerance), options.output)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild one quarter of a day table from the input and its updates, leaving the others as published."""
-    check_apart(spark, options.input, options.updates, options.output)
     feed, updates = _feed(spark, options), _feed(spark, options, "updates")
     backfill.backfill_quarter(feed, updates, options.output, options.quarter)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict quarter totals, intervals and the risk of a miss with a stored model, or train it first."""
-    check_apart(spark, options.input, options.model, options.output)
     feed = _feed(spark, options)
     if options.train_before:
         scores = learning.train_quarter_model(feed, options.model, options.train_before)
@@ -216,7 +218,6 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the standard tables; 'list' names them."""
-    check_apart(spark, options.input, options.output)
     result = QUERIES[options.name](spark, options.input)
     if options.output:
         write_feed(result, options.output)
@@ -338,6 +339,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     running = SparkSession.getActiveSession()
     spark = running or session_builder(options.app_name).getOrCreate()
     try:
+        _check_locations(spark, options)
         log.info("%s: reading %s", options.command, options.input)
         options.run(spark, options)
         log.info("%s: finished", options.command)

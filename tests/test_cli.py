@@ -79,6 +79,22 @@ def test_dialect_quarantine_and_types_by_name(spark, run, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "typed" / "table=accepted")).select("Lot"), [(5,), (5,)])
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "refresh feed --input @feed.csv --updates @updates.csv --store @store --quarantine @updates.csv",
+        "backfill --input @updates-q --updates @updates.csv --output @days --quarter 2024-01-01 --quarantine @q/",
+        "daily --input @feed.csv --output @days --ranking @updates.csv --quarantine @updates.csv",
+    ],
+    ids=["updates", "input", "ranking"],
+)
+def test_a_quarantine_never_replaces_another_location(run, tmp_path, capsys, line):
+    before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    status = run(line)
+    assert {path: path.read_bytes() for path in before} == before
+    assert status == 1 and "must not overlap" in capsys.readouterr().err
+
+
 def test_a_stored_report_keeps_its_weight_until_it_is_reweighted(spark, run, tmp_path, capsys):
     write_feed(frame(spark, days("2024-01-01", "2024-03-01")), str(tmp_path / "days.csv"))
     refresh = "refresh report --input @days.csv --updates @updates.csv --store @store --output @report.csv"
