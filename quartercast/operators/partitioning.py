@@ -1,23 +1,57 @@
 """Laying rows out by series, so that all later steps on a series share one shuffle."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.schemas import SERIES
 from quartercast.session import task_count
 
+# The most rows that an average task gets from a shuffle of known size. Each sort in the task holds all of them.
+TASK_ROWS_SETTING = "spark.quartercast.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 # Enough to number every day from 1970 to 9999.
 _DAY_BITS = 22
 
 
-def by_series(rows: DataFrame, *, fans_out: bool = False) -> DataFrame:
-    """Partition rows by series.
+def task_rows(spark: SparkSession) -> int:
+    """The most rows that ``by_keys`` gives an average task."""
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, None) or DEFAULT_TASK_ROWS)
+    if limit < 1:
+        raise ValueError(f"{TASK_ROWS_SETTING} must be positive, got {limit}")
+    return limit
+
+
+def partition_count(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions for ``row_count`` rows, as a multiple of the session's own number.
+
+    With fewer than that number a later join would move the rows again, and a store's buckets must divide it.
+    """
+    tasks = task_count(spark)
+    return tasks * max(1, math.ceil(row_count / (tasks * task_rows(spark))))
+
+
+def by_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows by ``keys``, so that more rows make more tasks and not larger ones.
+
+    Adaptive execution merges partitions by their compressed size, down to one per core. Feed rows compress so
+    well that this leaves millions in a task, so it may only merge where a core's share of the rows is small.
+    """
+    spark = rows.sparkSession
+    if row_count <= task_rows(spark) * min(task_count(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(partition_count(spark, row_count), *keys)
+
+
+def by_series(rows: DataFrame, *, row_count: int = 0, fans_out: bool = False) -> DataFrame:
+    """Partition rows by series, into tasks of bounded size if their approximate ``row_count`` is given.
 
     Adaptive execution merges small partitions. Pass ``fans_out`` to prevent that where the rows will become days.
     """
-    return rows.repartition(task_count(rows.sparkSession), *SERIES) if fans_out else rows.repartition(*SERIES)
+    return rows.repartition(task_count(rows.sparkSession), *SERIES) if fans_out else by_keys(rows, SERIES, row_count)
 
 
 def in_date_runs(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.columns import filled
 from quartercast.operators.cadence import CADENCES
 from quartercast.operators.partitioning import by_series, in_date_runs
-from quartercast.operators.skew import WindowColumns, broadcast_if_small, split_hot_groups, with_window_columns
+from quartercast.operators.skew import WindowColumns, broadcast_if_small, split_and_count, with_window_columns
 from quartercast.operators.versions import VERSION, day_rows, latest_by_series
 from quartercast.schemas import DAY, PERIOD, SERIES, SERIES_DAY
 
@@ -41,11 +41,12 @@ def duplicate_periods(feed: DataFrame) -> DataFrame:
     Most periods come once, and comparing neighbours drops those more cheaply than grouping does. Hot series
     consist of repeats and are grouped at once, which shrinks them before they are shuffled.
     """
-    ordinary, hot = split_hot_groups(feed.where(filled(*PERIOD)).select(*PERIOD, *VERSION), SERIES)
+    ordinary, hot, row_count = split_and_count(feed.where(filled(*PERIOD)).select(*PERIOD, *VERSION), SERIES)
+    ordinary = by_series(ordinary, row_count=row_count)
     cadence, day = (*SERIES, "duration"), F.col("periodend")
     in_order = Window.partitionBy(*cadence).orderBy(day)
     has_copy = (F.lag(day).over(in_order) == day) | (F.lead(day).over(in_order) == day)
-    found = _count_copies(in_date_runs(by_series(ordinary), cadence).withColumn("has_copy", has_copy).where("has_copy"))
+    found = _count_copies(in_date_runs(ordinary, cadence).withColumn("has_copy", has_copy).where("has_copy"))
     return found if hot is None else found.unionByName(_count_copies(hot).where(F.col("copies") > 1))
 
 

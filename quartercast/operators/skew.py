@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import add_skipping_nulls, quoted
+from quartercast.operators.partitioning import task_rows
 from quartercast.session import task_count
 from quartercast.sources.scratch import materialize
 
@@ -61,11 +62,17 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
 
     This runs one job over the key columns. If there are too many hot groups to list, all rows count as hot.
     """
-    found = _hottest_groups(rows, keys, MAX_LISTED_GROUPS + 1)
+    ordinary, hot, _ = split_and_count(rows, keys)
+    return ordinary, hot
+
+
+def split_and_count(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
+    """``split_hot_groups``, and from the same job an estimate of the number of all ``rows``."""
+    found, row_count = _hottest_groups(rows, keys, MAX_LISTED_GROUPS + 1)
     if not found:
-        return rows, None
+        return rows, None, row_count
     is_hot = F.xxhash64(*keys).isin(found) if len(found) <= MAX_LISTED_GROUPS else F.lit(True)
-    return rows.where(~is_hot), rows.where(is_hot)
+    return rows.where(~is_hot), rows.where(is_hot), row_count
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,7 +83,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     measures skew in compressed bytes, of which copies take next to none.
     """
     on = list(keys)
-    found = _hottest_groups(rows, keys, MAX_LISTED_GROUPS)
+    found, _ = _hottest_groups(rows, keys, MAX_LISTED_GROUPS)
     if not found:
         return rows.join(lookup, on, how)
     is_hot = F.xxhash64(*keys).isin(found)
@@ -150,16 +157,17 @@ def sliced_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     )
 
 
-def _hottest_groups(rows: DataFrame, keys: Sequence[str], most: int) -> list[int]:
-    """The key hashes of the hot groups, or of the ``most`` largest of them."""
+def _hottest_groups(rows: DataFrame, keys: Sequence[str], most: int) -> tuple[list[int], int]:
+    """The key hashes of the hot groups, or of the ``most`` largest of them, and about how many rows there are."""
     configured = rows.sparkSession.conf.get(HOT_GROUP_SETTING, None)
     limit = int(configured or MIN_HOT_GROUP_ROWS)
     fraction = min(1.0, _HITS_AT_LIMIT / limit)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("group"))
-    sizes = sample.rollup("group").count().where(F.col("count") > limit * fraction)
+    sizes = sample.rollup("group").count().where(F.isnull("group") | (F.col("count") > limit * fraction))
     largest = dict(sizes.orderBy(F.desc("count"), "group").take(most + 1))
-    mean_load = largest.pop(None, 0) / task_count(rows.sparkSession)
-    return [group for group, size in largest.items() if configured or size > mean_load]
+    sampled = largest.pop(None, 0)
+    mean_load = min(sampled / task_count(rows.sparkSession), task_rows(rows.sparkSession) * fraction)
+    return [group for group, size in largest.items() if configured or size > mean_load], round(sampled / fraction)
 
 
 def _overall(grouped: DataFrame, wanted: WindowColumns) -> DataFrame:

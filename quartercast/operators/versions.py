@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.columns import filled
 from quartercast.operators.partitioning import by_series, in_date_runs
-from quartercast.operators.skew import AddColumns, WindowColumns, per_group, split_hot_groups
+from quartercast.operators.skew import AddColumns, WindowColumns, per_group, split_and_count
 from quartercast.schemas import DAY, PERIOD, SERIES, SERIES_DAY
 
 # Versions are compared column by column, nulls lowest: the later release wins, and the figures break ties.
@@ -40,9 +40,9 @@ def latest_by_series(
     Once the copies are gone the calendar bounds the size of a series, so windows and aggregates per series
     can follow without another shuffle. Hot series shed their copies before they are brought together.
     """
-    ordinary, hot = split_hot_groups(rows.select(*keys, *version), SERIES)
+    ordinary, hot, row_count = split_and_count(rows.select(*keys, *version), SERIES)
     bounded = ordinary if hot is None else ordinary.unionByName(latest_versions(hot, keys, version))
-    return last_of_each_date(by_series(bounded, fans_out=fans_out), _undated(keys), version)
+    return last_of_each_date(by_series(bounded, row_count=row_count, fans_out=fans_out), _undated(keys), version)
 
 
 def merge_versions(known: DataFrame, arrivals: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
