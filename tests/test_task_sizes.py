@@ -60,6 +60,7 @@ def largest_task(spark, name: str, build) -> int:
         "smoothed_run_rate_forecast",
         "duplicate_periods",
         "remaining_days_forecast",
+        "calendar_day_forecast",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
