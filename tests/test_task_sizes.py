@@ -61,6 +61,7 @@ def largest_task(spark, name: str, build) -> int:
         "duplicate_periods",
         "remaining_days_forecast",
         "calendar_day_forecast",
+        "official_benchmarked_days",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
