@@ -63,6 +63,7 @@ def largest_task(spark, name: str, build) -> int:
         "calendar_day_forecast",
         "official_benchmarked_days",
         "qtd_year_over_year",
+        "shock_days",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
