@@ -94,12 +94,13 @@ def apply_days(store: Store, arrivals: DataFrame, weight: float) -> None:
         return
     earlier = store.lookup(REPORT, arrivals.select(*SERIES)).select(*SERIES_QUARTER, *_EARLIER_FORECASTS)
     with merged_series(store, REPORTED_DAYS, arrivals, VALUE_VERSION) as merged:
-        report = _report_of(merged.where("is_latest"), weight)
+        report = _report_of(merged.where("is_latest"), weight, is_partitioned=True)
         store.upsert(REPORT, report.join(earlier, list(SERIES_QUARTER), "left"))
 
 
-def _report_of(days: DataFrame, weight: float) -> DataFrame:
-    snapshots = quarter_progress(days, History.ALL, unique_days=True).where("is_snapshot")
+def _report_of(days: DataFrame, weight: float, *, is_partitioned: bool = False) -> DataFrame:
+    """Days that are partitioned by series need no shuffle, and so no scan to size one."""
+    snapshots = quarter_progress(days, History.ALL, unique_days=is_partitioned).where("is_snapshot")
     return with_forecasts(snapshots.withColumn("weight", F.lit(weight)), weight).withColumnsRenamed(
         {"periodend": "as_of_date", "hybrid_forecast": "forecast_value", "quarter_total": "original_value"}
     )

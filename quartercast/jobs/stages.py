@@ -58,7 +58,7 @@ def run_stages(
             write_text(spark, f"{days_output}/{FINISHED_MARKER}", json.dumps(marker))
 
     days = read_written(spark, days_output)
-    return days if stage == "daily" else publish_report(days, report_output, weight=weight, unique_days=True).report
+    return days if stage == "daily" else publish_report(days, report_output, weight=weight).report
 
 
 def _finished_input(spark: SparkSession, days: str) -> str | None:

@@ -109,7 +109,8 @@ def quarter_progress(
     """Quarter-to-date figures and the seasonal curve for every row, from one shuffle by series and no join.
 
     Series swollen by repeats or missing keys are sliced over many tasks. Pass ``unique_days`` if no series
-    has a day twice: none can be hot then, and the search for them is skipped.
+    has a day twice: none can be hot then, and the search for them is skipped. That search also sizes the
+    shuffle, so skip it only for few days, or for days that are partitioned by series already.
     """
 
     def compute(rows: DataFrame, add_columns: AddColumns) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import add_skipping_nulls, quoted
-from quartercast.operators.partitioning import task_rows
+from quartercast.operators.partitioning import by_keys, task_rows
 from quartercast.session import task_count
 from quartercast.sources.scratch import materialize
 
@@ -102,8 +102,8 @@ def per_group(
     For ordinary groups, all windows and aggregates whose keys include ``keys`` share one shuffle. So does
     the inner join with ``lookup``, a table of at most one row per group whose columns ``compute`` needs.
     """
-    ordinary, hot = split_hot_groups(rows, keys)
-    ordinary = ordinary.repartition(*keys)
+    ordinary, hot, row_count = split_and_count(rows, keys)
+    ordinary = by_keys(ordinary, keys, row_count)
     if lookup is not None:
         ordinary = ordinary.join(lookup.hint("shuffle_hash"), list(keys))
     result = compute(ordinary, plain_window)

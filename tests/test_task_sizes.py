@@ -64,6 +64,7 @@ def largest_task(spark, name: str, build) -> int:
         "official_benchmarked_days",
         "qtd_year_over_year",
         "shock_days",
+        "blend_weight_sweep",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
