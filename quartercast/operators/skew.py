@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.columns import add_skipping_nulls, quoted
-from quartercast.operators.partitioning import by_keys, task_rows
+from quartercast.operators.partitioning import by_keys, partition_count, task_rows
 from quartercast.session import task_count
 from quartercast.sources.scratch import materialize
 
@@ -137,7 +137,8 @@ def sliced_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     if not wanted.order:
         grouped = rows.withColumn("_group", F.struct(*wanted.keys))
         return join_lookup(grouped, _overall(grouped, wanted), ["_group"]).drop("_group")
-    sliced = _cut_into_slices(rows, wanted)
+    row_count = rows.count()
+    sliced = _cut_into_slices(rows, wanted, row_count)
     ordered = Window.partitionBy("_slice", "_group").orderBy(*wanted.order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outside = F.col("_outside")
@@ -152,7 +153,7 @@ def sliced_window(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
 
     # Copies compress so well that Spark would otherwise take the hot rows for small and broadcast them.
     summaries = _seen_from_slices(sliced, wanted).hint("shuffle_hash")
-    return sliced.join(summaries, ["_slice", "_group"]).select(
+    return by_keys(sliced, ["_slice", "_group"], row_count).join(summaries, ["_slice", "_group"]).select(
         *map(quoted, rows.columns), *(column.alias(name) for name, column in added.items())
     )
 
@@ -174,7 +175,7 @@ def _overall(grouped: DataFrame, wanted: WindowColumns) -> DataFrame:
     return grouped.groupBy("_group").agg(*(aggregate.alias(name) for name, aggregate in wanted.overall.items()))
 
 
-def _cut_into_slices(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, wanted: WindowColumns, row_count: int) -> DataFrame:
     """Number ranges of about equal size in sort order.
 
     A row id lets a border fall between equal rows; sorting first makes a retried task give out the same ids.
@@ -184,7 +185,7 @@ def _cut_into_slices(rows: DataFrame, wanted: WindowColumns) -> DataFrame:
     sliced = (
         rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)), *sort_order)
         .withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(task_count(rows.sparkSession), *sort_order, "_row")
+        .repartitionByRange(partition_count(rows.sparkSession, row_count), *sort_order, "_row")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_row")
     )

@@ -66,6 +66,7 @@ def largest_task(spark, name: str, build) -> int:
         "shock_days",
         "blend_weight_sweep",
         "matching_quarter_forecast",
+        "robust_blend_weight",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
@@ -88,3 +89,10 @@ def test_a_group_that_outweighs_a_full_task_is_hot_in_a_table_of_any_size(spark)
     key = F.when(F.col("id") < 500_000, -1).otherwise(F.col("id"))
     _, hot = skew.split_hot_groups(spark.range(10_000_000).select(key.alias("key")), ["key"])
     assert_same_rows(hot.groupBy("key").count(), [(-1, 500_000)])
+
+
+def test_the_slices_of_a_hot_group_are_not_merged_again(spark, small_tasks):
+    copies = spark.range(FEED_ROWS).select((F.col("id") < 0).alias("key"), (F.col("id") % 2).alias("step"))
+    numbered = skew.sliced_window(copies, skew.WindowColumns(["key"], ["step"], running={"position": F.lit(1)}))
+    assert largest_task(spark, "slices", lambda: numbered) <= 4 * TASK_ROWS
+    assert sorted(numbered.toPandas().position) == list(range(1, FEED_ROWS + 1))
