@@ -67,6 +67,7 @@ def largest_task(spark, name: str, build) -> int:
         "blend_weight_sweep",
         "matching_quarter_forecast",
         "robust_blend_weight",
+        "current_quarter_nowcast",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
