@@ -68,6 +68,7 @@ def largest_task(spark, name: str, build) -> int:
         "matching_quarter_forecast",
         "robust_blend_weight",
         "current_quarter_nowcast",
+        "accuracy_by_day_of_quarter",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
