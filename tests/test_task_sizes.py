@@ -69,6 +69,7 @@ def largest_task(spark, name: str, build) -> int:
         "robust_blend_weight",
         "current_quarter_nowcast",
         "accuracy_by_day_of_quarter",
+        "forecast_vs_official",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
