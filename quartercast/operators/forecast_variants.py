@@ -9,7 +9,7 @@ from quartercast.functions import dates
 from quartercast.functions.columns import filled
 from quartercast.functions.forecasts import DEFAULT_WEIGHT
 from quartercast.operators.day_series import through_each_day
-from quartercast.operators.partitioning import copy_to_series, in_date_runs
+from quartercast.operators.partitioning import by_keys, copy_to_series, in_date_runs
 from quartercast.operators.progress import (
     History,
     daily_forecasts,
@@ -144,8 +144,12 @@ def pooled_curve_forecast(feed: DataFrame, weight: float = DEFAULT_WEIGHT, min_o
         .groupBy(*pool_quarter, F.when(F.col("is_snapshot"), F.struct(*own)).alias("snapshot"))
         .agg(F.sum("quarter_proportion").alias("shares"), F.count("quarter_proportion").alias("quarters"))
     )
-    shares, quarters = (F.sum(F.sum(name)).over(earlier) for name in ("shares", "quarters"))
-    pooled = sums.groupBy(*pool_quarter).agg(F.try_divide(shares, quarters).alias("pooled"))
+    amounts, row_count = ("shares", "quarters"), sums.count()
+    totals = sums.groupBy(*pool_quarter).agg(*(F.sum(name).alias(name) for name in amounts))
+    shares, quarters = (F.sum(name).over(earlier) for name in amounts)
+    curves = by_keys(totals, pool, row_count).select(*pool_quarter, F.try_divide(shares, quarters).alias("pooled"))
+    # The sums compress so well that Spark would otherwise take millions of curve rows for small and broadcast them.
+    pooled = by_keys(curves, pool_quarter, row_count).hint("merge")
     mid_quarter_rows = sums.where(filled("snapshot")).select(*pool_quarter, "snapshot.*")
     is_grown = F.col("history_quarters") >= min_own_quarters
     chosen = join_lookup(mid_quarter_rows, pooled, pool_quarter, "left").withColumns(

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartercast.operators import skew
+from quartercast.operators.forecast_variants import pooled_curve_forecast
 from quartercast.operators.partitioning import TASK_ROWS_SETTING
 from quartercast.operators.versions import latest_days
 from quartercast.plans.catalog import QUERIES
 from quartercast.sources.tables import read_table
-from tests.support import assert_same_rows, days, settings, write_tables
+from tests.support import assert_same_rows, days, plan_of, settings, write_tables
 
 TASK_ROWS = 4_000
 TICKERS = [f"T{number}" for number in range(120)]
@@ -70,6 +71,7 @@ def largest_task(spark, name: str, build) -> int:
         "current_quarter_nowcast",
         "accuracy_by_day_of_quarter",
         "forecast_vs_official",
+        "pooled_curve_forecast",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
@@ -99,3 +101,11 @@ def test_the_slices_of_a_hot_group_are_not_merged_again(spark, small_tasks):
     numbered = skew.sliced_window(copies, skew.WindowColumns(["key"], ["step"], running={"position": F.lit(1)}))
     assert largest_task(spark, "slices", lambda: numbered) <= 4 * TASK_ROWS
     assert sorted(numbered.toPandas().position) == list(range(1, FEED_ROWS + 1))
+
+
+def test_the_pools_of_many_index_names_are_spread_and_not_broadcast(spark, tables):
+    feed = read_table(spark, tables, "day_feed").withColumn("indexname", F.col("ticker"))
+    with settings(spark, {TASK_ROWS_SETTING: str(TASK_ROWS)}):
+        forecasts = pooled_curve_forecast(feed)
+        assert "Broadcast" not in plan_of(forecasts)
+        assert forecasts.rdd.getNumPartitions() >= FEED_ROWS / TASK_ROWS
