@@ -72,6 +72,7 @@ def largest_task(spark, name: str, build) -> int:
         "accuracy_by_day_of_quarter",
         "forecast_vs_official",
         "pooled_curve_forecast",
+        "learned_blend_weight",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
