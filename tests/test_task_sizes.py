@@ -75,6 +75,7 @@ def largest_task(spark, name: str, build) -> int:
         "learned_blend_weight",
         "learned_weight_forecast",
         "as_released_forecast",
+        "worst_forecast_misses",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
