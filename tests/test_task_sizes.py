@@ -77,6 +77,7 @@ def largest_task(spark, name: str, build) -> int:
         "as_released_forecast",
         "worst_forecast_misses",
         "backtest_accuracy",
+        "approx_error_quantiles",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
