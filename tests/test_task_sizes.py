@@ -78,6 +78,7 @@ def largest_task(spark, name: str, build) -> int:
         "worst_forecast_misses",
         "backtest_accuracy",
         "approx_error_quantiles",
+        "index_forecast_rollup",
     ],
 )
 def test_no_task_gets_a_large_part_of_the_days(spark, tables, small_tasks, name):
