@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions import dates
 from quartercast.functions.columns import clamp, filled
+from quartercast.operators.partitioning import by_series, join_by_series
 from quartercast.operators.versions import latest_days
 from quartercast.schemas import SERIES, SERIES_DAY
 
@@ -74,11 +75,16 @@ def predict_remaining_days(feed: DataFrame, as_of: date) -> DataFrame:
 
 
 def median_score(predictions: DataFrame, feed: DataFrame, as_of: date) -> dict[str, float | None]:
-    """The median over series of the predictions' absolute error as a share of the run rate's."""
-    day, value = F.col("periodend"), F.col("value")
+    """The median over series of the predictions' absolute error as a share of the run rate's.
+
+    The actual days are joined as one map per series, of at most a quarter, so each series is scored in one task.
+    """
+    day, value = F.col("periodend"), F.try_element_at("actual", "periodend")
     actual = latest_days(feed.where((day > F.lit(as_of)) & (day <= dates.quarter_end(F.lit(as_of)))))
+    known = actual.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct(day, "value"))).alias("actual"))
+    predicted = by_series(predictions, row_count=predictions.count())
     score = F.try_divide(F.sum(F.abs(F.col("predicted_value") - value)), F.sum(F.abs(F.col("run_rate") - value)))
-    scores = predictions.join(actual, list(SERIES_DAY)).groupBy(*SERIES).agg(score.alias("score"))
+    scores = join_by_series(predicted, known).groupBy(*SERIES).agg(score.alias("score"))
     summary = scores.where(filled("score")).agg(
         F.count("*").alias("scored_series"), F.percentile_approx("score", 0.5).alias("median_score")
     )

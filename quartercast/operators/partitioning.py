@@ -54,6 +54,14 @@ def by_series(rows: DataFrame, *, row_count: int = 0, fans_out: bool = False) ->
     return rows.repartition(task_count(rows.sparkSession), *SERIES) if fans_out else by_keys(rows, SERIES, row_count)
 
 
+def join_by_series(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table of one row per series to ``rows`` that are partitioned by series; a task gets only its part.
+
+    Such a table grows with the feed, but compresses so well that Spark would otherwise broadcast all of it.
+    """
+    return rows.join(lookup.hint("merge"), list(SERIES), how)
+
+
 def in_date_runs(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Line up the rows of each key in date order within their partition, to speed up the windows that follow.
 

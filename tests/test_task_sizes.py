@@ -5,13 +5,15 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from quartercast.models.remaining_days import median_score
 from quartercast.operators import skew
 from quartercast.operators.forecast_variants import pooled_curve_forecast
 from quartercast.operators.partitioning import TASK_ROWS_SETTING
 from quartercast.operators.versions import latest_days
 from quartercast.plans.catalog import QUERIES
+from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import read_table
-from tests.support import assert_same_rows, days, plan_of, settings, write_tables
+from tests.support import assert_same_rows, days, frame, plan_of, settings, write_tables
 
 TASK_ROWS = 4_000
 TICKERS = [f"T{number}" for number in range(120)]
@@ -116,3 +118,21 @@ def test_the_pools_of_many_index_names_are_spread_and_not_broadcast(spark, table
         forecasts = pooled_curve_forecast(feed)
         assert "Broadcast" not in plan_of(forecasts)
         assert forecasts.rdd.getNumPartitions() >= FEED_ROWS / TASK_ROWS
+
+
+@pytest.fixture
+def failing_broadcasts(spark):
+    """Spark still chooses to broadcast what looks small, but the job fails if it does."""
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "1b"}):
+        yield
+
+
+def test_predictions_are_scored_without_a_broadcast(spark, failing_broadcasts):
+    known = days("2024-09-01", "2024-09-03", 10.0) + days("2024-09-05", "2024-09-05", 10.0, ticker="B")
+    predicted = [("A", 2, 11.0), ("A", 3, 12.0), ("A", 3, 13.0), ("A", 4, 99.0), ("B", 2, 1.0), ("C", 2, 1.0)]
+    predictions = spark.createDataFrame(
+        [(ticker, "I", date(2024, 9, day), 14.0, value) for ticker, day, value in predicted],
+        "ticker string, indexname string, periodend date, run_rate double, predicted_value double",
+    )
+    score = median_score(materialize(predictions), frame(spark, known), date(2024, 9, 1))
+    assert score == {"scored_series": 1, "median_score": 0.5}
