@@ -7,6 +7,7 @@ from quartercast.functions import dates
 from quartercast.functions.columns import filled
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, MATCH_TOLERANCE, match_status
 from quartercast.operators.day_series import through_each_day
+from quartercast.operators.partitioning import join_by_series
 from quartercast.operators.progress import History, snapshots, summarise_quarters
 from quartercast.operators.versions import latest_days, latest_versions
 from quartercast.schemas import SERIES, SERIES_DAY
@@ -21,6 +22,16 @@ def latest_official(official: DataFrame) -> DataFrame:
     return latest_versions(usable, _QUARTER, _PUBLICATION).drop("published_at")
 
 
+def _with_figure(rows: DataFrame, figures: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` of a table with one row per series and quarter; null where that has no row.
+
+    The figures are joined as one map per series, so ``rows`` stay where their shuffle by series put them.
+    """
+    by_quarter = F.map_from_entries(F.collect_list(F.struct("quarter_end", name)))
+    joined = join_by_series(rows, figures.groupBy(*SERIES).agg(by_quarter.alias("_figures")), "left")
+    return joined.withColumn(name, F.try_element_at("_figures", "quarter_end")).drop("_figures")
+
+
 def reconcile_with_official(feed: DataFrame, official: DataFrame, tolerance: float = MATCH_TOLERANCE) -> DataFrame:
     """Whether the feed's sum and the official figure agree, for every quarter found on either side."""
     status = (
@@ -39,24 +50,14 @@ def reconcile_with_official(feed: DataFrame, official: DataFrame, tolerance: flo
 
 
 def benchmark_days(feed: DataFrame, official: DataFrame) -> DataFrame:
-    """Rescale the days of each fully covered, positive quarter so that they add up to its official total.
-
-    Official figures are joined as one map per series, so the days stay where their shuffle by series put them.
-    """
-    figures = (
-        latest_official(official)
-        .groupBy(*SERIES)
-        .agg(F.map_from_entries(F.collect_list(F.struct("quarter_end", "official_value"))).alias("figures"))
-    )
+    """Rescale the days of each fully covered, positive quarter so that they add up to its official total."""
+    days = latest_days(feed).withColumn("quarter_end", dates.quarter_end("periodend"))
     quarter = Window.partitionBy(*_QUARTER)
     total, target = F.sum("value").over(quarter), F.col("official_value")
     is_covered = F.count("*").over(quarter) == dates.days_in_quarter("periodend")
     factor = F.when(is_covered & (total > 0) & (target > 0), F.try_divide(target, total)).otherwise(1.0)
     return (
-        latest_days(feed)
-        .withColumn("quarter_end", dates.quarter_end("periodend"))
-        .join(figures, list(SERIES), "left")
-        .withColumn("official_value", F.try_element_at("figures", "quarter_end"))
+        _with_figure(days, latest_official(official), "official_value")
         .withColumn("factor", factor)
         .select(*SERIES_DAY, "factor", (F.col("value") * F.col("factor")).alias("value"))
         .withColumn("cumulativevalue", F.sum("value").over(through_each_day()))

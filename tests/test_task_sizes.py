@@ -136,3 +136,9 @@ def test_predictions_are_scored_without_a_broadcast(spark, failing_broadcasts):
     )
     score = median_score(materialize(predictions), frame(spark, known), date(2024, 9, 1))
     assert score == {"scored_series": 1, "median_score": 0.5}
+
+
+def test_days_are_benchmarked_without_a_broadcast(spark, tables, failing_broadcasts):
+    rescaled = QUERIES["official_benchmarked_days"](spark, tables).where("factor != 1")
+    totals = rescaled.groupBy("ticker").agg(F.count("*"), F.sum("value"))
+    assert_same_rows(totals, [(ticker, 91, 1e3) for ticker in TICKERS])
