@@ -94,8 +94,6 @@ def forecast_vs_official(feed: DataFrame, official: DataFrame, weight: float = D
     )
     forecast = F.col("hybrid_forecast")
     surprise = F.col("first.official_value") / F.when(forecast > 0, forecast)
-    return (
-        snapshots(feed, History.EARLIER, weight)
-        .join(first_reported, list(_QUARTER), "left")
-        .select(*_QUARTER, forecast, "first.official_value", "first.published_at", surprise.alias("surprise_ratio"))
+    return _with_figure(snapshots(feed, History.EARLIER, weight), first_reported, "first").select(
+        *_QUARTER, forecast, "first.official_value", "first.published_at", surprise.alias("surprise_ratio")
     )

@@ -11,9 +11,10 @@ from quartercast.operators.forecast_variants import pooled_curve_forecast
 from quartercast.operators.partitioning import TASK_ROWS_SETTING
 from quartercast.operators.versions import latest_days
 from quartercast.plans.catalog import QUERIES
+from quartercast.plans.official_sql import FORECAST_VS_OFFICIAL
 from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import read_table
-from tests.support import assert_same_rows, days, frame, plan_of, settings, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, days, frame, plan_of, settings, write_tables
 
 TASK_ROWS = 4_000
 TICKERS = [f"T{number}" for number in range(120)]
@@ -142,3 +143,7 @@ def test_days_are_benchmarked_without_a_broadcast(spark, tables, failing_broadca
     rescaled = QUERIES["official_benchmarked_days"](spark, tables).where("factor != 1")
     totals = rescaled.groupBy("ticker").agg(F.count("*"), F.sum("value"))
     assert_same_rows(totals, [(ticker, 91, 1e3) for ticker in TICKERS])
+
+
+def test_forecasts_meet_their_official_totals_without_a_broadcast(spark, tables, failing_broadcasts):
+    assert_matches_sql(QUERIES["forecast_vs_official"](spark, tables), FORECAST_VS_OFFICIAL, tables)
