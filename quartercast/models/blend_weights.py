@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.columns import clamp
 from quartercast.functions.forecasts import DEFAULT_WEIGHT, relative_error
 from quartercast.operators.backtest import blendable_snapshots
+from quartercast.operators.partitioning import join_by_series
 from quartercast.operators.progress import History, daily_forecasts, snapshots, with_forecasts
 from quartercast.operators.skew import WindowColumns, with_window_columns
 from quartercast.schemas import SERIES, SERIES_QUARTER
@@ -33,7 +34,7 @@ def series_weights(feed: DataFrame) -> DataFrame:
 
 def forecast_with_weights(feed: DataFrame, weights: DataFrame) -> DataFrame:
     """Mid-quarter forecasts that blend with each series' stored weight, or the default if it has none."""
-    weighted = snapshots(feed, History.EARLIER).join(weights, list(SERIES), "left").fillna({"weight": DEFAULT_WEIGHT})
+    weighted = join_by_series(snapshots(feed, History.EARLIER), weights, "left").fillna({"weight": DEFAULT_WEIGHT})
     return with_forecasts(weighted, F.col("weight")).select(
         *SERIES_QUARTER, F.col("periodend").alias("as_of_date"), "weight", "hybrid_forecast", "quarter_total"
     )

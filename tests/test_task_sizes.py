@@ -11,6 +11,7 @@ from quartercast.operators.forecast_variants import pooled_curve_forecast
 from quartercast.operators.partitioning import TASK_ROWS_SETTING
 from quartercast.operators.versions import latest_days
 from quartercast.plans.catalog import QUERIES
+from quartercast.plans.learned_sql import OWN_WEIGHT_FORECASTS
 from quartercast.plans.official_sql import FORECAST_VS_OFFICIAL
 from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import read_table
@@ -147,3 +148,7 @@ def test_days_are_benchmarked_without_a_broadcast(spark, tables, failing_broadca
 
 def test_forecasts_meet_their_official_totals_without_a_broadcast(spark, tables, failing_broadcasts):
     assert_matches_sql(QUERIES["forecast_vs_official"](spark, tables), FORECAST_VS_OFFICIAL, tables)
+
+
+def test_learned_weights_are_applied_without_a_broadcast(spark, tables, failing_broadcasts):
+    assert_matches_sql(QUERIES["learned_weight_forecast"](spark, tables), OWN_WEIGHT_FORECASTS, tables)
